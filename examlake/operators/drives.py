@@ -1,0 +1,74 @@
+"""Drive views: details with the college, lists, a candidate's pending and
+completed sittings, and invitation rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from examlake.functions.text import display_time
+from examlake.operators.scoring import roster
+
+
+def drive_details(drives: DataFrame, colleges: DataFrame, as_of: int, ongoing: bool = False) -> DataFrame:
+    """Each drive with its college's name and location when the type is
+    'college' (blank for other types or a missing college).  ``ongoing``
+    keeps drives that end at or after ``as_of``."""
+    d = drives if not ongoing else drives.where(F.col("end_time") >= as_of)
+    c = colleges.select(F.col("id").alias("college_id"), F.col("name").alias("college_name"),
+                        F.col("location").alias("college_location"))
+    joined = d.join(c, on=(d["college_id"] == c["college_id"]) & (d["type"] == "college"), how="left")
+    is_college = d["type"] == "college"
+    return joined.select(
+        d["id"].alias("drive_id"), d["name"], d["type"], d["test_id"],
+        F.when(is_college, d["college_id"]).otherwise(F.lit("")).alias("college_id"),
+        d["start_time"], d["end_time"], d["start_str"], d["end_str"],
+        F.coalesce(c["college_name"], F.lit("")).alias("college_name"),
+        F.coalesce(c["college_location"], F.lit("")).alias("college_location"))
+
+
+def drive_list(drives: DataFrame, drive_users: DataFrame, as_of: int, ongoing: bool = False) -> DataFrame:
+    """Drives with their roster size (rows as stored), latest start first.
+    ``ongoing`` keeps drives with end_time >= as_of, future ones included."""
+    d = drives if not ongoing else drives.where(F.col("end_time") >= as_of)
+    size = drive_users.groupBy("drive_id").agg(F.count(F.lit(1)).alias("users"))
+    return (d.select(F.col("id").alias("drive_id"), "name", "type", "start_time", "end_time")
+            .join(size, on="drive_id", how="left")
+            .withColumn("users", F.coalesce(F.col("users"), F.lit(0)).cast("bigint"))
+            .orderBy(F.col("start_time").desc(), F.col("drive_id")))
+
+
+def pending_drives(drives: DataFrame, colleges: DataFrame, drive_users: DataFrame,
+                   user_sessions: DataFrame, as_of: int) -> DataFrame:
+    """Per candidate: enrolments without a session that expired at or
+    before ``as_of``, in drives that have not ended, with drive details."""
+    done = user_sessions.where(F.col("expire") <= as_of).select("drive_id", "email")
+    open_enrolments = roster(drive_users).join(done, on=["drive_id", "email"], how="left_anti")
+    return open_enrolments.join(drive_details(drives, colleges, as_of, ongoing=True), on="drive_id")
+
+
+def completed_tests(drives: DataFrame, tests: DataFrame, user_sessions: DataFrame, as_of: int) -> DataFrame:
+    """Sessions expired at or before ``as_of`` with the drive and test
+    names, newest first; rows whose drive or test is gone are dropped."""
+    d = drives.select(F.col("id").alias("drive_id"), F.col("name").alias("drive_name"), "test_id")
+    t = tests.select(F.col("id").alias("test_id"), F.col("name").alias("test_name"))
+    return (user_sessions.where(F.col("expire") <= as_of).select("email", "drive_id", "expire")
+            .join(d, on="drive_id").join(t, on="test_id")
+            .select("email", "drive_id", "drive_name", "test_name", F.col("expire").alias("completed"))
+            .orderBy(F.col("email"), F.col("completed").desc(), F.col("drive_id")))
+
+
+def build_invitations(drives: DataFrame, colleges: DataFrame, drive_users: DataFrame,
+                      base_url: str = "https://exam.example.org", site_name: str = "Assessments",
+                      zone: str = "Asia/Kolkata", zone_label: str = "IST") -> DataFrame:
+    """One invitation row per enrolment: drive, college, login link, site
+    name and the start and end shown like '2nd Jan 2024, 03:04 PM (IST)'.
+    Nothing is sent; the rows feed whatever mailer the caller uses."""
+    details = drive_details(drives, colleges, 0)
+    link = F.concat(F.regexp_replace(F.lit(base_url), "/+$", ""), F.lit("/drives/"),
+                    F.col("drive_id").cast("string"))
+    return (roster(drive_users).join(details, on="drive_id")
+            .select("drive_id", "email", F.col("name").alias("drive_name"), "college_name",
+                    link.alias("login_url"), F.lit(site_name).alias("site_name"),
+                    display_time(F.col("start_time"), zone, zone_label).alias("starts"),
+                    display_time(F.col("end_time"), zone, zone_label).alias("ends")))

@@ -192,15 +192,18 @@ score AS (
          count(*) FILTER (WHERE marked_id = answer_id), 'archive'
   FROM results x WHERE NOT EXISTS (SELECT 1 FROM answers a WHERE a.drive_id = x.drive_id AND a.email = x.email)
   GROUP BY drive_id, email),
-sess AS (SELECT drive_id, email, max((expire, start, time_taken, restart, browser)) AS s
+sess AS (SELECT drive_id, email,
+                max({'expire': expire, 'start': start, 'time_taken': time_taken, 'restart': restart,
+                     'browser': browser}) AS s
          FROM user_sessions GROUP BY drive_id, email)
 SELECT r2.drive_id, r2.email, coalesce(score.source, 'none') AS source,
-       CASE WHEN sess.s IS NULL THEN 'Not Started' WHEN sess.s[1] < {as_of} THEN 'Completed' ELSE 'Ongoing' END,
+       CASE WHEN sess.s IS NULL THEN 'Not Started' WHEN sess.s.expire < {as_of} THEN 'Completed'
+            ELSE 'Ongoing' END,
        CAST(coalesce(total, 0) AS BIGINT), CAST(coalesce(attempted, 0) AS BIGINT),
        CAST(coalesce(correct, 0) AS BIGINT), CAST(coalesce(attempted, 0) - coalesce(correct, 0) AS BIGINT),
        CAST(coalesce(correct, 0) AS DOUBLE) * 100 / greatest(coalesce(total, 0), 1),
        CAST(coalesce(correct, 0) AS DOUBLE) * 100 / greatest(coalesce(attempted, 0), 1),
-       coalesce(sess.s[3], 0), coalesce(sess.s[4], 0), coalesce(sess.s[5], 0)
+       coalesce(sess.s.time_taken, 0), coalesce(sess.s.restart, 0), coalesce(sess.s.browser, 0)
 FROM r2 JOIN g ON g.drive_id = r2.drive_id
 LEFT JOIN score ON score.drive_id = r2.drive_id AND score.email = r2.email
 LEFT JOIN sess ON sess.drive_id = r2.drive_id AND sess.email = r2.email

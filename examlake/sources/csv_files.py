@@ -23,6 +23,23 @@ WRITE_OPTIONS = {"header": "true", "escape": '"', "emptyValue": "", "quoteAll":
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def number_rows(scan: DataFrame, name: str = "record") -> DataFrame:
+    """Add ``file`` and a 1-based row number within the file to a file scan
+    (the DataFrame straight from ``spark.read``)."""
+    tagged = scan.select("*", F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.file_block_start").alias("_block"),
+                         F.monotonically_increasing_id().alias("_mid"))
+    tagged = (tagged.withColumn("_task", F.shiftright("_mid", _LOCAL_BITS))
+              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    split = ["file", "_block", "_task"]
+    counts = tagged.groupBy(*split).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file").orderBy("_block", "_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    out = tagged.join(offsets, on=split).withColumn(
+        name, (F.col("_local") - F.col("_first") + F.col("_before") + 1).cast("bigint"))
+    return out.drop("_block", "_mid", "_task", "_local", "_first", "_n", "_before")
+
+
 def read_positional(spark: SparkSession, path: str, width: int, base_path: str | None = None) -> DataFrame:
     """Read CSV files as ``width`` string columns c0..c{width-1} plus
     ``file`` and ``record`` (1-based, header included).  Missing cells read
@@ -32,20 +49,9 @@ def read_positional(spark: SparkSession, path: str, width: int, base_path: str |
     if base_path:
         reader = reader.option("basePath", base_path)
     raw = reader.csv(path)
-    tagged = raw.select(*[F.coalesce(F.col(f"c{i}"), F.lit("")).alias(f"c{i}") for i in range(width)],
-                        *[c for c in raw.columns if not c.startswith("c")],
-                        F.col("_metadata.file_path").alias("file"),
-                        F.col("_metadata.file_block_start").alias("_block"),
-                        F.monotonically_increasing_id().alias("_mid"))
-    tagged = (tagged.withColumn("_task", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    split = ["file", "_block", "_task"]
-    counts = tagged.groupBy(*split).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("file").orderBy("_block", "_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = tagged.join(offsets, on=split).withColumn(
-        "record", (F.col("_local") - F.col("_first") + F.col("_before") + 1).cast("bigint"))
-    return out.drop("_block", "_mid", "_task", "_local", "_first", "_n", "_before")
+    numbered = number_rows(raw)
+    return numbered.select(*[F.coalesce(F.col(f"c{i}"), F.lit("")).alias(f"c{i}") for i in range(width)],
+                           *[c for c in numbered.columns if not c.startswith("c")])
 
 
 def csv_width(spark: SparkSession, path: str) -> int:

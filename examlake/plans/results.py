@@ -256,3 +256,46 @@ def completed_tests(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> D
 def build_invitations(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return drv.build_invitations(t.drives, t.colleges, t.drive_users)
+
+
+# -- sittings --------------------------------------------------------------
+
+def check_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    from examlake.operators import sessions as ss
+    t = load_tables(spark, base_dir)
+    return ss.check_eligibility(ss.distinct_attempts(t.start_attempts), t.tests, t.drives, t.drive_users,
+                                t.test_pools, t.user_sessions)
+
+
+def _replayed_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The request log checked against an empty session store: the first
+    eligible request of each candidate becomes a 'start'."""
+    from examlake.operators import sessions as ss
+    from examlake.sources.tables import empty_table
+    t = load_tables(spark, base_dir)
+    return ss.check_eligibility(ss.distinct_attempts(t.start_attempts), t.tests, t.drives, t.drive_users,
+                                t.test_pools, empty_table(spark, "user_sessions"))
+
+
+def assign_questions(spark: SparkSession, base_dir: str, seed: str = "0") -> DataFrame:
+    """Replay dealing: every candidate whose request starts a sitting is
+    dealt questions as if no answers were stored yet."""
+    from examlake.operators import sessions as ss
+    from examlake.sources.tables import empty_table
+    t = load_tables(spark, base_dir)
+    starts = _replayed_attempts(spark, base_dir).where(F.col("outcome") == "start")
+    return ss.assign_questions(starts, t.drives, t.test_pools, t.questions, empty_table(spark, "answers"), seed)
+
+
+def open_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the request log from an empty session store: the sessions it
+    opens, with their restarts."""
+    from examlake.operators import sessions as ss
+    from examlake.sources.tables import empty_table
+    return ss.open_sessions(_replayed_attempts(spark, base_dir), empty_table(spark, "user_sessions"))
+
+
+def resume_position(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
+    from examlake.operators import sessions as ss
+    t = load_tables(spark, base_dir)
+    return ss.resume_position(t.answers, t.user_sessions, as_of)

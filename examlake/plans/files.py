@@ -21,3 +21,27 @@ def export_questions_csv(spark: SparkSession, base_dir: str, out_dir: str | None
     target = out_dir or scratch_path(spark, f"question-export-{uuid.uuid4().hex}")
     csv_files.write_question_csv(rows, target)
     return rows
+
+
+def export_results_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       as_of: int = 1719792000) -> DataFrame:
+    """Write the results sheet of every drive that is not live, one folder
+    per drive, and return what was written, read back."""
+    from examlake.operators import reports
+    t = load_tables(spark, base_dir)
+    sheet = reports.results_sheet(t.drives, t.drive_users, t.user_sessions, t.answers, t.results, as_of)
+    target = out_dir or scratch_path(spark, f"results-export-{uuid.uuid4().hex}")
+    reports.export_results_csv(sheet, target)
+    return spark.read.options(header="true", escape='"').csv(target)
+
+
+def export_pool_toppers_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                            as_of: int = 1719792000) -> DataFrame:
+    """Write the pool toppers sheet of every drive that is not live and
+    return what was written, read back."""
+    from examlake.operators import reports
+    t = load_tables(spark, base_dir)
+    sheet = reports.toppers_sheet(t.drives, t.user_sessions, t.answers, t.results, as_of)
+    target = out_dir or scratch_path(spark, f"toppers-export-{uuid.uuid4().hex}")
+    reports.export_pool_toppers_csv(sheet, target)
+    return spark.read.options(header="true", escape='"').csv(target)

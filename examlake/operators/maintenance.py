@@ -70,12 +70,17 @@ def live_drives(user_sessions: DataFrame, as_of: int) -> DataFrame:
 
 def latest_per_key(marks: DataFrame, priority: str | None = None) -> DataFrame:
     """One row per mark key: the highest ``priority`` (if given), then the
-    latest update (untouched rows last), then the latest creation."""
+    latest update (untouched rows last), then the latest creation.
+
+    Rows are hash-partitioned by (drive_id, email, pool_id) first: that
+    satisfies this aggregate and every later per-candidate or per-pool
+    aggregate of the archive, so the rollup that follows needs no second
+    shuffle."""
     order = ([priority] if priority else []) + ["updated_at", "created_at", "marked_id", "ques_id",
                                                   "answer_id"]
     rest = [c for c in MARK_COLUMNS if c not in MARK_KEY]
     best = F.max(F.struct(*order, *[c for c in rest if c not in order]))
-    return marks.groupBy(*MARK_KEY).agg(best.alias("b")).select(*MARK_KEY, *[F.col(f"b.{c}").alias(c) for c in rest]) \
+    return marks.repartition("drive_id", "email", "pool_id").groupBy(*MARK_KEY).agg(best.alias("b")).select(*MARK_KEY, *[F.col(f"b.{c}").alias(c) for c in rest]) \
         .select(*MARK_COLUMNS)
 
 

@@ -154,7 +154,7 @@ def take_snapshots(rollups: Rollups, as_of: int) -> Snapshots:
 
 
 def append_snapshots(history: Snapshots | None, new: Snapshots) -> Snapshots:
-    """Append one round of snapshots to the stored history."""
+    """Append one set of snapshots to the stored history."""
     if history is None:
         return new
     return Snapshots(*(old.unionByName(cur) for old, cur in

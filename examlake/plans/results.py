@@ -1,6 +1,6 @@
 """Result, rollup, ranking and drive jobs over one data folder.
 
-``AS_OF`` is the reference clock of a run; every job takes it as an
+``AS_OF`` is the clock of a run; every job takes it as an
 argument so that reruns are reproducible.  Dashboards read the rollup that
 the scheduled refresh produces (purge, backfill, archive, roll up), built
 here as one lazy plan.

@@ -106,7 +106,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def question_export_rows(questions: DataFrame, question_options: DataFrame, min_pairs: int = 6) -> DataFrame:
     """One row per question of type 'string': pool_id, question_id, title
-    and opN_value / opN_correct ('true'/'false') pairs in option id order,
+    and a value and correctness column ('true'/'false') per option, in id order,
     padded with '' to ``min_pairs`` and widened to the longest question."""
     opts = (question_options.groupBy("ques_id")
             .agg(F.sort_array(F.collect_list(F.struct("id", "value", "is_correct"))).alias("opts")))

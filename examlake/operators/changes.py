@@ -280,3 +280,35 @@ def enroll_candidates(drive_users: DataFrame, drives: DataFrame, batch: DataFram
     b = b.withColumn("outcome", outcome)
     new = _stamp(b.where(F.col("outcome") == OK).select("drive_id", F.col("email").alias("user_email")))
     return {"report": b.select("row", "drive_id", "email", "outcome"), "drive_users": drive_users.unionByName(new)}
+
+
+# -- erasure ----------------------------------------------------------------
+
+CANDIDATE_TABLES = ["drive_users", "user_sessions", "answers", "results", "pool_analytical", "drive_analytical"]
+
+
+def remove_candidates(requests: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Erase candidates from every candidate-level table.
+
+    ``requests`` has scope ('enrolment', 'roster' or 'email'), drive_id and
+    email: one enrolment, a whole drive's roster, or an address everywhere.
+    ``tables`` maps the names in CANDIDATE_TABLES to DataFrames; each is
+    returned without the erased rows (the roster's email column is
+    ``user_email``).  Emails are compared trimmed and lower-cased.
+    """
+    req = requests.withColumn("email", F.lower(strip_space(F.col("email"))))
+    pairs = req.where(F.col("scope") == "enrolment").select("drive_id", "email").distinct()
+    drives = req.where(F.col("scope") == "roster").select("drive_id").distinct()
+    emails = req.where(F.col("scope") == "email").select("email").distinct()
+    out = {}
+    for name in CANDIDATE_TABLES:
+        if name not in tables:
+            continue
+        df = tables[name]
+        col = "user_email" if name == "drive_users" else "email"
+        keyed = df.withColumn("_email", F.lower(strip_space(F.col(col))))
+        keyed = (keyed.join(pairs.withColumnRenamed("email", "_email"), on=["drive_id", "_email"], how="left_anti")
+                 .join(drives, on="drive_id", how="left_anti")
+                 .join(emails.withColumnRenamed("email", "_email"), on="_email", how="left_anti"))
+        out[name] = keyed.select(*df.columns)
+    return out

@@ -91,7 +91,7 @@ class QualityModel:
     @classmethod
     def fit(cls, values: np.ndarray, good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
         """Co-train the views; every third labelled document is kept for calibration."""
-        apart = np.arange(len(good)) % 3 == 0
+        apart = np.random.default_rng(5).permutation(len(good)) % 3 == 0
         sides = [_content, _page]
         extra = [(np.empty((0, values.shape[1])), np.empty(0, bool))] * 2
         for _ in range(ROUNDS):

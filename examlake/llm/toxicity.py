@@ -8,7 +8,9 @@ the document labels, so the sentences that explain the labels are found along
 the way and are reported with the score.
 
 The model is fitted on at most about ROWS_PER_LABEL labelled documents of each
-label and knows pieces that occur in LEAST_DOCUMENTS of them.  Null and empty
+label.  It knows the pieces that occur LEAST_TIMES there and are at least LIFT
+times as common in toxic documents as in clean ones; a sentence without any is
+harmless.  Null and empty
 texts have no sentence and score 0.  Without documents of both labels every
 score is 0.
 """
@@ -28,7 +30,8 @@ from examlake.llm.common import bounded_sample, fold_of, per_batch, read, saved,
 SENTENCE = re.compile(r"[^.!?\n]+")
 LETTERS = re.compile(r"[^\W\d_]+")
 ROWS_PER_LABEL = 6000
-LEAST_DOCUMENTS = 10
+LEAST_TIMES = 10
+LIFT = 2
 EPOCHS = 80
 PENALTY = 1e-5
 KEPT_WORDS = 500_000             # words whose summed weight a task remembers
@@ -69,14 +72,21 @@ def learn(labelled: DataFrame) -> dict[str, float]:
         F.col("doc_id").cast("long"), F.lower(text_of()).alias("text"), F.col("toxic").cast("int")))
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = Counter(w for text in batch.column(1).to_pylist() for w in set(LETTERS.findall(text)))
-        found = Counter()
-        for word, times in words.items():
-            for piece in pieces(word):
-                found[piece] += times
-        return pa.RecordBatch.from_pydict({"piece": list(found), "count": pa.array(found.values(), pa.int64())})
-    common = [r.piece for r in per_batch(sample, count, "piece string, count long").groupBy("piece")
-              .agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_DOCUMENTS).orderBy("piece").collect()]
+        found: tuple[Counter, Counter] = Counter(), Counter()
+        for text, toxic in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            found[toxic == 1].update(set(LETTERS.findall(text)))
+        sums: dict[str, list[int]] = {}
+        for toxic in (0, 1):
+            for word, times in found[toxic].items():
+                for piece in pieces(word):
+                    sums.setdefault(piece, [0, 0])[toxic] += times
+        return pa.RecordBatch.from_pydict({"piece": list(sums), "clean": pa.array([c for c, _ in sums.values()], pa.int64()),
+                                           "toxic": pa.array([t for _, t in sums.values()], pa.int64())})
+    sizes = sample.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") != 1).alias("clean")).first()
+    common = [r.piece for r in per_batch(sample, count, "piece string, clean long, toxic long").groupBy("piece")
+              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+              .where((F.col("clean") + F.col("toxic") >= LEAST_TIMES)
+                     & (F.col("toxic") * sizes.clean >= F.col("clean") * LIFT * sizes.toxic)).orderBy("piece").collect()]
     numbers = sample.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(common)})
 
     def number(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -115,14 +125,15 @@ def score(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
         for text in batch.column(1).to_pylist():
             clean, found = 0.0, []
             for sentence in SENTENCE.finditer(text):
-                total = known[""]
+                total, evidence = known[""], 0.0
                 for word in set(LETTERS.findall(sentence[0].lower())):
                     if word not in words:
                         if len(words) >= KEPT_WORDS:
                             words.clear()
                         words[word] = sum(known.get(p, 0.0) for p in pieces(word))
-                    total += words[word]
-                if total > -40:
+                    evidence += words[word]
+                total += evidence
+                if evidence:
                     clean -= np.logaddexp(0.0, total)
                     if total >= 0:            # more likely offending than not
                         found.append({"start": sentence.start(), "end": sentence.end(),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from examlake.functions.ordering import positions
 from examlake.functions.text import is_integer_text, slug, strip_space
 from examlake.operators.catalog import bank_sizes
+from examlake.operators.scoring import roster
 
 OK = "ok"
 
@@ -25,11 +26,12 @@ def _max_id(df: DataFrame) -> int:
     return int(df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
 
 
-def claim_slugs(batch: DataFrame, source: Column, existing: DataFrame) -> DataFrame:
+def claim_slugs(batch: DataFrame, source: Column, existing: DataFrame, failed: Column | None = None) -> DataFrame:
     """Add ``id`` = slug of ``source`` and ``claim``: 'empty_slug', 'taken'
-    (an existing row or an earlier request has it) or null."""
+    (an existing row or an earlier request has it) or null.  Requests that
+    ``failed`` another check claim nothing."""
     keyed = batch.withColumn("id", slug(source))
-    first = Window.partitionBy("id").orderBy("row")
+    first = Window.partitionBy("id").orderBy(F.lit(False) if failed is None else failed, "row")
     keyed = (keyed.withColumn("_n", F.row_number().over(first))
              .join(existing.select("id").distinct().withColumn("_exists", F.lit(True)), on="id", how="left"))
     claim = (F.when(F.col("id") == "", "empty_slug")
@@ -70,9 +72,8 @@ def insert_teams(job_teams: DataFrame, batch: DataFrame) -> dict[str, DataFrame]
 def insert_jobs(jobs: DataFrame, job_teams: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
     """Add postings (``row``, name, summary, location, body, team_id,
     team_name, skills); the team must exist."""
-    claimed = claim_slugs(batch, F.col("name"), jobs)
     teams = job_teams.select(F.col("id").alias("team_id")).distinct().withColumn("_team", F.lit(True))
-    claimed = claimed.join(teams, on="team_id", how="left")
+    claimed = claim_slugs(batch.join(teams, on="team_id", how="left"), F.col("name"), jobs, F.col("_team").isNull())
     outcome = F.when(F.col("_team").isNull(), "team_missing").when(F.col("claim").isNotNull(), F.col("claim")) \
         .otherwise(OK)
     claimed = claimed.withColumn("outcome", outcome)
@@ -104,7 +105,8 @@ def insert_tests(tests: DataFrame, test_pools: DataFrame, pools: DataFrame, ques
                            .when(F.col("_first") < F.col("pos"), "pool_repeated")))
     first_fail = checked.groupBy("row").agg(
         F.min(F.when(F.col("fail").isNotNull(), F.struct("pos", "fail"))).alias("ff"))
-    claimed = claim_slugs(batch, F.col("name"), tests).join(first_fail, on="row", how="left")
+    failed = F.col("ff").isNotNull() | ~is_integer_text(F.col("duration"))
+    claimed = claim_slugs(batch.join(first_fail, on="row", how="left"), F.col("name"), tests, failed)
     outcome = (F.coalesce(F.col("ff.fail"),
                           F.when(F.col("id") == "", "empty_slug"),
                           F.when(~is_integer_text(F.col("duration")), "bad_duration"),
@@ -135,7 +137,7 @@ def option_failure(options: Column) -> Column:
     def fails(e):
         o = e["o"]
         earlier = F.slice(options, 1, e["pos"])
-        dup = F.exists(earlier, lambda p: p["value"] == o["value"]) & (e["pos"] > 0)
+        dup = F.exists(earlier, lambda p: (p["value"] == o["value"]) & (p["type"] != "images")) & (e["pos"] > 0)
         return (F.when((o["type"] == "images") & (F.coalesce(o["image_url"], F.lit("")) == ""),
                        "option_image_missing")
                 .when((o["type"] != "images") & dup, "duplicate_value"))
@@ -152,6 +154,13 @@ def question_failure(q_type: Column, image_url: Column, options: Column) -> Colu
             .when(correct != 1, "correct_count"))
 
 
+def _last_edit_wins(checked: DataFrame, key: str) -> DataFrame:
+    """Mark accepted edits that a later accepted edit of the same row replaces."""
+    later = Window.partitionBy(F.coalesce(F.col(key), -F.col("row").cast("bigint")), F.col(key).isNull(), "outcome")
+    return checked.withColumn("_last", F.max("row").over(later)).withColumn("outcome", F.when(
+        (F.col("outcome") == OK) & (F.col("row") < F.col("_last")), "superseded").otherwise(F.col("outcome"))).drop("_last")
+
+
 def upsert_questions(questions: DataFrame, question_options: DataFrame, pools: DataFrame,
                      batch: DataFrame) -> dict[str, DataFrame]:
     """Add or edit questions.
@@ -163,7 +172,8 @@ def upsert_questions(questions: DataFrame, question_options: DataFrame, pools: D
     existing question of that pool, an add an existing pool.  Accepted
     requests replace all options of the question with fresh ids, and
     ``answer_id`` points at the new correct option.  Answers already dealt
-    keep the key they were dealt with.
+    keep the key they were dealt with.  Of several good edits of one question
+    the last wins; the others are reported as 'superseded'.
     """
     known_pool = pools.select(F.col("id").alias("pool_id")).withColumn("_pool", F.lit(True))
     current = questions.select(F.col("id").alias("question_id"), "pool_id").withColumn("_exists", F.lit(True))
@@ -175,7 +185,7 @@ def upsert_questions(questions: DataFrame, question_options: DataFrame, pools: D
         F.when(~is_edit & F.col("_pool").isNull(), "pool_missing"),
         question_failure(F.col("type"), F.col("image_url"), F.col("options")),
         F.lit(OK))
-    b = b.withColumn("outcome", outcome)
+    b = _last_edit_wins(b.withColumn("outcome", outcome), "question_id")
     accepted = b.where(F.col("outcome") == OK)
     q_base, o_base = _max_id(questions), _max_id(question_options)
     adds = positions(accepted.where(F.col("question_id").isNull()), [F.col("row").asc()], name="ordinal")
@@ -237,20 +247,22 @@ def validate_drives(batch: DataFrame, tests: DataFrame, colleges: DataFrame) ->
 
 def upsert_drives(drives: DataFrame, batch: DataFrame, tests: DataFrame, colleges: DataFrame) -> dict[str, DataFrame]:
     """Add drives (``drive_id`` null) or replace existing ones after
-    ``validate_drives``; a name used by another drive is rejected."""
+    ``validate_drives``; a name used by another drive is rejected.  Of several
+    good edits of one drive the last wins; among the rest the first request for
+    a name gets it."""
     v = validate_drives(batch, tests, colleges)
-    names = drives.select(F.col("name"), F.col("id").alias("_owner"))
-    v = v.join(names, on="name", how="left")
-    same_name = Window.partitionBy("name").orderBy("row")
-    v = v.withColumn("_n", F.row_number().over(same_name))
-    taken = (F.col("_owner").isNotNull() & (F.col("drive_id").isNull() | (F.col("_owner") != F.col("drive_id")))) \
-        | (F.col("_n") > 1)
+    owners = drives.groupBy("name").agg(F.min("id").alias("_first"), F.max("id").alias("_last_owner"))
     exists = drives.select(F.col("id").alias("drive_id")).withColumn("_exists", F.lit(True))
-    v = v.join(exists, on="drive_id", how="left")
+    v = v.join(owners, on="name", how="left").join(exists, on="drive_id", how="left")
+    others = F.col("_first").isNotNull() & (F.col("drive_id").isNull() | (F.col("_first") != F.col("drive_id"))
+                                            | (F.col("_last_owner") != F.col("drive_id")))
     outcome = F.coalesce(F.col("reason"),
                          F.when(F.col("drive_id").isNotNull() & F.col("_exists").isNull(), "no_drive"),
-                         F.when(taken, "name_taken"), F.lit(OK))
-    v = v.withColumn("outcome", outcome).dropDuplicates(["row"])
+                         F.when(others, "name_taken"), F.lit(OK))
+    v = _last_edit_wins(v.withColumn("outcome", outcome), "drive_id")
+    first = F.min("row").over(Window.partitionBy("name", "outcome"))
+    v = v.withColumn("_winner", first).withColumn("outcome", F.when(
+        (F.col("outcome") == OK) & (F.col("row") > F.col("_winner")), "name_taken").otherwise(F.col("outcome")))
     good = v.where(F.col("outcome") == OK)
     base = _max_id(drives)
     adds = positions(good.where(F.col("drive_id").isNull()), [F.col("row").asc()], name="ordinal")
@@ -271,8 +283,7 @@ def enroll_candidates(drive_users: DataFrame, drives: DataFrame, batch: DataFram
     earlier in the batch) is rejected.  No format check on this path."""
     b = batch.withColumn("email", F.lower(strip_space(F.col("email"))))
     d = drives.select(F.col("id").alias("drive_id")).withColumn("_drive", F.lit(True))
-    have = (drive_users.select("drive_id", F.col("user_email").alias("email")).distinct()
-            .withColumn("_have", F.lit(True)))
+    have = roster(drive_users).withColumn("_have", F.lit(True))
     b = (b.join(d, on="drive_id", how="left").join(have, on=["drive_id", "email"], how="left")
          .withColumn("_n", F.row_number().over(Window.partitionBy("drive_id", "email").orderBy("row"))))
     outcome = (F.when(F.col("_drive").isNull(), "drive_missing")

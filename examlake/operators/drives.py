@@ -28,10 +28,10 @@ def drive_details(drives: DataFrame, colleges: DataFrame, as_of: int, ongoing: b
 
 
 def drive_list(drives: DataFrame, drive_users: DataFrame, as_of: int, ongoing: bool = False) -> DataFrame:
-    """Drives with their roster size (rows as stored), latest start first.
+    """Drives with their roster size (repeated enrolments count once), latest start first.
     ``ongoing`` keeps drives with end_time >= as_of, future ones included."""
     d = drives if not ongoing else drives.where(F.col("end_time") >= as_of)
-    size = drive_users.groupBy("drive_id").agg(F.count(F.lit(1)).alias("users"))
+    size = roster(drive_users).groupBy("drive_id").agg(F.count(F.lit(1)).alias("users"))
     return (d.select(F.col("id").alias("drive_id"), "name", "type", "start_time", "end_time")
             .join(size, on="drive_id", how="left")
             .withColumn("users", F.coalesce(F.col("users"), F.lit(0)).cast("bigint"))
@@ -59,16 +59,15 @@ def completed_tests(drives: DataFrame, tests: DataFrame, user_sessions: DataFram
 
 
 def build_invitations(drives: DataFrame, colleges: DataFrame, drive_users: DataFrame,
-                      base_url: str = "https://exam.example.org", site_name: str = "Assessments",
+                      base_url: str = "https://exam.example.org/",
                       zone: str = "Asia/Kolkata", zone_label: str = "IST") -> DataFrame:
     """One invitation row per enrolment: drive, college, login link, site
-    name and the start and end shown like '2nd Jan 2024, 03:04 PM (IST)'.
+    name (the address without scheme and final slash) and the start and end shown like '2nd Jan 2024, 03:04 PM (IST)'.
     Nothing is sent; the rows feed whatever mailer the caller uses."""
     details = drive_details(drives, colleges, 0)
-    link = F.concat(F.regexp_replace(F.lit(base_url), "/+$", ""), F.lit("/drives/"),
-                    F.col("drive_id").cast("string"))
+    base = base_url.rstrip("/")
     return (roster(drive_users).join(details, on="drive_id")
             .select("drive_id", "email", F.col("name").alias("drive_name"), "college_name",
-                    link.alias("login_url"), F.lit(site_name).alias("site_name"),
+                    F.lit(f"{base}/login").alias("login_url"), F.lit(base.removeprefix("https://")).alias("site_name"),
                     display_time(F.col("start_time"), zone, zone_label).alias("starts"),
                     display_time(F.col("end_time"), zone, zone_label).alias("ends")))

@@ -105,6 +105,16 @@ def archive_answers(answers: DataFrame, results: DataFrame, user_sessions: DataF
     return Archived(answers=staying, results=latest_per_key(merged, priority="_incoming"))
 
 
+def current_marks(answers: DataFrame, results: DataFrame, user_sessions: DataFrame, as_of: int) -> Archived:
+    """Both stores as they stand after the archive run, one row per mark key.
+
+    Scores are read from these: late rows of a finished drive have then joined
+    its archived marks instead of hiding them.
+    """
+    moved = archive_answers(answers, results, user_sessions, as_of)
+    return Archived(latest_per_key(moved.answers), moved.results)
+
+
 @dataclass
 class Rollups:
     pool_analytical: DataFrame

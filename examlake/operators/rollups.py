@@ -109,10 +109,11 @@ def drive_summary(drives: DataFrame, colleges: DataFrame, drive_users: DataFrame
     not_started = roster size - both (it can go negative with stray
     sessions)."""
     from examlake.operators.drives import drive_details
+    from examlake.operators.scoring import roster
     sess = user_sessions.groupBy("drive_id").agg(
         F.count_if(F.col("expire") >= as_of).alias("ongoing"),
         F.count_if(F.col("expire") < as_of).alias("completed"))
-    size = drive_users.groupBy("drive_id").agg(F.count(F.lit(1)).alias("roster_size"))
+    size = roster(drive_users).groupBy("drive_id").agg(F.count(F.lit(1)).alias("roster_size"))
     d = drive_details(drives, colleges, as_of, ongoing=False)
     zero = F.lit(0).cast("bigint")
     return (d.join(sess, on="drive_id", how="left").join(size, on="drive_id", how="left")
@@ -122,12 +123,6 @@ def drive_summary(drives: DataFrame, colleges: DataFrame, drive_users: DataFrame
             .withColumn("not_started", F.col("roster_size") - F.col("ongoing") - F.col("completed")))
 
 
-def status_counts(roster_df: DataFrame, sessions: DataFrame, as_of: int) -> DataFrame:
-    """Candidates per drive and status (helper for dashboards)."""
-    return (roster_df.join(sessions.select("drive_id", "email", "expire"), ["drive_id", "email"], "left")
-            .groupBy("drive_id", session_status(F.col("expire"), as_of).alias("status")).count())
-
-
 POOL_ROLLUP_SQL = """
 SELECT email, drive_id, pool_id, count(ques_id) AS pool_total_question,
        count(*) FILTER (WHERE marked_id <> 0) AS pool_total_attempted,

@@ -183,15 +183,19 @@ WITH r AS (SELECT DISTINCT drive_id, lower(regexp_replace(user_email, '^\\s+|\\s
 r2 AS (SELECT * FROM r WHERE email <> ''),
 g AS (SELECT d.id AS drive_id FROM drives d JOIN user_sessions s ON s.drive_id = d.id
       GROUP BY d.id HAVING max(s.expire) <= {as_of}),
+live AS (SELECT DISTINCT drive_id FROM user_sessions WHERE expire > {as_of}),
+mark AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY email, drive_id, pool_id, ques_index, source ORDER BY incoming DESC,
+    updated_at DESC NULLS LAST, created_at DESC NULLS LAST, marked_id DESC NULLS LAST, ques_id DESC, answer_id DESC) AS n
+  FROM (SELECT *, 0 AS incoming, 'archive' AS source FROM results
+        UNION ALL SELECT *, 1, CASE WHEN drive_id IN (SELECT drive_id FROM live) THEN 'live' ELSE 'archive' END FROM answers))
+  WHERE n = 1),
 score AS (
   SELECT drive_id, email, count(ques_id) AS total, count(*) FILTER (WHERE marked_id > 0) AS attempted,
-         count(*) FILTER (WHERE marked_id = answer_id) AS correct, 'live' AS source
-  FROM answers GROUP BY drive_id, email
-  UNION ALL
-  SELECT drive_id, email, count(ques_id), count(*) FILTER (WHERE marked_id > 0),
-         count(*) FILTER (WHERE marked_id = answer_id), 'archive'
-  FROM results x WHERE NOT EXISTS (SELECT 1 FROM answers a WHERE a.drive_id = x.drive_id AND a.email = x.email)
-  GROUP BY drive_id, email),
+         count(*) FILTER (WHERE marked_id = answer_id) AS correct, source
+  FROM mark m WHERE source = 'live' OR NOT EXISTS (
+    SELECT 1 FROM mark a WHERE a.source = 'live' AND a.drive_id = m.drive_id AND a.email = m.email)
+  GROUP BY drive_id, email, source),
 sess AS (SELECT drive_id, email,
                 max({'expire': expire, 'start': start, 'time_taken': time_taken, 'restart': restart,
                      'browser': browser}) AS s

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from examlake.operators import catalog, validation
+from examlake.operators import catalog, entities, question_marks, validation
+from examlake.session import scratch_path
 from examlake.sources.tables import load_tables
 
 
@@ -46,3 +50,52 @@ def validate_tests(spark: SparkSession, base_dir: str) -> DataFrame:
 def slug_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return validation.slug_keys(t.pools, t.tests, t.colleges)
+
+
+def jobs_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return catalog.jobs_by_team(t.job_teams, t.jobs)
+
+
+def job_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return catalog.job_details(t.jobs, t.job_teams)
+
+
+def rename_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every rename request, and how many rows elsewhere get the new id."""
+    t = load_tables(spark, base_dir)
+    tables = {name: t.get(name) for name in ("pools", "tests", "job_teams", "questions", "test_pools", "answers", "results",
+                                             "drives", "start_attempts", "jobs")}
+    report = entities.check_renames(tables, t.rename_requests)
+    held = None
+    for kind, places in entities.REFERENCES.items():
+        for name, column in places.items():
+            if name in tables:
+                rows = tables[name].groupBy(F.col(column).alias("entity_id")).count().withColumn("kind", F.lit(kind))
+                held = rows if held is None else held.unionByName(rows)
+    held = held.groupBy("kind", "entity_id").agg(F.sum("count").alias("_rows"))
+    changed = F.when((F.col("outcome") == entities.OK) & (F.col("new_id") != F.col("entity_id")), F.col("_rows"))
+    return (report.join(held, ["kind", "entity_id"], "left")
+            .withColumn("rows_changed", F.coalesce(changed, F.lit(0).cast("long"))).drop("_rows"))
+
+
+def delete_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every deletion request."""
+    t = load_tables(spark, base_dir)
+    tables = {name: t.get(name) for name in ("pools", "tests", "drives", "test_pools", "drive_users")}
+    return entities.delete_entities(tables, t.delete_requests)["report"]
+
+
+def question_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return question_marks.question_statistics(t.questions, t.answers, t.results)
+
+
+def regrade_marks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both mark stores with the current keys and report every candidate's change."""
+    t = load_tables(spark, base_dir)
+    target = out_dir or scratch_path(spark, f"regraded-{uuid.uuid4().hex}")
+    for name in ("answers", "results"):
+        question_marks.rekeyed(t.get(name), t.question_options).write.parquet(f"{target}/{name}.parquet")
+    return question_marks.regrade_marks(t.answers, t.results, t.question_options)

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examlake.operators.maintenance import current_marks
 from examlake.session import scratch_path
 from examlake.sources import csv_files
 from examlake.sources.tables import load_tables
@@ -29,10 +30,11 @@ def export_results_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
     per drive, and return what was written, read back."""
     from examlake.operators import reports
     t = load_tables(spark, base_dir)
-    sheet = reports.results_sheet(t.drives, t.drive_users, t.user_sessions, t.answers, t.results, as_of)
+    marks = current_marks(t.answers, t.results, t.user_sessions, as_of)
+    sheet = reports.results_sheet(t.drives, t.drive_users, t.user_sessions, marks.answers, marks.results, as_of)
     target = out_dir or scratch_path(spark, f"results-export-{uuid.uuid4().hex}")
     reports.export_results_csv(sheet, target)
-    return spark.read.options(header="true", escape='"').csv(target)
+    return spark.read.options(header="true", escape='"', multiLine="true").csv(target)
 
 
 def export_pool_toppers_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -41,7 +43,8 @@ def export_pool_toppers_csv(spark: SparkSession, base_dir: str, out_dir: str | N
     return what was written, read back."""
     from examlake.operators import reports
     t = load_tables(spark, base_dir)
-    sheet = reports.toppers_sheet(t.drives, t.user_sessions, t.answers, t.results, as_of)
+    marks = current_marks(t.answers, t.results, t.user_sessions, as_of)
+    sheet = reports.toppers_sheet(t.drives, t.user_sessions, marks.answers, marks.results, as_of)
     target = out_dir or scratch_path(spark, f"toppers-export-{uuid.uuid4().hex}")
     reports.export_pool_toppers_csv(sheet, target)
-    return spark.read.options(header="true", escape='"').csv(target)
+    return spark.read.options(header="true", escape='"', multiLine="true").csv(target)

@@ -55,14 +55,18 @@ def refreshed(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> Refresh
 
 # -- scores and scorecards -------------------------------------------------
 
-def candidate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = load_tables(spark, base_dir)
-    return sc.prefer_live(sc.candidate_scores(t.answers), sc.candidate_scores(t.results), sc.CANDIDATE)
+def _marks(t: Tables, as_of: int) -> mt.Archived:
+    return mt.current_marks(t.answers, t.results, t.user_sessions, as_of)
 
 
-def candidate_pool_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = load_tables(spark, base_dir)
-    return sc.prefer_live(sc.candidate_pool_scores(t.answers), sc.candidate_pool_scores(t.results),
+def candidate_scores(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
+    m = _marks(load_tables(spark, base_dir), as_of)
+    return sc.prefer_live(sc.candidate_scores(m.answers), sc.candidate_scores(m.results), sc.CANDIDATE)
+
+
+def candidate_pool_scores(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
+    m = _marks(load_tables(spark, base_dir), as_of)
+    return sc.prefer_live(sc.candidate_pool_scores(m.answers), sc.candidate_pool_scores(m.results),
                           sc.CANDIDATE + ["pool_id"])
 
 
@@ -78,14 +82,16 @@ def roster_status(spark: SparkSession, base_dir: str, as_of: int = AS_OF, page:
 
 def drive_scorecard(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return sc.drive_scorecard(t.drives, t.drive_users, t.user_sessions, t.answers, t.results, as_of)
+    m = _marks(t, as_of)
+    return sc.drive_scorecard(t.drives, t.drive_users, t.user_sessions, m.answers, m.results, as_of)
 
 
 def candidate_pool_breakdown(spark: SparkSession, base_dir: str, as_of: int = AS_OF,
                              archived: bool = False) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return sc.candidate_pool_breakdown(t.drives, t.test_pools, t.pools, t.user_sessions, t.answers,
-                                       t.results, as_of, archived)
+    m = _marks(t, as_of)
+    return sc.candidate_pool_breakdown(t.drives, t.test_pools, t.pools, t.user_sessions, m.answers,
+                                       m.results, as_of, archived)
 
 
 # -- rollups and dashboards ------------------------------------------------
@@ -178,11 +184,11 @@ def pool_candidates_page(spark: SparkSession, base_dir: str, page: int = 0) -> D
 
 
 def pool_top5_live(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.pool_top5_live(load_tables(spark, base_dir).answers)
+    return rk.pool_top5_live(_marks(load_tables(spark, base_dir), AS_OF).answers)
 
 
 def pool_top5_archived(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.pool_top5_archived(load_tables(spark, base_dir).results)
+    return rk.pool_top5_archived(_marks(load_tables(spark, base_dir), AS_OF).results)
 
 
 # -- maintenance -----------------------------------------------------------
@@ -298,4 +304,4 @@ def open_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def resume_position(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
     from examlake.operators import sessions as ss
     t = load_tables(spark, base_dir)
-    return ss.resume_position(t.answers, t.user_sessions, as_of)
+    return ss.resume_position(mt.latest_per_key(t.answers), t.user_sessions, as_of)

@@ -39,6 +39,8 @@ SCHEMAS: dict[str, str] = {
     "job_teams": f"id STRING, name STRING, description STRING, {_AUDIT}",
     "jobs": ("id STRING, name STRING, summary STRING, location STRING, body STRING, team_id STRING, "
              f"team_name STRING, skills ARRAY<STRING>, {_AUDIT}"),
+    "rename_requests": "request_id BIGINT, kind STRING, entity_id STRING, new_name STRING, requested_at TIMESTAMP",
+    "delete_requests": "request_id BIGINT, kind STRING, entity_id STRING, sitting_id BIGINT, requested_at TIMESTAMP",
     "pool_analytical": ("email STRING, drive_id BIGINT, pool_id STRING, pool_total_question BIGINT, "
                         "pool_total_attempted BIGINT, pool_total_correct BIGINT, "
                         "pool_percentage DOUBLE, pool_accuracy DOUBLE"),

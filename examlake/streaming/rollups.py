@@ -80,24 +80,26 @@ class RollupState:
         _overwrite_drives(drive_rollup(pa), self.path("drive_analytical"))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        """Archive what is ready, then keep the rest as pending.
+
+        Each key keeps its newest row in both stores, and rows leave the pending
+        store only after they are archived, so a batch can be replayed at any point.
+        """
         spark = batch.sparkSession
         checkpoint_dir(spark)
         live = live_drives(self.user_sessions, self.as_of)
         pending = _read(spark, self.path("pending"), "answers").select(*MARK_COLUMNS)
         arriving = pending.unionByName(batch.select(*MARK_COLUMNS))
         ready = arriving.join(live, on="drive_id", how="left_anti").checkpoint()
-        hold = arriving.join(live, on="drive_id", how="left_semi").checkpoint()
-        hold.write.mode("overwrite").parquet(self.path("pending"))
+        hold = latest_per_key(arriving.join(live, on="drive_id", how="left_semi")).checkpoint()
         touched = ready.select("drive_id").distinct()
         before = _read(spark, self.path("results"), "results").select(*MARK_COLUMNS) \
             .join(touched, on="drive_id", how="left_semi")
-        merged = latest_per_key(before.withColumn("_incoming", F.lit(0))
-                                .unionByName(ready.withColumn("_incoming", F.lit(1))), priority="_incoming")
-        merged = merged.checkpoint()
-        if merged.isEmpty():
-            return
-        _overwrite_drives(merged, self.path("results"))
-        self._roll(merged)
+        merged = latest_per_key(before.unionByName(ready)).checkpoint()
+        if not merged.isEmpty():
+            _overwrite_drives(merged, self.path("results"))
+            self._roll(merged)
+        hold.write.mode("overwrite").parquet(self.path("pending"))
 
     def table(self, name: str) -> DataFrame:
         """One of the stored tables: pending, results, pool_analytical, drive_analytical."""

@@ -22,7 +22,7 @@ from examlake.sources.tables import empty_table
 
 SESSION_SCHEMA = ("drive_id LONG, email STRING, start LONG, expire LONG, time_taken LONG, restart INT, "
                   "refused INT")
-STATE_SCHEMA = "clocks ARRAY<LONG>, duration LONG"
+STATE_SCHEMA = "attempts ARRAY<LONG>, clocks ARRAY<LONG>, duration LONG"
 
 
 def _session_of(clocks: list[int], duration: int) -> tuple[int, int, int, int]:
@@ -34,17 +34,17 @@ def _session_of(clocks: list[int], duration: int) -> tuple[int, int, int, int]:
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     drive_id, email = key
-    clocks: list[int] = []
+    seen: dict[int, int] = {}       # clock of each request, redelivered ones once
     duration = None
     if state.exists:
-        old_clocks, duration = state.get
-        clocks = list(old_clocks)
+        attempts, clocks, duration = state.get
+        seen = dict(zip(attempts, clocks))
     for pdf in batches:
-        clocks.extend(int(c) for c in pdf["clock"])
+        seen.update((int(a), int(c)) for a, c in zip(pdf["attempt_id"], pdf["clock"]))
         if duration is None and len(pdf):
             duration = int(pdf["duration"].iloc[0])
-    clocks = sorted(set(clocks))
-    state.update((clocks, duration))
+    state.update((list(seen), list(seen.values()), duration))
+    clocks = sorted(seen.values())
     start, expire, restarts, refused = _session_of(clocks, duration)
     yield pd.DataFrame([{"drive_id": drive_id, "email": email, "start": start, "expire": expire,
                          "time_taken": duration, "restart": restarts, "refused": refused}])
@@ -57,7 +57,7 @@ def session_updates(attempts: DataFrame, tests: DataFrame, drives: DataFrame, dr
     spark = attempts.sparkSession
     checked = check_eligibility(attempts, tests, drives, drive_users, test_pools,
                                 empty_table(spark, "user_sessions"))
-    eligible = checked.where("outcome = 'start'").select("drive_id", "email", "clock", "duration")
+    eligible = checked.where("outcome = 'start'").select("attempt_id", "drive_id", "email", "clock", "duration")
     return eligible.groupBy("drive_id", "email").applyInPandasWithState(
         _update, outputStructType=SESSION_SCHEMA, stateStructType=STATE_SCHEMA, outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout)

@@ -35,7 +35,8 @@ from examlake.llm.components import components, spanning_links
 SHARD = 800
 DEGREE = 32
 SLACK = 1.2                      # how much closer a neighbour must be to hide another
-STEPS = 24                       # greedy steps of each search
+STEPS = 10                       # greedy steps of each search
+OVERLAP = 3                      # nearest cells that a vector joins at first
 CENTRES = 4096                   # most centres of all cells: the broadcast bound
 AUDITED = 400
 MOST_OVERLAP = 16
@@ -97,7 +98,7 @@ def range_search(queries: np.ndarray, points: np.ndarray, neighbours: np.ndarray
 def _cells(vectors: DataFrame, overlap: int) -> DataFrame:
     """Each vector with ``cells``, its nearest cells within its label, nearest first."""
     count = vectors.count()
-    share = min(1 / SHARD, CENTRES / max(1, count) / 2)
+    share = min(OVERLAP / SHARD, CENTRES / max(1, count) / 2)    # a cell and its overlap fill a shard
     draw = F.pmod(F.xxhash64("node", F.lit(41)), F.lit(1 << 30)) / float(1 << 30)
     centres: dict[tuple, list] = {}
     for row in vectors.where(draw < share).orderBy("node").limit(CENTRES).collect():
@@ -196,7 +197,7 @@ def near_vectors(rows: DataFrame, least: float = 0.93, recall: float = 0.97) ->
     vectors = saved(rows.where("usable").groupBy("same").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"),
         F.first("label").alias("label"), F.first("embedding").alias("embedding")))
-    overlap = 3
+    overlap = OVERLAP
     while True:
         counts, links = _search(vectors, least, overlap)
         if overlap >= MOST_OVERLAP or audited_recall(vectors, counts, least) >= recall:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.operators.rankings import drive_rank, pool_rank
-from examlake.operators.rollups import drive_histogram, drive_rollup, pool_histogram, pool_rollup
+from examlake.operators.rollups import drive_histogram, drive_rollup, pool_histogram, pool_rollup, pool_rollup_at
 
 MARK_KEY = ["email", "drive_id", "pool_id", "ques_index"]
 MARK_COLUMNS = ["email", "drive_id", "pool_id", "ques_id", "marked_id", "answer_id", "ques_index",
@@ -178,14 +178,10 @@ def snapshot_history(results: DataFrame, pools: DataFrame, drives: DataFrame,
     cut-off (epoch seconds): the archive is restricted to rows created by
     then, rolled up, pruned of missing pools and drives and snapshotted.
 
-    The cut-offs are a short parameter list, so they are broadcast and
-    joined to the archive, and every aggregate simply gains the cut-off as
-    a leading grouping key - one pass instead of a loop over the archive.
+    The archive is read once for all cut-offs.
     """
-    cuts = results.sparkSession.createDataFrame([(c,) for c in cut_offs], "cut BIGINT")
-    stamped = results.join(F.broadcast(cuts), F.unix_seconds(results["created_at"]) <= cuts["cut"])
     by = ("cut",)
-    pa = (pool_rollup(stamped, by)
+    pa = (pool_rollup_at(results, cut_offs)
           .join(pools.select(F.col("id").alias("pool_id")), on="pool_id", how="left_semi")
           .join(drives.select(F.col("id").alias("drive_id")), on="drive_id", how="left_semi"))
     da = drive_rollup(pa, by)

@@ -19,12 +19,18 @@ from examlake.operators.scoring import candidate_pool_scores, one_session
 
 def entity_rank(pool_analytical: DataFrame, key: str, by: tuple = ()) -> DataFrame:
     """Rank of each drive or pool by accuracy over the rollup, descending;
-    ties share a rank and leave gaps.  The window runs over one row per
-    drive or pool (per ``by`` group), a dimension-sized input."""
+    ties share a rank and leave gaps.  Ranks are taken within bands of a
+    tenth of a percent and moved on by the size of the bands above, so no
+    task sorts all drives."""
     acc = pool_analytical.groupBy(*by, key).agg(
         percent(F.sum("pool_total_correct"), F.sum("pool_total_attempted")).alias("accuracy"))
-    w = Window.partitionBy(*by).orderBy(F.col("accuracy").desc())
-    return acc.select(*by, key, F.rank().over(w).cast("bigint").alias("ranking"))
+    acc = acc.withColumn("band", F.floor(F.col("accuracy") * 10))
+    above = Window.partitionBy(*by).orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bands = acc.groupBy(*by, "band").count().select(
+        *by, "band", F.coalesce(F.sum("count").over(above), F.lit(0)).alias("above"))
+    within = F.rank().over(Window.partitionBy(*by, "band").orderBy(F.col("accuracy").desc()))
+    return (acc.withColumn("ranking", within).join(bands, [*by, "band"])
+            .select(*by, key, (F.col("ranking") + F.col("above")).cast("bigint").alias("ranking")))
 
 
 def drive_rank(pool_analytical: DataFrame, by: tuple = ()) -> DataFrame:

@@ -55,8 +55,9 @@ def toppers_sheet(drives: DataFrame, user_sessions: DataFrame, answers: DataFram
 
 
 def write_sheet(sheet: DataFrame, path: str, header: list[str], order: list[str]) -> None:
-    """One folder per drive (``drive_id=<id>``), rows sorted within it."""
-    (sheet.select("drive_id", *header).repartition("drive_id").sortWithinPartitions("drive_id", *order)
+    """One folder per drive (``drive_id=<id>``), rows sorted within it; the
+    sheet of a very large drive continues over several files."""
+    (sheet.select("drive_id", *header).repartitionByRange("drive_id", *order).sortWithinPartitions("drive_id", *order)
      .write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy("drive_id").csv(path))
 
 

@@ -16,23 +16,40 @@ from examlake.functions.metrics import percent, session_status
 BANDS = ["twenty", "forty", "sixty", "eighty", "hundred"]
 
 
-def pool_rollup(results: DataFrame, by: tuple = ()) -> DataFrame:
-    """Per (email, drive_id, pool_id) of the archive: questions, attempted
-    (mark not 0), correct, percentage over the non-null marks, accuracy.
-    ``by`` adds leading grouping columns (for example a snapshot cut-off)."""
+def _mark_counts(counted) -> list:
+    """Questions, attempted (mark not 0), correct and non-null marks of the rows where ``counted`` holds."""
     m, k = F.col("marked_id"), F.col("answer_id")
-    agg = results.groupBy(*by, "email", "drive_id", "pool_id").agg(
-        F.count("ques_id").alias("pool_total_question"),
-        F.count_if(m != 0).alias("pool_total_attempted"),
-        F.count_if(m == k).alias("pool_total_correct"),
-        F.count(m).alias("marks"))
-    return agg.select(
+    return [F.count(F.when(counted, F.col("ques_id"))).alias("pool_total_question"),
+            F.count_if(counted & (m != 0)).alias("pool_total_attempted"),
+            F.count_if(counted & (m == k)).alias("pool_total_correct"),
+            F.count(F.when(counted, m)).alias("marks")]
+
+
+def _with_ratios(counts: DataFrame, by: tuple = ()) -> DataFrame:
+    return counts.select(
         *by, "email", "drive_id", "pool_id", "pool_total_question", "pool_total_attempted",
         "pool_total_correct",
         percent(F.col("pool_total_correct"), F.col("marks")).alias("pool_percentage"),
         percent(F.col("pool_total_correct"), F.col("pool_total_attempted")).alias("pool_accuracy"))
 
 
+def pool_rollup(results: DataFrame) -> DataFrame:
+    """Per (email, drive_id, pool_id) of the archive: questions, attempted
+    (mark not 0), correct, percentage over the non-null marks, accuracy."""
+    return _with_ratios(results.groupBy("email", "drive_id", "pool_id").agg(*_mark_counts(F.lit(True))))
+
+
+def pool_rollup_at(results: DataFrame, cut_offs: list[int]) -> DataFrame:
+    """``pool_rollup`` of the rows created by each cut-off (epoch seconds, in
+    column ``cut``), from one pass over the archive."""
+    made = F.unix_seconds("created_at")
+    counts = [F.struct(F.lit(cut).cast("bigint").alias("cut"), F.count_if(made <= cut).alias("rows"),
+                       *_mark_counts(made <= cut)) for cut in cut_offs]
+    per_cut = (results.groupBy("email", "drive_id", "pool_id").agg(F.array(*counts).alias("cuts"))
+               .select("email", "drive_id", "pool_id", F.inline("cuts")).where("rows > 0"))
+    return _with_ratios(per_cut, ("cut",))
+
+
 def drive_rollup(pool_analytical: DataFrame, by: tuple = ()) -> DataFrame:
     """Accuracy per (email, drive_id): summed correct over summed attempted."""
     return (pool_analytical.groupBy(*by, "email", "drive_id")

@@ -67,9 +67,8 @@ def assign_questions(candidates: DataFrame, drives: DataFrame, test_pools: DataF
     questions of the pool, numbered from 1, with the answer key copied and
     the mark set to 0.
 
-    The candidate x bank join is reduced per (candidate, pool) with a
-    literal bound (the largest quota) so Spark keeps at most that many rows
-    per group in each task before the shuffle.
+    Each pool's questions form one array, which joins to the candidates, is
+    sorted in each candidate's own order and cut to the quota.
     """
     todo = candidates.select(*CANDIDATE).distinct().join(answers.select(*CANDIDATE).distinct(),
                                                          on=CANDIDATE, how="left_anti")
@@ -78,17 +77,15 @@ def assign_questions(candidates: DataFrame, drives: DataFrame, test_pools: DataF
               .select("test_id", "pool_id", F.col("no_of_questions").alias("quota")).where(F.col("quota") > 0))
     plan = (todo.join(drives.select(F.col("id").alias("drive_id"), "test_id"), on="drive_id")
             .join(layout, on="test_id"))
-    bank = questions.select("pool_id", F.col("id").alias("ques_id"), "answer_id")
-    bound = int(layout.agg(F.coalesce(F.max("quota"), F.lit(0))).first()[0])
-    dealt = plan.join(broadcast_if_small(bank), on="pool_id")
-    w = Window.partitionBy("drive_id", "email", "pool_id").orderBy(
-        question_sample_order(seed, F.col("drive_id"), F.col("email"), F.col("ques_id")), F.col("ques_id"))
-    ranked = dealt.withColumn("ques_index", F.row_number().over(w)).where(F.col("ques_index") <= bound)
-    ts = F.current_timestamp()
-    return (ranked.where(F.col("ques_index") <= F.col("quota"))
-            .select("email", "drive_id", "pool_id", "ques_id", F.lit(0).cast("bigint").alias("marked_id"),
-                    "answer_id", F.col("ques_index").cast("int"), ts.alias("created_at"),
-                    F.lit(None).cast("timestamp").alias("updated_at")))
+    bank = questions.groupBy("pool_id").agg(F.collect_list(F.struct(F.col("id").alias("ques_id"), "answer_id")).alias("bank"))
+    shuffled = F.array_sort(F.transform("bank", lambda q: F.struct(
+        question_sample_order(seed, F.col("drive_id"), F.col("email"), q["ques_id"]).alias("place"),
+        q["ques_id"].alias("ques_id"), q["answer_id"].alias("answer_id"))))
+    dealt = plan.join(broadcast_if_small(bank, 10_000), on="pool_id").select(
+        "email", "drive_id", "pool_id", F.posexplode(F.slice(shuffled, F.lit(1), F.col("quota"))).alias("at", "q"))
+    return dealt.select("email", "drive_id", "pool_id", "q.ques_id", F.lit(0).cast("bigint").alias("marked_id"),
+                        "q.answer_id", (F.col("at") + 1).alias("ques_index"), F.current_timestamp().alias("created_at"),
+                        F.lit(None).cast("timestamp").alias("updated_at"))
 
 
 def open_sessions(checked: DataFrame, user_sessions: DataFrame) -> DataFrame:

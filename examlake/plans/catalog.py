@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators import catalog, entities, question_marks, validation
+from examlake.operators import fair_scores as fair
 from examlake.session import scratch_path
 from examlake.sources.tables import load_tables
 
@@ -92,6 +93,11 @@ def question_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return question_marks.question_statistics(t.questions, t.answers, t.results)
 
 
+def fair_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return fair.fair_scores(t.answers, t.results)
+
+
 def regrade_marks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write both mark stores with the current keys and report every candidate's change."""
     t = load_tables(spark, base_dir)

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.llm.common import bounded_sample, per_batch, read, text_of
+from examlake.functions.joins import broadcast_if_small
+from examlake.llm.common import bounded_sample, per_batch, read, saved, text_of
 
 ROWS_PER_LABEL = 5000
 ROUNDS = 4
@@ -132,10 +133,15 @@ def _measured(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """The model, from documents and their labels (doc_id, quality)."""
-    marked = docs.select("doc_id", "text", "lang", "source").join(labels.select("doc_id", "quality"), "doc_id", "left")
+    """The model, from documents and their labels (doc_id, quality).
+
+    The sample is drawn from ids alone, so texts are not shuffled.
+    """
+    marked = docs.select("doc_id").join(labels.select("doc_id", "quality"), "doc_id", "left")
     marked = marked.withColumn("quality", F.coalesce(F.col("quality").cast("int"), F.lit(-1)))
-    rows = sorted(_measured(bounded_sample(marked, "quality", ROWS_PER_LABEL), "quality").collect())
+    sample = broadcast_if_small(saved(bounded_sample(marked, "quality", ROWS_PER_LABEL).distinct()))
+    texts = docs.select("doc_id", "text", "lang", "source").join(sample, "doc_id")
+    rows = sorted(_measured(texts, "quality").collect())
     values, quality = np.array([r["values"] for r in rows]), np.array([r.quality for r in rows])
     if not {0, 1} <= set(quality.tolist()):
         return None

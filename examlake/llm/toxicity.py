@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.functions.joins import broadcast_if_small
 from examlake.llm.common import bounded_sample, fold_of, per_batch, read, saved, text_of
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -154,9 +155,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of every document, learned from four fifths of the labels."""
+    """The toxicity of every document, learned from four fifths of the labels.
+
+    The sample to learn from is drawn from ids alone, so texts are not shuffled.
+    """
     docs = read(spark, data_dir, "documents")
     labels = read(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    weights = learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    sample = saved(bounded_sample(docs.select("doc_id").join(labels, "doc_id"), "toxic", ROWS_PER_LABEL))
+    weights = learn(docs.select("doc_id", "text").join(broadcast_if_small(sample), "doc_id"))
     return score(docs, weights).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")

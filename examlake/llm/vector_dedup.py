@@ -6,15 +6,16 @@ Vectors link when their labels are equal and their cosine is at least ``least``.
 2. Cells around sampled centres overlap: each vector joins its nearest cells.
    Cells are cut into shards of about SHARD vectors, however large they are.
 3. In each shard every vector keeps up to DEGREE neighbours, pruned so that none
-   lies much closer to another neighbour than to the vector (robust pruning).
-   A vector's lists from all its shards are united.
+   lies much closer to another neighbour than to the vector (robust pruning), and
+   those further ones without which some of the shard could not be reached from
+   it.  A vector's lists from all its shards are united.
 4. Every vector searches the shards of its nearest cell: greedily from the
    shard's medoid, and from every vector in range on to its neighbours, until the
    range holds nothing new.  Cosines are computed in double precision, so no
    link is false.
 5. An audit compares the link counts of up to AUDITED vectors with brute force
-   over all vectors.  While recall is below ``recall``, the search is repeated
-   with twice the overlap.
+   over all vectors, in total and vector by vector.  While recall is below
+   ``recall``, the search is repeated with twice the overlap.
 
 A task passes on link counts and the links that keep its finds connected, never
 all pairs.  Vectors that are null or zero or hold null or non-finite values, and
@@ -23,6 +24,8 @@ those without a label, link with nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +39,10 @@ SHARD = 800
 DEGREE = 32
 SLACK = 1.2                      # how much closer a neighbour must be to hide another
 STEPS = 10                       # greedy steps of each search
+BEAM = 16                        # best finds that a greedy step opens
 OVERLAP = 3                      # nearest cells that a vector joins at first
 CENTRES = 4096                   # most centres of all cells: the broadcast bound
-AUDITED = 400
+AUDITED = 1000
 MOST_OVERLAP = 16
 
 
@@ -49,47 +53,59 @@ def _unit(vectors) -> np.ndarray:
 
 
 def pruned_neighbours(points: np.ndarray) -> list[np.ndarray]:
-    """For each unit vector the rows of its neighbours after robust pruning."""
+    """For each unit vector the rows of its neighbours.
+
+    First up to DEGREE near ones after robust pruning, then every point that lies
+    closer to the vector than to all neighbours chosen so far.  So for any target
+    a vector either links to it or has a neighbour closer to it: every point can be
+    reached from every other, also out of a large group of near copies.
+    """
     far = np.sqrt(np.maximum(0, 2 - 2 * points @ points.T))
     np.fill_diagonal(far, np.inf)
-    near = np.argsort(far, axis=1, kind="stable")[:, :2 * DEGREE]
     kept = []
-    for row, order in enumerate(near):
-        order, chosen = order[np.isfinite(far[row, order])], []
-        while len(order) and len(chosen) < DEGREE:
-            chosen.append(order[0])
-            order = order[1:][SLACK * far[order[0], order[1:]] > far[row, order[1:]]]
+    for row, order in enumerate(np.argsort(far, axis=1, kind="stable")[:, :-1]):
+        near, chosen = order[:2 * DEGREE], []
+        while len(near) and len(chosen) < DEGREE:
+            chosen.append(near[0])
+            near = near[1:][SLACK * far[near[0], near[1:]] > far[row, near[1:]]]
+        if chosen:
+            open_to = far[chosen].min(axis=0) >= far[row]
+            open_to[chosen] = False
+            rest = order[open_to[order]]
+            while len(rest):
+                chosen.append(rest[0])
+                rest = rest[1:][far[rest[0], rest[1:]] >= far[row, rest[1:]]]
         kept.append(np.array(chosen, np.int64))
     return kept
 
 
-def range_search(queries: np.ndarray, points: np.ndarray, neighbours: np.ndarray, least: float) -> np.ndarray:
+def range_search(queries: np.ndarray, points: np.ndarray, neighbours: list[np.ndarray], least: float) -> np.ndarray:
     """Cosines (queries by points) of all points visited; -2 elsewhere.
 
-    ``neighbours`` has DEGREE or more columns of rows in points, padded with -1.
+    ``neighbours`` has the rows in points that each point links to; links are
+    followed both ways.
     """
+    graph = np.zeros((len(points), len(points)), bool)
+    graph[np.repeat(np.arange(len(points)), [len(n) for n in neighbours]), np.concatenate(neighbours)] = True
+    graph = np.packbits(graph | graph.T, axis=1)
     medoid = int((points @ points.mean(axis=0)).argmax())
-    seen = np.full((len(queries), len(points) + 1), -2.0)      # the last column takes the padding
+    seen = np.full((len(queries), len(points)), -2.0)
     seen[:, medoid] = queries @ points[medoid]
     opened = np.zeros(seen.shape, bool)
-    opened[:, -1] = True
+    beam = min(BEAM, len(points))
     step = 0
     while True:
-        todo = (seen >= least) & ~opened
-        if step < STEPS:
-            best = np.where(opened, -2.0, seen).argmax(axis=1)
-            rows = np.arange(len(queries))
-            todo[rows, best] |= seen[rows, best] > -2
+        best = np.partition(seen, -beam, axis=1)[:, -beam, None] if step < STEPS else least
+        step += 1
+        todo = (seen >= np.minimum(best, least)) & (seen > -2) & ~opened
         query, point = np.nonzero(todo)
         if not len(query):
-            return seen[:, :-1]
+            return seen
         opened |= todo
-        step += 1
+        first = np.flatnonzero(np.diff(query, prepend=-1))
         new = np.zeros(seen.shape, bool)
-        new[np.repeat(query, neighbours.shape[1]), neighbours[point].ravel()] = True
-        new &= seen == -2
-        new[:, -1] = False
-        query, point = np.nonzero(new)
+        new[query[first]] = np.unpackbits(np.bitwise_or.reduceat(graph[point], first, axis=0), axis=1, count=len(points))
+        query, point = np.nonzero(new & (seen == -2))
         for at in range(0, len(query), 1 << 16):
             q, p = query[at:at + (1 << 16)], point[at:at + (1 << 16)]
             seen[q, p] = np.einsum("ij,ij->i", queries[q], points[p])
@@ -146,11 +162,8 @@ def _search(vectors: DataFrame, least: float, overlap: int) -> tuple[DataFrame,
         nodes, copies = points["node"].to_numpy(), points["copies"].to_numpy()
         lists = [np.asarray(n) for n in points["near"]]
         lists = [np.searchsorted(nodes, n[np.isin(n, nodes)]) for n in lists]
-        neighbours = np.full((len(nodes), max(1, max(map(len, lists)))), -1)
-        for row, found in enumerate(lists):
-            neighbours[row, :len(found)] = found
         own = asked["node"].to_numpy()
-        linked = range_search(_unit(asked["embedding"]), _unit(points["embedding"]), neighbours, least) >= least
+        linked = range_search(_unit(asked["embedding"]), _unit(points["embedding"]), lists, least) >= least
         linked &= own[:, None] != nodes[None]
         query, point = np.nonzero(linked)
         a, b = spanning_links(own[query], nodes[point])
@@ -163,7 +176,11 @@ def _search(vectors: DataFrame, least: float, overlap: int) -> tuple[DataFrame,
 
 
 def audited_recall(vectors: DataFrame, counts: DataFrame, least: float) -> float:
-    """Found links of up to AUDITED linked or unlinked vectors, against brute force."""
+    """Found links of up to AUDITED vectors against brute force.
+
+    The smaller of two shares: of all their links, where large groups weigh most,
+    and the mean share of each linked vector, where a pair weighs as much.
+    """
     draw = F.xxhash64("node", F.lit(43))
     asked = vectors.join(counts, "node").orderBy(draw, "node").limit(AUDITED).collect()
     groups: dict[tuple, list] = {}
@@ -172,18 +189,19 @@ def audited_recall(vectors: DataFrame, counts: DataFrame, least: float) -> float
     shared = vectors.sparkSession.sparkContext.broadcast(
         {key: (np.array([r.node for r in rows]), _unit([r.embedding for r in rows])) for key, rows in groups.items()})
 
-    @F.pandas_udf("long")
-    def links(node: pd.Series, label: pd.Series, embedding: pd.Series, copies: pd.Series) -> pd.Series:
-        out = np.zeros(len(node), np.int64)
-        keys = pd.Series(list(zip(label, embedding.map(len))))
-        for key, rows in keys.groupby(keys).groups.items():
-            if key in shared.value:
-                nodes, points = shared.value[key]
-                linked = (_unit(embedding.iloc[rows]) @ points.T >= least) & (node.to_numpy()[rows, None] != nodes[None])
-                out[rows] = linked.sum(axis=1) * copies.to_numpy()[rows]
-        return pd.Series(out)
-    true = vectors.agg(F.sum(links("node", "label", "embedding", "copies"))).first()[0] or 0
-    return min(1.0, sum(r.links for r in asked) / true) if true else 1.0
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, rows in batch.groupby([batch["label"], batch["embedding"].map(len)]):
+                if key in shared.value:
+                    nodes, points = shared.value[key]
+                    linked = (_unit(rows["embedding"]) @ points.T >= least) & (rows["node"].to_numpy()[:, None] != nodes[None])
+                    true = rows["copies"].to_numpy() @ linked
+                    yield pd.DataFrame({"node": nodes[true > 0], "links": true[true > 0]})
+    true = dict(vectors.mapInPandas(links, "node long, links long").groupBy("node").agg(F.sum("links")).collect())
+    found = {row.node: row.links for row in asked if row.node in true}
+    if not true:
+        return 1.0
+    return min(1.0, sum(found.values()) / sum(true.values()), float(np.mean([found[node] / true[node] for node in true])))
 
 
 def near_vectors(rows: DataFrame, least: float = 0.93, recall: float = 0.97) -> DataFrame:

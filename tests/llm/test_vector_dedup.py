@@ -1,6 +1,6 @@
 import numpy as np
 
-from examlake.llm.vector_dedup import near_vectors
+from examlake.llm.vector_dedup import audited_recall, near_vectors, pruned_neighbours, range_search
 from tests.llm.test_simhash import brute_components
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -30,3 +30,32 @@ def test_links_match_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def unit(points):
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def pairs_beside_groups(groups):
+    """Groups of near copies, then 200 vectors, then a near copy of each."""
+    rng = np.random.default_rng(3)
+    pairs = rng.normal(size=(200, 64))
+    copies = [rng.normal(size=64) + rng.normal(size=(size, 64)) * 0.15 for size in groups]
+    return unit(np.vstack([*copies, pairs, pairs + rng.normal(size=pairs.shape) * 0.15]))
+
+
+def test_search_leaves_large_groups_of_near_copies():
+    for groups in ([200], [200, 150]):
+        points = pairs_beside_groups(groups)
+        found = range_search(points, points, pruned_neighbours(points), 0.93) >= 0.93
+        assert (found == (points @ points.T >= 0.93)).all()
+
+
+def test_audit_sees_lost_pairs_beside_a_large_group(spark):
+    points = pairs_beside_groups([200])
+    links = (points @ points.T >= 0.93).sum(axis=1) - 1
+    vectors = spark.createDataFrame([(i, 1, 0, p.tolist()) for i, p in enumerate(points)],
+                                    "node long, copies long, label int, embedding array<double>")
+    for counts, low, high in ((links, 1, 1), (np.where(links > 1, links, 0), 0.3, 0.4)):
+        found = spark.createDataFrame([(i, int(n)) for i, n in enumerate(counts)], "node long, links long")
+        assert low <= audited_recall(vectors, found, 0.93) <= high

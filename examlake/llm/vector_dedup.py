@@ -10,8 +10,8 @@ Vectors link when their labels are equal and their cosine is at least ``least``.
    those further ones without which some of the shard could not be reached from
    it.  A vector's lists from all its shards are united.
 4. Every vector searches the shards of its nearest cell: greedily from the
-   shard's medoid, and from every vector in range on to its neighbours, until the
-   range holds nothing new.  Cosines are computed in double precision, so no
+   shard's medoid until its BEAM best finds are opened and none better appears, and
+   from every vector in range on to its neighbours, until the range holds nothing new.  Cosines are computed in double precision, so no
    link is false.
 5. An audit compares the link counts of up to AUDITED vectors with brute force
    over all vectors, in total and vector by vector.  While recall is below
@@ -38,8 +38,7 @@ from examlake.llm.components import components, spanning_links
 SHARD = 800
 DEGREE = 32
 SLACK = 1.2                      # how much closer a neighbour must be to hide another
-STEPS = 10                       # greedy steps of each search
-BEAM = 16                        # best finds that a greedy step opens
+BEAM = 16                        # a greedy search ends when so many of its best finds are opened
 OVERLAP = 3                      # nearest cells that a vector joins at first
 CENTRES = 4096                   # most centres of all cells: the broadcast bound
 AUDITED = 1000
@@ -93,10 +92,8 @@ def range_search(queries: np.ndarray, points: np.ndarray, neighbours: list[np.nd
     seen[:, medoid] = queries @ points[medoid]
     opened = np.zeros(seen.shape, bool)
     beam = min(BEAM, len(points))
-    step = 0
     while True:
-        best = np.partition(seen, -beam, axis=1)[:, -beam, None] if step < STEPS else least
-        step += 1
+        best = np.partition(seen, -beam, axis=1)[:, -beam, None]
         todo = (seen >= np.minimum(best, least)) & (seen > -2) & ~opened
         query, point = np.nonzero(todo)
         if not len(query):

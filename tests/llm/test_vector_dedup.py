@@ -51,6 +51,13 @@ def test_search_leaves_large_groups_of_near_copies():
         assert (found == (points @ points.T >= 0.93)).all()
 
 
+def test_search_follows_a_long_way():
+    angles = np.linspace(0, 3, 400)
+    points = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    chain = [np.array([i for i in (row - 1, row + 1) if 0 <= i < 400]) for row in range(400)]
+    assert range_search(points[-1:], points, chain, 0.9999)[0, -1] > 0.9999
+
+
 def test_audit_sees_lost_pairs_beside_a_large_group(spark):
     points = pairs_beside_groups([200])
     links = (points @ points.T >= 0.93).sum(axis=1) - 1

@@ -15,7 +15,9 @@ Vectors link when their labels are equal and their cosine is at least ``least``.
    link is false.
 5. An audit compares the link counts of up to AUDITED vectors with brute force
    over all vectors, in total and vector by vector.  While recall is below
-   ``recall``, the search is repeated with twice the overlap.
+   ``recall``, the search is repeated with twice the overlap.  If it is still too
+   low beyond MOST_OVERLAP, all vectors of a label are compared in full blocks,
+   which misses nothing but takes time with the square of their number.
 
 A task passes on link counts and the links that keep its finds connected, never
 all pairs.  Vectors that are null or zero or hold null or non-finite values, and
@@ -132,8 +134,12 @@ def _cells(vectors: DataFrame, overlap: int) -> DataFrame:
 
 
 def _search(vectors: DataFrame, least: float, overlap: int) -> tuple[DataFrame, DataFrame]:
-    """Link counts (node, links) and connecting links (a, b) of distinct vectors."""
-    placed = saved(_cells(vectors, overlap).withColumn("size", F.size("embedding")))
+    """Link counts (node, links) and connecting links (a, b) of distinct vectors.
+
+    Without overlap each label is one cell, whose shards are compared in full.
+    """
+    placed = _cells(vectors, overlap) if overlap else vectors.withColumn("cells", F.array(F.lit(0)))
+    placed = saved(placed.withColumn("size", F.size("embedding")))
     cell = ["label", "size", "cell"]
     members = placed.withColumn("cell", F.explode("cells"))
     parts = broadcast_if_small(saved(members.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("parts"))))
@@ -146,7 +152,8 @@ def _search(vectors: DataFrame, least: float, overlap: int) -> tuple[DataFrame,
     lists = (members.groupBy(*cell, "part").applyInPandas(build, "node long, near array<long>")
              .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    points = members.join(lists, "node").withColumn("asked", every).select(
+    members = members.join(lists, "node") if overlap else members.withColumn("near", F.array().cast("array<long>"))
+    points = members.withColumn("asked", every).select(
         *cell, "part", "asked", "node", "copies", "embedding", "near", F.lit(False).alias("query"))
     queries = (placed.withColumn("cell", F.element_at("cells", 1)).join(parts, cell).withColumn("asked", part)
                .withColumn("part", every).select(*cell, "part", "asked", "node", "copies", "embedding",
@@ -157,10 +164,13 @@ def _search(vectors: DataFrame, least: float, overlap: int) -> tuple[DataFrame,
         if not len(asked) or not len(points):
             return pd.DataFrame({"node": [], "links": [], "other": []})
         nodes, copies = points["node"].to_numpy(), points["copies"].to_numpy()
-        lists = [np.asarray(n) for n in points["near"]]
-        lists = [np.searchsorted(nodes, n[np.isin(n, nodes)]) for n in lists]
-        own = asked["node"].to_numpy()
-        linked = range_search(_unit(asked["embedding"]), _unit(points["embedding"]), lists, least) >= least
+        own, queries, vectors = asked["node"].to_numpy(), _unit(asked["embedding"]), _unit(points["embedding"])
+        if overlap:
+            lists = [np.asarray(n) for n in points["near"]]
+            lists = [np.searchsorted(nodes, n[np.isin(n, nodes)]) for n in lists]
+            linked = range_search(queries, vectors, lists, least) >= least
+        else:
+            linked = queries @ vectors.T >= least
         linked &= own[:, None] != nodes[None]
         query, point = np.nonzero(linked)
         a, b = spanning_links(own[query], nodes[point])
@@ -215,9 +225,9 @@ def near_vectors(rows: DataFrame, least: float = 0.93, recall: float = 0.97) ->
     overlap = OVERLAP
     while True:
         counts, links = _search(vectors, least, overlap)
-        if overlap >= MOST_OVERLAP or audited_recall(vectors, counts, least) >= recall:
+        if not overlap or audited_recall(vectors, counts, least) >= recall:
             break
-        overlap *= 2
+        overlap = 2 * overlap if overlap < MOST_OVERLAP else 0
     classes = saved(vectors.select("same", "node", "copies").join(counts, "node").join(components(links), "node", "left")
                     .select("same", (F.col("links") + F.col("copies") - 1).alias("n_links"),
                             F.coalesce("component", "node").alias("component_id")))

@@ -1,5 +1,6 @@
 import numpy as np
 
+from examlake.llm import vector_dedup
 from examlake.llm.vector_dedup import audited_recall, near_vectors, pruned_neighbours, range_search
 from tests.llm.test_simhash import brute_components
 
@@ -28,6 +29,17 @@ def test_links_match_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_all_are_compared_when_overlap_does_not_help(spark, monkeypatch):
+    for name, value in (("SHARD", 100), ("OVERLAP", 1), ("MOST_OVERLAP", 1)):
+        monkeypatch.setattr(vector_dedup, name, value)
+    points = np.random.default_rng(4).normal(size=(400, 16))
+    rows = [(i, p.tolist(), 0) for i, p in enumerate(np.float32(points))]
+    points = unit(np.array([r[1] for r in rows]))
+    want = (points @ points.T >= 0.4).sum(axis=1) - 1
+    got = near_vectors(spark.createDataFrame(rows, SCHEMA), least=0.4).collect()
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(want))
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 

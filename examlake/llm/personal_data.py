@@ -18,6 +18,7 @@ Positions count code points; ends are exclusive.  Null text is empty.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +37,15 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _NUMBERS = {"ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
             "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]")}
-# Spans that could be of a kind, wherever they start.
+# Spans that could be of a kind, as a lookahead so that they may overlap.
 _GENERATORS = {
-    "ip": re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"),
-    "card": re.compile(r"(?<![0-9])(?:[0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"),
-    "phone": re.compile(r"(?<![0-9])\+?[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
+    "ip": re.compile(r"(?<![0-9.])(?=([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9]))"),
+    "card": re.compile(r"(?<![0-9])(?=([0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9]))"),
+    "phone": re.compile(r"(?:(?=\+)|(?<![0-9+]))(?=(\+?[0-9]{1,15}(?:[ .()-]{1,2}[0-9]{1,15}){0,14})(?![0-9]))"),
 }
+_GROUP = re.compile("[0-9]+")
+# Usual groupings of phone numbers; they tell where one ends that other digits follow.
+_USUAL = re.compile(r"\+?[0-9]{1,3}[ .-]?(?:(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}|[0-9](?:[ .-][0-9]{2}){4})(?![0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -81,10 +85,32 @@ def _features(text: str, start: int, end: int) -> list[float]:
             after[:1].isalnum(), sum(c.isdigit() for c in before), sum(c.isdigit() for c in after)]
 
 
+def _spans(text: str) -> Iterator[tuple[str, int, int]]:
+    for kind, pattern in _GENERATORS.items():
+        for match in pattern.finditer(text):
+            start, end = match.span(1)
+            if kind != "phone":
+                yield kind, start, end
+                continue
+            digits, ends = 0, []
+            for group in _GROUP.finditer(text, start, end):
+                digits += group.end() - group.start()
+                if digits > 15:
+                    break
+                if digits >= 10 or digits >= 8 and text[start] == "+":
+                    ends.append(group.end())
+            usual = _USUAL.match(text, start)
+            ends.sort(key=lambda end: (not usual or end != usual.end(), -end))
+            yield from ((kind, start, end) for end in ends)
+
+
 def candidates(text: str) -> list[tuple[str, int, int, list[float]]]:
-    """Every proposed span with its features."""
-    return [(kind, m.start(), m.end(), _features(text, m.start(), m.end()))
-            for kind, pattern in _GENERATORS.items() for m in pattern.finditer(text)]
+    """Every proposed span with its features.
+
+    A phone number may end after any group of digits: the end of a usual grouping
+    comes first, then the longest.
+    """
+    return [(kind, start, end, _features(text, start, end)) for kind, start, end in _spans(text)]
 
 
 @dataclass
@@ -172,7 +198,9 @@ def find_personal_data(docs: DataFrame, model: BoostedTrees | None) -> DataFrame
             if proposed:
                 odds = model.odds([c[3] for c in proposed])
                 taken = list(known)
-                for i in np.argsort(-odds, kind="stable"):
+                # Phones come last and as proposed, as no checksum proves where they end.
+                phone = np.array([c[0] == "phone" for c in proposed])
+                for i in np.lexsort((np.where(phone, 0, -odds), phone)):
                     kind, start, end, _ = proposed[i]
                     if (odds[i] >= model.bounds.get(kind, np.inf) and valid(kind, text[start:end])
                             and not any(start < b and a < end for _, a, b in taken)):

@@ -37,13 +37,19 @@ def test_trees_add_numbers_that_stand_side_by_side(spark):
         wrong = card[:-1] + str((int(card[-1]) + 1) % 10)
         phone = f"+1 ({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)}"
         texts.append([f"card {card} end", f"call {phone} now", f"ref {wrong} or so", "no. 300.400.1.2"][i % 4])
-    texts.append("write +1 (578) 555-6437 4111111111111111 today")
+    rows_of_numbers = {"write +1 (578) 555-6437 4111111111111111 today": ["+1 (578) 555-6437", "4111111111111111"]} | {
+        f"write {phone} 4111 1111 1111 1111 today": [phone, "4111 1111 1111 1111"]
+        for phone in ("+1 (578) 555-6437", "+33 1 23 45 67 89", "+44 20 7946 0958")}
+    at = len(texts)
+    texts += rows_of_numbers
     docs = documents(spark, texts)
     rows = {r.doc_id: r for r in find_personal_data(docs, learn(docs)).collect()}
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
         assert [tuple(s) for s in rows[i].base] == brute(text) if len(text or "") < 1000 else not rows[i].base
-    assert {("phone", 6, 23), ("card", 24, 40)} == {tuple(s) for s in rows[len(texts) - 1].added}
+    assert {("phone", 6, 23), ("card", 24, 40)} == {tuple(s) for s in rows[at].added}
+    for i, (text, numbers) in enumerate(rows_of_numbers.items(), at):
+        assert [text[s.start:s.end] for s in sorted(rows[i].added, key=lambda s: s.start)] == numbers
 
 
 def test_odd_tables(spark):

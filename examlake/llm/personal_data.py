@@ -8,9 +8,9 @@ overlaps included.  Gradient-boosted trees judge a candidate by its format (how
 its digits are grouped, signs, brackets, checksum) and its context (neighbouring
 characters, digits nearby).  They are trained on the candidates of a bounded
 sample of documents: those that are known finds against those that break the
-rules of their kind.  A held-back third calibrates for each kind the score from
+rules of their kind or, for phones, lie in longer tokens, cards or addresses.  A held-back third calibrates for each kind the score from
 which PRECISION of the candidates are right; candidates above it that overlap no
-other find are added.
+other find are added, and so are phone numbers that start with a plus sign.
 
 Positions count code points; ends are exclusive.  Null text is empty.
 """
@@ -165,6 +165,18 @@ class BoostedTrees:
         return sum((self._tree(binned, tree) for tree in self.trees), np.zeros(len(values)))
 
 
+def _wrong(text: str, kind: str, start: int, end: int, known: set[tuple[str, int, int]]) -> bool:
+    """Whether a candidate is certainly not of its kind.
+
+    Any 8 to 15 digits keep the rules of phones, so those count as wrong that lie
+    in a longer token, such as a hexadecimal one, or in a known card or address.
+    """
+    if kind != "phone":
+        return not valid(kind, text[start:end])
+    return (text[start - 1:start].isalnum() or text[end:end + 1].isalnum()
+            or any(k != "phone" and start < b and a < end for k, a, b in known))
+
+
 def learn(docs: DataFrame) -> BoostedTrees | None:
     """Trees fitted on the candidates of about SAMPLE_ROWS documents."""
     def label(batch: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -172,7 +184,7 @@ def learn(docs: DataFrame) -> BoostedTrees | None:
         for text in batch.column(0).to_pylist():
             known = set(known_formats(text))
             for kind, start, end, values in candidates(text):
-                if (kind, start, end) in known or not valid(kind, text[start:end]):
+                if (kind, start, end) in known or _wrong(text, kind, start, end, known):
                     rows.append({"kind": kind, "known": (kind, start, end) in known, "values": [float(v) for v in values]})
         return pa.RecordBatch.from_pylist(rows) if rows else None
     share = SAMPLE_ROWS / max(1, docs.count())
@@ -202,7 +214,8 @@ def find_personal_data(docs: DataFrame, model: BoostedTrees | None) -> DataFrame
                 phone = np.array([c[0] == "phone" for c in proposed])
                 for i in np.lexsort((np.where(phone, 0, -odds), phone)):
                     kind, start, end, _ = proposed[i]
-                    if (odds[i] >= model.bounds.get(kind, np.inf) and valid(kind, text[start:end])
+                    sure = kind == "phone" and text[start] == "+"       # a known format once it is cut from its row
+                    if ((sure or odds[i] >= model.bounds.get(kind, np.inf)) and valid(kind, text[start:end])
                             and not any(start < b and a < end for _, a, b in taken)):
                         taken.append((kind, start, end))
                         more.append((kind, start, end))

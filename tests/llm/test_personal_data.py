@@ -52,6 +52,18 @@ def test_trees_add_numbers_that_stand_side_by_side(spark):
         assert [text[s.start:s.end] for s in sorted(rows[i].added, key=lambda s: s.start)] == numbers
 
 
+def test_digits_in_longer_tokens_are_no_phones(spark):
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(400):        # made-up phone numbers and hexadecimal tokens
+        digits = "".join(map(str, rng.integers(0, 10, 12)))
+        texts.append(f"call +1 ({digits[:3]}) 555-{digits[3:7]} now" if i % 2 else f"key {digits}af{digits[::-1]}e9 end")
+    docs = documents(spark, texts)
+    model = learn(docs)
+    assert model is not None and "phone" in model.bounds
+    assert not any(r.added for r in find_personal_data(docs, model).collect())
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert learn(empty) is None and find_personal_data(empty, None).count() == 0

@@ -28,16 +28,6 @@ def session_status(expire: Column, as_of: int) -> Column:
             .when(expire < F.lit(as_of), "Completed").otherwise("Ongoing"))
 
 
-def accuracy_bucket_counts(key: Column, accuracy: Column, who: Column) -> list[Column]:
-    """Distinct ``who`` per accuracy band: [0,20), [20,40), [40,60), [60,80), [80,100]."""
-    bands = [("twenty", 0, 20), ("forty", 20, 40), ("sixty", 40, 60), ("eighty", 60, 80)]
-    out = [F.count_distinct(who).alias("total")]
-    for name, lo, hi in bands:
-        out.append(F.count_distinct(F.when((accuracy >= lo) & (accuracy < hi), who)).alias(name))
-    out.append(F.count_distinct(F.when((accuracy >= 80) & (accuracy <= 100), who)).alias("hundred"))
-    return out
-
-
 def float32_percent_text(part: Column, whole: Column) -> Column:
     """Two-decimal text of 100 * part / max(whole, 1) computed in single
     precision, as report files show it: the quotient and the product are

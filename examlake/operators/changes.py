@@ -1,4 +1,4 @@
-"""Batch change sets: inserts, upserts, enrolments and drive edits.
+"""Batch change sets: inserts, upserts, enrolments and sitting edits.
 
 A request of the original service changed one record; here a batch of
 requests is one DataFrame with a ``row`` column (its order).  Each function
@@ -218,13 +218,13 @@ def upsert_questions(questions: DataFrame, question_options: DataFrame, pools: D
     return {"report": report, "questions": next_questions, "question_options": next_options}
 
 
-# -- drives and rosters -----------------------------------------------------
+# -- sittings and rosters -----------------------------------------------------
 
-DRIVE_TYPES = ["open", "college"]
+SITTING_TYPES = ["open", "college"]
 
 
-def validate_drives(batch: DataFrame, tests: DataFrame, colleges: DataFrame) -> DataFrame:
-    """Check drive requests (type, name, test_id, start, end, college_id as
+def validate_sittings(batch: DataFrame, tests: DataFrame, colleges: DataFrame) -> DataFrame:
+    """Check sitting requests (type, name, test_id, start, end, college_id as
     text): type 'open' clears the college, 'college' needs an existing one,
     other types fail; the test exists; start and end are integers; start <=
     end.  Adds ``reason`` (null when valid) and typed start_time/end_time."""
@@ -234,7 +234,7 @@ def validate_drives(batch: DataFrame, tests: DataFrame, colleges: DataFrame) ->
     start_ok, end_ok = is_integer_text(F.col("start")), is_integer_text(F.col("end"))
     start_v = F.when(start_ok, F.col("start").cast("bigint"))
     end_v = F.when(end_ok, F.col("end").cast("bigint"))
-    reason = (F.when(~F.col("type").isin(DRIVE_TYPES), "bad_type")
+    reason = (F.when(~F.col("type").isin(SITTING_TYPES), "bad_type")
               .when((F.col("type") == "college") & F.col("_college").isNull(), "college_missing")
               .when(F.col("_test").isNull(), "test_missing")
               .when(~start_ok | ~end_ok, "bad_time")
@@ -245,81 +245,81 @@ def validate_drives(batch: DataFrame, tests: DataFrame, colleges: DataFrame) ->
             .drop("_test", "_college"))
 
 
-def upsert_drives(drives: DataFrame, batch: DataFrame, tests: DataFrame, colleges: DataFrame) -> dict[str, DataFrame]:
-    """Add drives (``drive_id`` null) or replace existing ones after
-    ``validate_drives``; a name used by another drive is rejected.  Of several
-    good edits of one drive the last wins; among the rest the first request for
+def upsert_sittings(sittings: DataFrame, batch: DataFrame, tests: DataFrame, colleges: DataFrame) -> dict[str, DataFrame]:
+    """Add sittings (``sitting_id`` null) or replace existing ones after
+    ``validate_sittings``; a name used by another sitting is rejected.  Of several
+    good edits of one sitting the last wins; among the rest the first request for
     a name gets it."""
-    v = validate_drives(batch, tests, colleges)
-    owners = drives.groupBy("name").agg(F.min("id").alias("_first"), F.max("id").alias("_last_owner"))
-    exists = drives.select(F.col("id").alias("drive_id")).withColumn("_exists", F.lit(True))
-    v = v.join(owners, on="name", how="left").join(exists, on="drive_id", how="left")
-    others = F.col("_first").isNotNull() & (F.col("drive_id").isNull() | (F.col("_first") != F.col("drive_id"))
-                                            | (F.col("_last_owner") != F.col("drive_id")))
+    v = validate_sittings(batch, tests, colleges)
+    owners = sittings.groupBy("name").agg(F.min("id").alias("_first"), F.max("id").alias("_last_owner"))
+    exists = sittings.select(F.col("id").alias("sitting_id")).withColumn("_exists", F.lit(True))
+    v = v.join(owners, on="name", how="left").join(exists, on="sitting_id", how="left")
+    others = F.col("_first").isNotNull() & (F.col("sitting_id").isNull() | (F.col("_first") != F.col("sitting_id"))
+                                            | (F.col("_last_owner") != F.col("sitting_id")))
     outcome = F.coalesce(F.col("reason"),
-                         F.when(F.col("drive_id").isNotNull() & F.col("_exists").isNull(), "no_drive"),
+                         F.when(F.col("sitting_id").isNotNull() & F.col("_exists").isNull(), "no_sitting"),
                          F.when(others, "name_taken"), F.lit(OK))
-    v = _last_edit_wins(v.withColumn("outcome", outcome), "drive_id")
+    v = _last_edit_wins(v.withColumn("outcome", outcome), "sitting_id")
     first = F.min("row").over(Window.partitionBy("name", "outcome"))
     v = v.withColumn("_winner", first).withColumn("outcome", F.when(
         (F.col("outcome") == OK) & (F.col("row") > F.col("_winner")), "name_taken").otherwise(F.col("outcome")))
     good = v.where(F.col("outcome") == OK)
-    base = _max_id(drives)
-    adds = positions(good.where(F.col("drive_id").isNull()), [F.col("row").asc()], name="ordinal")
+    base = _max_id(sittings)
+    adds = positions(good.where(F.col("sitting_id").isNull()), [F.col("row").asc()], name="ordinal")
     ids = (adds.select("row", (F.lit(base) + F.col("ordinal")).alias("id"))
-           .unionByName(good.where(F.col("drive_id").isNotNull()).select("row", F.col("drive_id").alias("id"))))
+           .unionByName(good.where(F.col("sitting_id").isNotNull()).select("row", F.col("sitting_id").alias("id"))))
     rows = _stamp(good.join(ids, on="row").select(
         "id", "name", "type", "test_id", F.coalesce("college_id", F.lit("")).alias("college_id"),
         "start_time", "end_time", F.coalesce("start_str", F.lit("")).alias("start_str"),
         F.coalesce("end_str", F.lit("")).alias("end_str")))
-    next_drives = drives.join(rows.select("id"), on="id", how="left_anti").unionByName(rows)
+    next_sittings = sittings.join(rows.select("id"), on="id", how="left_anti").unionByName(rows)
     report = v.join(ids, on="row", how="left").select("row", "id", "name", "outcome")
-    return {"report": report, "drives": next_drives}
+    return {"report": report, "sittings": next_sittings}
 
 
-def enroll_candidates(drive_users: DataFrame, drives: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
-    """Enrol (``row``, ``drive_id``, ``email``): the email is trimmed and
-    lower-cased; the drive must exist; an enrolment already present (or
+def enroll_candidates(rosters: DataFrame, sittings: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
+    """Enrol (``row``, ``sitting_id``, ``email``): the email is trimmed and
+    lower-cased; the sitting must exist; an enrolment already present (or
     earlier in the batch) is rejected.  No format check on this path."""
     b = batch.withColumn("email", F.lower(strip_space(F.col("email"))))
-    d = drives.select(F.col("id").alias("drive_id")).withColumn("_drive", F.lit(True))
-    have = roster(drive_users).withColumn("_have", F.lit(True))
-    b = (b.join(d, on="drive_id", how="left").join(have, on=["drive_id", "email"], how="left")
-         .withColumn("_n", F.row_number().over(Window.partitionBy("drive_id", "email").orderBy("row"))))
-    outcome = (F.when(F.col("_drive").isNull(), "drive_missing")
+    d = sittings.select(F.col("id").alias("sitting_id")).withColumn("_sitting", F.lit(True))
+    have = roster(rosters).withColumn("_have", F.lit(True))
+    b = (b.join(d, on="sitting_id", how="left").join(have, on=["sitting_id", "email"], how="left")
+         .withColumn("_n", F.row_number().over(Window.partitionBy("sitting_id", "email").orderBy("row"))))
+    outcome = (F.when(F.col("_sitting").isNull(), "sitting_missing")
                .when(F.col("_have").isNotNull() | (F.col("_n") > 1), "duplicate").otherwise(OK))
     b = b.withColumn("outcome", outcome)
-    new = _stamp(b.where(F.col("outcome") == OK).select("drive_id", F.col("email").alias("user_email")))
-    return {"report": b.select("row", "drive_id", "email", "outcome"), "drive_users": drive_users.unionByName(new)}
+    new = _stamp(b.where(F.col("outcome") == OK).select("sitting_id", F.col("email").alias("user_email")))
+    return {"report": b.select("row", "sitting_id", "email", "outcome"), "rosters": rosters.unionByName(new)}
 
 
 # -- erasure ----------------------------------------------------------------
 
-CANDIDATE_TABLES = ["drive_users", "user_sessions", "answers", "results", "pool_analytical", "drive_analytical"]
+CANDIDATE_TABLES = ["rosters", "user_sessions", "answers", "results", "pool_analytical", "sitting_analytical"]
 
 
 def remove_candidates(requests: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Erase candidates from every candidate-level table.
 
-    ``requests`` has scope ('enrolment', 'roster' or 'email'), drive_id and
-    email: one enrolment, a whole drive's roster, or an address everywhere.
+    ``requests`` has scope ('enrolment', 'roster' or 'email'), sitting_id and
+    email: one enrolment, a whole sitting's roster, or an address everywhere.
     ``tables`` maps the names in CANDIDATE_TABLES to DataFrames; each is
     returned without the erased rows (the roster's email column is
     ``user_email``).  Emails are compared trimmed and lower-cased.
     """
     req = requests.withColumn("email", F.lower(strip_space(F.col("email"))))
-    pairs = req.where(F.col("scope") == "enrolment").select("drive_id", "email").distinct()
-    drives = req.where(F.col("scope") == "roster").select("drive_id").distinct()
+    pairs = req.where(F.col("scope") == "enrolment").select("sitting_id", "email").distinct()
+    sittings = req.where(F.col("scope") == "roster").select("sitting_id").distinct()
     emails = req.where(F.col("scope") == "email").select("email").distinct()
     out = {}
     for name in CANDIDATE_TABLES:
         if name not in tables:
             continue
         df = tables[name]
-        col = "user_email" if name == "drive_users" else "email"
+        col = "user_email" if name == "rosters" else "email"
         keyed = df.withColumn("_email", F.lower(strip_space(F.col(col))))
-        keyed = (keyed.join(pairs.withColumnRenamed("email", "_email"), on=["drive_id", "_email"], how="left_anti")
-                 .join(drives, on="drive_id", how="left_anti")
+        keyed = (keyed.join(pairs.withColumnRenamed("email", "_email"), on=["sitting_id", "_email"], how="left_anti")
+                 .join(sittings, on="sitting_id", how="left_anti")
                  .join(emails.withColumnRenamed("email", "_email"), on="_email", how="left_anti"))
         out[name] = keyed.select(*df.columns)
     return out

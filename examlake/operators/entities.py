@@ -18,7 +18,7 @@ OWNERS = {"pool": "pools", "test": "tests", "team": "job_teams"}
 REFERENCES = {
     "pool": {"questions": "pool_id", "test_pools": "pool_id", "answers": "pool_id", "results": "pool_id",
              "pool_analytical": "pool_id", "pool_rank": "pool_id", "pool_week": "pool_id"},
-    "test": {"test_pools": "test_id", "drives": "test_id", "start_attempts": "test_id"},
+    "test": {"test_pools": "test_id", "sittings": "test_id", "start_attempts": "test_id"},
     "team": {"jobs": "team_id"},
 }
 
@@ -84,9 +84,9 @@ def delete_entities(tables: dict[str, DataFrame], requests: DataFrame) -> dict[s
 
     def keys(kind: str, table: str, column: str) -> DataFrame:
         return tables[table].select(F.lit(kind).alias("kind"), F.col(column).cast("string").alias("key"))
-    known = keys("pool", "pools", "id").unionByName(keys("test", "tests", "id")).unionByName(keys("sitting", "drives", "id"))
-    used = (keys("pool", "test_pools", "pool_id").unionByName(keys("test", "drives", "test_id"))
-            .unionByName(keys("sitting", "drive_users", "drive_id")))
+    known = keys("pool", "pools", "id").unionByName(keys("test", "tests", "id")).unionByName(keys("sitting", "sittings", "id"))
+    used = (keys("pool", "test_pools", "pool_id").unionByName(keys("test", "sittings", "test_id"))
+            .unionByName(keys("sitting", "rosters", "sitting_id")))
     checked = (asked.join(known.distinct().withColumn("_known", F.lit(True)), ["kind", "key"], "left")
                .join(used.distinct().withColumn("_used", F.lit(True)), ["kind", "key"], "left")
                .withColumn("_first", F.min("request_id").over(Window.partitionBy("kind", "key"))))
@@ -95,7 +95,7 @@ def delete_entities(tables: dict[str, DataFrame], requests: DataFrame) -> dict[s
                             .otherwise(OK).alias("outcome"))
     out = dict(tables) | {"report": report.drop("key")}
     cascades = {"pool": {"pools": "id", "pool_analytical": "pool_id"}, "test": {"tests": "id", "test_pools": "test_id"},
-                "sitting": {"drives": "id", "pool_analytical": "drive_id", "drive_analytical": "drive_id"}}
+                "sitting": {"sittings": "id", "pool_analytical": "sitting_id", "sitting_analytical": "sitting_id"}}
     for kind, places in cascades.items():
         gone = report.where((F.col("kind") == kind) & (F.col("outcome") == OK)).select(F.col("key").alias("_gone"))
         for name, column in places.items():

@@ -96,10 +96,10 @@ def fair_scores(answers: DataFrame, results: DataFrame) -> DataFrame:
     marks = (every_mark(answers, results).select(*CANDIDATE, "ques_id", "right")
              .repartition(*CANDIDATE).checkpoint())
     difficulties = fit_difficulties(marks)
-    banks = (marks.select("drive_id", "ques_id").distinct().join(difficulties, "ques_id")
-             .groupBy("drive_id").agg(F.sort_array(F.collect_list("difficulty")).alias("bank")))
+    banks = (marks.select("sitting_id", "ques_id").distinct().join(difficulties, "ques_id")
+             .groupBy("sitting_id").agg(F.sort_array(F.collect_list("difficulty")).alias("bank")))
     expected = F.aggregate("bank", F.lit(0.0), lambda total, d: total + _chance(F.col("ability"), d))
-    return _candidates(marks, difficulties).drop("paper").join(banks, "drive_id").select(
-        F.col("drive_id").alias("sitting_id"), "email", "questions",
+    return _candidates(marks, difficulties).drop("paper").join(banks, "sitting_id").select(
+        F.col("sitting_id").alias("sitting_id"), "email", "questions",
         percent(F.col("right"), F.col("questions")).alias("percentage"),
         (100 * expected / F.size("bank")).alias("fair_percentage"))

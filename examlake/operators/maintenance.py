@@ -4,7 +4,7 @@ refresh rollups and append snapshots.
 Parquet has no MERGE, so every step computes the next state of a table as a
 DataFrame (anti join + union, or one keyed aggregate that picks the winning
 row); writers persist it to a new location or overwrite only the touched
-``drive_id`` partitions.  Each step is idempotent: running it twice on its
+``sitting_id`` partitions.  Each step is idempotent: running it twice on its
 own output changes nothing.
 """
 
@@ -16,46 +16,46 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.operators.rankings import drive_rank, pool_rank
-from examlake.operators.rollups import drive_histogram, drive_rollup, pool_histogram, pool_rollup, pool_rollup_at
+from examlake.operators.rankings import sitting_rank, pool_rank
+from examlake.operators.rollups import sitting_histogram, sitting_rollup, pool_histogram, pool_rollup, pool_rollup_at
 
-MARK_KEY = ["email", "drive_id", "pool_id", "ques_index"]
-MARK_COLUMNS = ["email", "drive_id", "pool_id", "ques_id", "marked_id", "answer_id", "ques_index",
+MARK_KEY = ["email", "sitting_id", "pool_id", "ques_index"]
+MARK_COLUMNS = ["email", "sitting_id", "pool_id", "ques_id", "marked_id", "answer_id", "ques_index",
                 "created_at", "updated_at"]
 
 
 @dataclass
 class Purged:
-    drives: DataFrame
-    drive_users: DataFrame
+    sittings: DataFrame
+    rosters: DataFrame
     user_sessions: DataFrame
     answers: DataFrame
     results: DataFrame
 
 
-def purge_orphans(tests: DataFrame, drives: DataFrame, drive_users: DataFrame, user_sessions: DataFrame,
+def purge_orphans(tests: DataFrame, sittings: DataFrame, rosters: DataFrame, user_sessions: DataFrame,
                   answers: DataFrame, results: DataFrame) -> Purged:
-    """Drop drives whose test is gone, then roster, session, live and
-    archived rows whose drive is gone."""
-    kept = drives.join(tests.select(F.col("id").alias("test_id")), on="test_id", how="left_semi")
-    ids = kept.select(F.col("id").alias("drive_id"))
+    """Drop sittings whose test is gone, then roster, session, live and
+    archived rows whose sitting is gone."""
+    kept = sittings.join(tests.select(F.col("id").alias("test_id")), on="test_id", how="left_semi")
+    ids = kept.select(F.col("id").alias("sitting_id"))
 
     def semi(df):
-        return df.join(ids, on="drive_id", how="left_semi")
-    return Purged(kept, semi(drive_users), semi(user_sessions), semi(answers), semi(results))
+        return df.join(ids, on="sitting_id", how="left_semi")
+    return Purged(kept, semi(rosters), semi(user_sessions), semi(answers), semi(results))
 
 
-def backfill_sessions(user_sessions: DataFrame, drives: DataFrame, tests: DataFrame) -> DataFrame:
+def backfill_sessions(user_sessions: DataFrame, sittings: DataFrame, tests: DataFrame) -> DataFrame:
     """Fill a zero ``start`` with expire - duration and a zero
     ``time_taken`` with the duration (both in seconds).  Sessions whose
-    drive or test is gone are left as they are."""
-    durations = (drives.select(F.col("id").alias("drive_id"), "test_id")
+    sitting or test is gone are left as they are."""
+    durations = (sittings.select(F.col("id").alias("sitting_id"), "test_id")
                  .join(tests.select(F.col("id").alias("test_id"), "duration"), on="test_id")
-                 .select("drive_id", "duration"))
-    s = user_sessions.join(durations, on="drive_id", how="left")
+                 .select("sitting_id", "duration"))
+    s = user_sessions.join(durations, on="sitting_id", how="left")
     known = F.col("duration").isNotNull()
     return s.select(
-        "email", "drive_id", "expire",
+        "email", "sitting_id", "expire",
         F.when(known & (F.col("start") == 0), F.col("expire") - F.col("duration")).otherwise(F.col("start"))
         .alias("start"),
         F.when(known & (F.col("time_taken") == 0), F.col("duration")).otherwise(F.col("time_taken"))
@@ -63,16 +63,16 @@ def backfill_sessions(user_sessions: DataFrame, drives: DataFrame, tests: DataFr
         "browser", "restart")
 
 
-def live_drives(user_sessions: DataFrame, as_of: int) -> DataFrame:
-    """Drives with a session expiring after ``as_of``."""
-    return user_sessions.where(F.col("expire") > as_of).select("drive_id").distinct()
+def live_sittings(user_sessions: DataFrame, as_of: int) -> DataFrame:
+    """Sittings with a session expiring after ``as_of``."""
+    return user_sessions.where(F.col("expire") > as_of).select("sitting_id").distinct()
 
 
 def latest_per_key(marks: DataFrame, priority: str | None = None) -> DataFrame:
     """One row per mark key: the highest ``priority`` (if given), then the
     latest update (untouched rows last), then the latest creation.
 
-    Rows are hash-partitioned by (drive_id, email, pool_id) first: that
+    Rows are hash-partitioned by (sitting_id, email, pool_id) first: that
     satisfies this aggregate and every later per-candidate or per-pool
     aggregate of the archive, so the rollup that follows needs no second
     shuffle."""
@@ -80,7 +80,7 @@ def latest_per_key(marks: DataFrame, priority: str | None = None) -> DataFrame:
                                                   "answer_id"]
     rest = [c for c in MARK_COLUMNS if c not in MARK_KEY]
     best = F.max(F.struct(*order, *[c for c in rest if c not in order]))
-    return marks.repartition("drive_id", "email", "pool_id").groupBy(*MARK_KEY).agg(best.alias("b")).select(*MARK_KEY, *[F.col(f"b.{c}").alias(c) for c in rest]) \
+    return marks.repartition("sitting_id", "email", "pool_id").groupBy(*MARK_KEY).agg(best.alias("b")).select(*MARK_KEY, *[F.col(f"b.{c}").alias(c) for c in rest]) \
         .select(*MARK_COLUMNS)
 
 
@@ -91,15 +91,15 @@ class Archived:
 
 
 def archive_answers(answers: DataFrame, results: DataFrame, user_sessions: DataFrame, as_of: int) -> Archived:
-    """Move every answer of a drive that is not live into the archive.
+    """Move every answer of a sitting that is not live into the archive.
 
-    One open session holds back the whole drive.  On a key clash the
+    One open session holds back the whole sitting.  On a key clash the
     incoming row wins over the archived one; repeated rows of one key
     collapse to the most recently updated.
     """
-    live = live_drives(user_sessions, as_of)
-    incoming = answers.join(live, on="drive_id", how="left_anti")
-    staying = answers.join(live, on="drive_id", how="left_semi")
+    live = live_sittings(user_sessions, as_of)
+    incoming = answers.join(live, on="sitting_id", how="left_anti")
+    staying = answers.join(live, on="sitting_id", how="left_semi")
     merged = (results.select(*MARK_COLUMNS).withColumn("_incoming", F.lit(0))
               .unionByName(incoming.select(*MARK_COLUMNS).withColumn("_incoming", F.lit(1))))
     return Archived(answers=staying, results=latest_per_key(merged, priority="_incoming"))
@@ -108,7 +108,7 @@ def archive_answers(answers: DataFrame, results: DataFrame, user_sessions: DataF
 def current_marks(answers: DataFrame, results: DataFrame, user_sessions: DataFrame, as_of: int) -> Archived:
     """Both stores as they stand after the archive run, one row per mark key.
 
-    Scores are read from these: late rows of a finished drive have then joined
+    Scores are read from these: late rows of a finished sitting have then joined
     its archived marks instead of hiding them.
     """
     moved = archive_answers(answers, results, user_sessions, as_of)
@@ -118,35 +118,35 @@ def current_marks(answers: DataFrame, results: DataFrame, user_sessions: DataFra
 @dataclass
 class Rollups:
     pool_analytical: DataFrame
-    drive_analytical: DataFrame
+    sitting_analytical: DataFrame
 
 
-def refresh_rollups(results: DataFrame, pools: DataFrame, drives: DataFrame,
+def refresh_rollups(results: DataFrame, pools: DataFrame, sittings: DataFrame,
                     pool_analytical: DataFrame | None = None,
-                    drive_analytical: DataFrame | None = None) -> Rollups:
+                    sitting_analytical: DataFrame | None = None) -> Rollups:
     """Upsert the per-pool rollup from the archive, drop its rows for pools
-    and drives that are gone, then upsert the per-drive rollup from it and
-    drop rows for drives that are gone.  Stored rows without source rows
+    and sittings that are gone, then upsert the per-sitting rollup from it and
+    drop rows for sittings that are gone.  Stored rows without source rows
     survive."""
-    pkey = ["drive_id", "email", "pool_id"]
+    pkey = ["sitting_id", "email", "pool_id"]
     fresh = pool_rollup(results)
     pa = fresh if pool_analytical is None else fresh.unionByName(
         pool_analytical.join(fresh.select(*pkey), on=pkey, how="left_anti"))
     pa = (pa.join(pools.select(F.col("id").alias("pool_id")), on="pool_id", how="left_semi")
-          .join(drives.select(F.col("id").alias("drive_id")), on="drive_id", how="left_semi"))
-    dkey = ["drive_id", "email"]
-    dfresh = drive_rollup(pa)
-    da = dfresh if drive_analytical is None else dfresh.unionByName(
-        drive_analytical.join(dfresh.select(*dkey), on=dkey, how="left_anti"))
-    da = da.join(drives.select(F.col("id").alias("drive_id")), on="drive_id", how="left_semi")
+          .join(sittings.select(F.col("id").alias("sitting_id")), on="sitting_id", how="left_semi"))
+    dkey = ["sitting_id", "email"]
+    dfresh = sitting_rollup(pa)
+    da = dfresh if sitting_analytical is None else dfresh.unionByName(
+        sitting_analytical.join(dfresh.select(*dkey), on=dkey, how="left_anti"))
+    da = da.join(sittings.select(F.col("id").alias("sitting_id")), on="sitting_id", how="left_semi")
     return Rollups(pa, da)
 
 
 @dataclass
 class Snapshots:
-    drive_rank: DataFrame
+    sitting_rank: DataFrame
     pool_rank: DataFrame
-    drive_week: DataFrame
+    sitting_week: DataFrame
     pool_week: DataFrame
 
 
@@ -155,11 +155,11 @@ def _stamp(as_of: int):
 
 
 def take_snapshots(rollups: Rollups, as_of: int) -> Snapshots:
-    """Drive and pool ranks and accuracy histograms stamped with ``as_of``."""
+    """Sitting and pool ranks and accuracy histograms stamped with ``as_of``."""
     ts = _stamp(as_of)
-    return Snapshots(drive_rank(rollups.pool_analytical).withColumn("calculated_at", ts),
+    return Snapshots(sitting_rank(rollups.pool_analytical).withColumn("calculated_at", ts),
                      pool_rank(rollups.pool_analytical).withColumn("calculated_at", ts),
-                     drive_histogram(rollups.drive_analytical).withColumn("calculated_at", ts),
+                     sitting_histogram(rollups.sitting_analytical).withColumn("calculated_at", ts),
                      pool_histogram(rollups.pool_analytical).withColumn("calculated_at", ts))
 
 
@@ -168,26 +168,26 @@ def append_snapshots(history: Snapshots | None, new: Snapshots) -> Snapshots:
     if history is None:
         return new
     return Snapshots(*(old.unionByName(cur) for old, cur in
-                       zip((history.drive_rank, history.pool_rank, history.drive_week, history.pool_week),
-                           (new.drive_rank, new.pool_rank, new.drive_week, new.pool_week))))
+                       zip((history.sitting_rank, history.pool_rank, history.sitting_week, history.pool_week),
+                           (new.sitting_rank, new.pool_rank, new.sitting_week, new.pool_week))))
 
 
-def snapshot_history(results: DataFrame, pools: DataFrame, drives: DataFrame,
+def snapshot_history(results: DataFrame, pools: DataFrame, sittings: DataFrame,
                      cut_offs: list[int]) -> Snapshots:
     """Rebuild the snapshot history as it would have been taken at each
     cut-off (epoch seconds): the archive is restricted to rows created by
-    then, rolled up, pruned of missing pools and drives and snapshotted.
+    then, rolled up, pruned of missing pools and sittings and snapshotted.
 
     The archive is read once for all cut-offs.
     """
     by = ("cut",)
     pa = (pool_rollup_at(results, cut_offs)
           .join(pools.select(F.col("id").alias("pool_id")), on="pool_id", how="left_semi")
-          .join(drives.select(F.col("id").alias("drive_id")), on="drive_id", how="left_semi"))
-    da = drive_rollup(pa, by)
+          .join(sittings.select(F.col("id").alias("sitting_id")), on="sitting_id", how="left_semi"))
+    da = sitting_rollup(pa, by)
     ts = F.timestamp_seconds("cut").alias("calculated_at")
 
     def finish(df):
         return df.select(*[c for c in df.columns if c != "cut"], ts)
-    return Snapshots(finish(drive_rank(pa, by)), finish(pool_rank(pa, by)),
-                     finish(drive_histogram(da, by)), finish(pool_histogram(pa, by)))
+    return Snapshots(finish(sitting_rank(pa, by)), finish(pool_rank(pa, by)),
+                     finish(sitting_histogram(da, by)), finish(pool_histogram(pa, by)))

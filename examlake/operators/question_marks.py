@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from examlake.functions.metrics import percent
 
-CANDIDATE = ["drive_id", "email"]
+CANDIDATE = ["sitting_id", "email"]
 MARK = [*CANDIDATE, "pool_id", "ques_index"]
 
 
@@ -66,6 +66,6 @@ def regrade_marks(answers: DataFrame, results: DataFrame, question_options: Data
     """Per candidate and sitting the right marks before and after the keys were corrected."""
     key = F.coalesce("key", "answer_id")
     return (every_mark(answers, results).join(current_keys(question_options), "ques_id", "left")
-            .groupBy(F.col("drive_id").alias("sitting_id"), "email").agg(
+            .groupBy(F.col("sitting_id").alias("sitting_id"), "email").agg(
                 F.count(F.lit(1)).alias("questions"), F.count_if(key != F.col("answer_id")).alias("rekeyed"),
                 F.count_if(F.col("right")).alias("correct_before"), F.count_if(F.col("marked_id") == key).alias("correct_after")))

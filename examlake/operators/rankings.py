@@ -18,10 +18,10 @@ from examlake.operators.scoring import candidate_pool_scores, one_session
 
 
 def entity_rank(pool_analytical: DataFrame, key: str, by: tuple = ()) -> DataFrame:
-    """Rank of each drive or pool by accuracy over the rollup, descending;
+    """Rank of each sitting or pool by accuracy over the rollup, descending;
     ties share a rank and leave gaps.  Ranks are taken within bands of a
     tenth of a percent and moved on by the size of the bands above, so no
-    task sorts all drives."""
+    task sorts all sittings."""
     acc = pool_analytical.groupBy(*by, key).agg(
         percent(F.sum("pool_total_correct"), F.sum("pool_total_attempted")).alias("accuracy"))
     acc = acc.withColumn("band", F.floor(F.col("accuracy") * 10))
@@ -33,8 +33,8 @@ def entity_rank(pool_analytical: DataFrame, key: str, by: tuple = ()) -> DataFra
             .select(*by, key, (F.col("ranking") + F.col("above")).cast("bigint").alias("ranking")))
 
 
-def drive_rank(pool_analytical: DataFrame, by: tuple = ()) -> DataFrame:
-    return entity_rank(pool_analytical, "drive_id", by)
+def sitting_rank(pool_analytical: DataFrame, by: tuple = ()) -> DataFrame:
+    return entity_rank(pool_analytical, "sitting_id", by)
 
 
 def pool_rank(pool_analytical: DataFrame, by: tuple = ()) -> DataFrame:
@@ -67,9 +67,9 @@ def histogram_compare(histogram_snapshots: DataFrame, key: str) -> DataFrame:
 
 def leaderboard(pool_analytical: DataFrame, key: str, names: DataFrame,
                 rank_snapshots: DataFrame, avg_time: DataFrame | None = None) -> DataFrame:
-    """Per drive or pool: distinct candidates, attempted and correct per
+    """Per sitting or pool: distinct candidates, attempted and correct per
     candidate, accuracy, percentage, name (blank when gone; for pools the
-    id when the name is empty), rank trend and, for drives, mean time."""
+    id when the name is empty), rank trend and, for sittings, mean time."""
     t = entity_totals(pool_analytical, key)
     out = (t.join(names, on=key, how="left").join(rank_trend(rank_snapshots, key), on=key, how="left")
            .withColumn("trend", F.coalesce(F.col("trend"), F.lit("same"))))
@@ -86,9 +86,9 @@ def leaderboard(pool_analytical: DataFrame, key: str, names: DataFrame,
     return out.select(*cols).orderBy(F.col("accuracy").desc(), F.col(key))
 
 
-def drive_leaderboard(pool_analytical, drives, drive_rank_snapshots, avg_time):
-    names = drives.select(F.col("id").alias("drive_id"), "name")
-    return leaderboard(pool_analytical, "drive_id", names, drive_rank_snapshots, avg_time)
+def sitting_leaderboard(pool_analytical, sittings, sitting_rank_snapshots, avg_time):
+    names = sittings.select(F.col("id").alias("sitting_id"), "name")
+    return leaderboard(pool_analytical, "sitting_id", names, sitting_rank_snapshots, avg_time)
 
 
 def pool_leaderboard(pool_analytical, pools, pool_rank_snapshots):
@@ -96,8 +96,8 @@ def pool_leaderboard(pool_analytical, pools, pool_rank_snapshots):
     return leaderboard(pool_analytical, "pool_id", names, pool_rank_snapshots)
 
 
-def drive_answer_mix(pool_analytical):
-    return answer_mix(pool_analytical, "drive_id")
+def sitting_answer_mix(pool_analytical):
+    return answer_mix(pool_analytical, "sitting_id")
 
 
 def pool_answer_mix(pool_analytical):
@@ -113,47 +113,47 @@ def _candidate_totals(pool_analytical: DataFrame, keys: list[str]) -> DataFrame:
                       percent(F.col("correct"), F.col("attempted")).alias("accuracy"))
 
 
-def drive_top10(pool_analytical: DataFrame, k: int = 10) -> DataFrame:
-    """The k best candidates of each drive by accuracy (ties broken by
+def sitting_top10(pool_analytical: DataFrame, k: int = 10) -> DataFrame:
+    """The k best candidates of each sitting by accuracy (ties broken by
     email), with questions, attempted, correct and percentage."""
-    scored = _candidate_totals(pool_analytical, ["drive_id"])
-    w = Window.partitionBy("drive_id").orderBy(F.col("accuracy").desc(), F.col("email"))
+    scored = _candidate_totals(pool_analytical, ["sitting_id"])
+    w = Window.partitionBy("sitting_id").orderBy(F.col("accuracy").desc(), F.col("email"))
     return scored.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
 
 
-def drive_pool_top10(pool_analytical: DataFrame, drives: DataFrame, test_pools: DataFrame,
+def sitting_pool_top10(pool_analytical: DataFrame, sittings: DataFrame, test_pools: DataFrame,
                      pools: DataFrame, k: int = 10) -> DataFrame:
-    """The k best candidates per drive and pool of the drive's test, by pool
+    """The k best candidates per sitting and pool of the sitting's test, by pool
     accuracy; the pool name falls back to its id."""
-    layout = (drives.select(F.col("id").alias("drive_id"), "test_id")
+    layout = (sittings.select(F.col("id").alias("sitting_id"), "test_id")
               .join(test_pools.select("test_id", "pool_id").distinct(), on="test_id")
               .join(pools.select(F.col("id").alias("pool_id"), F.col("name").alias("pool_name")),
                     on="pool_id", how="left")
               .withColumn("pool_name", F.when(F.coalesce(F.col("pool_name"), F.lit("")) == "", F.col("pool_id"))
                           .otherwise(F.col("pool_name"))))
-    pa = pool_analytical.join(layout.select("drive_id", "pool_id"), on=["drive_id", "pool_id"], how="left_semi")
-    w = Window.partitionBy("drive_id", "pool_id").orderBy(F.col("pool_accuracy").desc(), F.col("email"))
+    pa = pool_analytical.join(layout.select("sitting_id", "pool_id"), on=["sitting_id", "pool_id"], how="left_semi")
+    w = Window.partitionBy("sitting_id", "pool_id").orderBy(F.col("pool_accuracy").desc(), F.col("email"))
     top = (pa.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
-           .select("drive_id", "pool_id", "email", F.col("pool_percentage").alias("percentage"),
+           .select("sitting_id", "pool_id", "email", F.col("pool_percentage").alias("percentage"),
                    F.col("pool_accuracy").alias("accuracy"), "place"))
-    return top.join(layout.select("drive_id", "pool_id", "pool_name"), on=["drive_id", "pool_id"])
+    return top.join(layout.select("sitting_id", "pool_id", "pool_name"), on=["sitting_id", "pool_id"])
 
 
-def drive_candidates_page(pool_analytical: DataFrame, user_sessions: DataFrame, page: int = 0,
+def sitting_candidates_page(pool_analytical: DataFrame, user_sessions: DataFrame, page: int = 0,
                           page_size: int = 10) -> DataFrame:
-    """Candidates of each drive by accuracy (ties by email), ``page_size`` a
+    """Candidates of each sitting by accuracy (ties by email), ``page_size`` a
     page (``page`` <= 0 keeps all), with the candidate count, the session's
     time, restarts and switches, and seconds per attempted question."""
-    scored = _candidate_totals(pool_analytical, ["drive_id"])
-    numbered = positions(scored, [F.col("accuracy").desc(), F.col("email").asc()], keys=["drive_id"],
+    scored = _candidate_totals(pool_analytical, ["sitting_id"])
+    numbered = positions(scored, [F.col("accuracy").desc(), F.col("email").asc()], keys=["sitting_id"],
                          size_name="candidates")
     numbered = numbered.withColumn("page", page_of(F.col("position"), page_size))
     if page > 0:
         numbered = numbered.where(F.col("page") == page)
-    sess = one_session(user_sessions).select("drive_id", "email", "time_taken", "restart", "browser")
-    out = numbered.join(sess, on=["drive_id", "email"], how="left")
+    sess = one_session(user_sessions).select("sitting_id", "email", "time_taken", "restart", "browser")
+    out = numbered.join(sess, on=["sitting_id", "email"], how="left")
     return out.select(
-        "drive_id", "email", "questions", "attempted", "correct", "percentage", "accuracy",
+        "sitting_id", "email", "questions", "attempted", "correct", "percentage", "accuracy",
         F.coalesce("time_taken", F.lit(0).cast("bigint")).alias("time_taken"),
         F.coalesce("restart", F.lit(0)).alias("restart"), F.coalesce("browser", F.lit(0)).alias("browser"),
         per_each(F.coalesce("time_taken", F.lit(0)), F.col("attempted")).alias("average_time_taken"),
@@ -161,7 +161,7 @@ def drive_candidates_page(pool_analytical: DataFrame, user_sessions: DataFrame,
 
 
 def pool_candidates_page(pool_analytical: DataFrame, page: int = 0, page_size: int = 10) -> DataFrame:
-    """Per pool and candidate, summed across drives, by accuracy (ties by
+    """Per pool and candidate, summed across sittings, by accuracy (ties by
     email), ``page_size`` a page, with the candidate count."""
     scored = _candidate_totals(pool_analytical, ["pool_id"])
     numbered = positions(scored, [F.col("accuracy").desc(), F.col("email").asc()], keys=["pool_id"],
@@ -173,12 +173,12 @@ def pool_candidates_page(pool_analytical: DataFrame, page: int = 0, page_size: i
 
 
 def _pool_top5(scores: DataFrame, first: str, second: str, k: int) -> DataFrame:
-    w = Window.partitionBy("drive_id", "pool_id").orderBy(F.col(first).desc(), F.col(second).desc())
+    w = Window.partitionBy("sitting_id", "pool_id").orderBy(F.col(first).desc(), F.col(second).desc())
     return scores.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
 
 
 def pool_top5_live(answers: DataFrame, k: int = 5) -> DataFrame:
-    """On live rows, rank <= k per (drive, pool) by accuracy then
+    """On live rows, rank <= k per (sitting, pool) by accuracy then
     percentage; ties are kept."""
     s = candidate_pool_scores(answers)
     s = (s.withColumn("accuracy", percent(F.col("correct"), F.col("attempted")))
@@ -187,7 +187,7 @@ def pool_top5_live(answers: DataFrame, k: int = 5) -> DataFrame:
 
 
 def pool_top5_archived(results: DataFrame, k: int = 5) -> DataFrame:
-    """On the archive, rank <= k per (drive, pool) by percentage then
+    """On the archive, rank <= k per (sitting, pool) by percentage then
     accuracy; ties are kept."""
     s = candidate_pool_scores(results)
     s = (s.withColumn("accuracy", percent(F.col("correct"), F.col("attempted")))

@@ -1,4 +1,4 @@
-"""Report exports: the results sheet and the pool toppers sheet per drive."""
+"""Report exports: the results sheet and the pool toppers sheet per sitting."""
 
 from __future__ import annotations
 
@@ -7,26 +7,26 @@ from pyspark.sql import functions as F
 
 from examlake.functions.metrics import float32_percent_text, session_status
 from examlake.operators.rankings import pool_top5_archived, pool_top5_live
-from examlake.operators.scoring import (CANDIDATE, candidate_scores, drive_result_gate, one_session,
+from examlake.operators.scoring import (CANDIDATE, candidate_scores, sitting_result_gate, one_session,
                                         prefer_live, roster)
 from examlake.sources.csv_files import RESULT_HEADER, TOPPER_HEADER, WRITE_OPTIONS
 
 
-def results_sheet(drives: DataFrame, drive_users: DataFrame, user_sessions: DataFrame, answers: DataFrame,
+def results_sheet(sittings: DataFrame, rosters: DataFrame, user_sessions: DataFrame, answers: DataFrame,
                   results: DataFrame, as_of: int) -> DataFrame:
-    """Every enrolled candidate of every drive that is not live: status,
+    """Every enrolled candidate of every sitting that is not live: status,
     totals, percentage and accuracy as two-decimal text (single-precision
     arithmetic, ties to even), whole minutes taken, restarts and browser
-    switches.  A drive without sessions exports with zeros."""
-    gate = drive_result_gate(drives, user_sessions, as_of).where(F.col("gate") != "ongoing")
-    r = roster(drive_users).join(gate.select("drive_id"), on="drive_id", how="left_semi")
+    switches.  A sitting without sessions exports with zeros."""
+    gate = sitting_result_gate(sittings, user_sessions, as_of).where(F.col("gate") != "ongoing")
+    r = roster(rosters).join(gate.select("sitting_id"), on="sitting_id", how="left_semi")
     scores = prefer_live(candidate_scores(answers), candidate_scores(results), CANDIDATE)
     s = one_session(user_sessions)
     out = r.join(scores, on=CANDIDATE, how="left").join(s, on=CANDIDATE, how="left")
     zero = F.lit(0).cast("bigint")
     total, att, cor = (F.coalesce(F.col(c), zero) for c in ("total", "attempted", "correct"))
     return out.select(
-        "drive_id", F.col("email").alias("CANDIDATE EMAIL"),
+        "sitting_id", F.col("email").alias("CANDIDATE EMAIL"),
         session_status(F.col("expire"), as_of).alias("TEST STATUS"),
         total.alias("TOTAL QUESTIONS"), att.alias("ATTEMPTED"), cor.alias("CORRECT"),
         (att - cor).alias("WRONG"), float32_percent_text(cor, total).alias("PERCENTAGE"),
@@ -35,30 +35,30 @@ def results_sheet(drives: DataFrame, drive_users: DataFrame, user_sessions: Data
         F.coalesce("restart", F.lit(0)).alias("RESTART"), F.coalesce("browser", F.lit(0)).alias("BROWSER SWITCH"))
 
 
-def toppers_sheet(drives: DataFrame, user_sessions: DataFrame, answers: DataFrame, results: DataFrame,
+def toppers_sheet(sittings: DataFrame, user_sessions: DataFrame, answers: DataFrame, results: DataFrame,
                   as_of: int, k: int = 5) -> DataFrame:
-    """Per drive that is not live, the top ``k`` per pool: from the live
-    rows (by accuracy, then percentage) when the drive has any, else from
+    """Per sitting that is not live, the top ``k`` per pool: from the live
+    rows (by accuracy, then percentage) when the sitting has any, else from
     the archive (by percentage, then accuracy); ties kept.  Candidates
     without a session are dropped after ranking."""
-    gate = drive_result_gate(drives, user_sessions, as_of).where(F.col("gate") != "ongoing").select("drive_id")
+    gate = sitting_result_gate(sittings, user_sessions, as_of).where(F.col("gate") != "ongoing").select("sitting_id")
     live = pool_top5_live(answers, k)
-    live_drives = answers.select("drive_id").distinct()
-    archived = pool_top5_archived(results.join(live_drives, on="drive_id", how="left_anti"), k)
-    top = live.unionByName(archived).join(gate, on="drive_id", how="left_semi")
+    live_sittings = answers.select("sitting_id").distinct()
+    archived = pool_top5_archived(results.join(live_sittings, on="sitting_id", how="left_anti"), k)
+    top = live.unionByName(archived).join(gate, on="sitting_id", how="left_semi")
     s = one_session(user_sessions)
     return top.join(s, on=CANDIDATE, how="inner").select(
-        "drive_id", F.col("pool_id").alias("POOL ID"), F.col("email").alias("CANDIDATE EMAIL"),
+        "sitting_id", F.col("pool_id").alias("POOL ID"), F.col("email").alias("CANDIDATE EMAIL"),
         session_status(F.col("expire"), as_of).alias("TEST STATUS"), F.col("total").alias("TOTAL QUESTIONS"),
         F.col("attempted").alias("ATTEMPTED"), F.col("correct").alias("CORRECT"),
         F.col("restart").alias("RESTART"), F.col("browser").alias("BROWSER SWITCH"))
 
 
 def write_sheet(sheet: DataFrame, path: str, header: list[str], order: list[str]) -> None:
-    """One folder per drive (``drive_id=<id>``), rows sorted within it; the
-    sheet of a very large drive continues over several files."""
-    (sheet.select("drive_id", *header).repartitionByRange("drive_id", *order).sortWithinPartitions("drive_id", *order)
-     .write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy("drive_id").csv(path))
+    """One folder per sitting (``sitting_id=<id>``), rows sorted within it; the
+    sheet of a very large sitting continues over several files."""
+    (sheet.select("sitting_id", *header).repartitionByRange("sitting_id", *order).sortWithinPartitions("sitting_id", *order)
+     .write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy("sitting_id").csv(path))
 
 
 def export_results_csv(sheet: DataFrame, path: str) -> None:

@@ -1,8 +1,8 @@
 """Materialised rollups of the archive and the dashboards built on them.
 
-``pool_rollup`` (one row per candidate, drive and pool) is the stored
-aggregate everything else reads; ``drive_rollup`` narrows it to one row per
-candidate and drive.  Per-drive and per-pool dashboards share one
+``pool_rollup`` (one row per candidate, sitting and pool) is the stored
+aggregate everything else reads; ``sitting_rollup`` narrows it to one row per
+candidate and sitting.  Per-sitting and per-pool dashboards share one
 implementation that takes the key column.
 """
 
@@ -27,16 +27,16 @@ def _mark_counts(counted) -> list:
 
 def _with_ratios(counts: DataFrame, by: tuple = ()) -> DataFrame:
     return counts.select(
-        *by, "email", "drive_id", "pool_id", "pool_total_question", "pool_total_attempted",
+        *by, "email", "sitting_id", "pool_id", "pool_total_question", "pool_total_attempted",
         "pool_total_correct",
         percent(F.col("pool_total_correct"), F.col("marks")).alias("pool_percentage"),
         percent(F.col("pool_total_correct"), F.col("pool_total_attempted")).alias("pool_accuracy"))
 
 
 def pool_rollup(results: DataFrame) -> DataFrame:
-    """Per (email, drive_id, pool_id) of the archive: questions, attempted
+    """Per (email, sitting_id, pool_id) of the archive: questions, attempted
     (mark not 0), correct, percentage over the non-null marks, accuracy."""
-    return _with_ratios(results.groupBy("email", "drive_id", "pool_id").agg(*_mark_counts(F.lit(True))))
+    return _with_ratios(results.groupBy("email", "sitting_id", "pool_id").agg(*_mark_counts(F.lit(True))))
 
 
 def pool_rollup_at(results: DataFrame, cut_offs: list[int]) -> DataFrame:
@@ -45,19 +45,19 @@ def pool_rollup_at(results: DataFrame, cut_offs: list[int]) -> DataFrame:
     made = F.unix_seconds("created_at")
     counts = [F.struct(F.lit(cut).cast("bigint").alias("cut"), F.count_if(made <= cut).alias("rows"),
                        *_mark_counts(made <= cut)) for cut in cut_offs]
-    per_cut = (results.groupBy("email", "drive_id", "pool_id").agg(F.array(*counts).alias("cuts"))
-               .select("email", "drive_id", "pool_id", F.inline("cuts")).where("rows > 0"))
+    per_cut = (results.groupBy("email", "sitting_id", "pool_id").agg(F.array(*counts).alias("cuts"))
+               .select("email", "sitting_id", "pool_id", F.inline("cuts")).where("rows > 0"))
     return _with_ratios(per_cut, ("cut",))
 
 
-def drive_rollup(pool_analytical: DataFrame, by: tuple = ()) -> DataFrame:
-    """Accuracy per (email, drive_id): summed correct over summed attempted."""
-    return (pool_analytical.groupBy(*by, "email", "drive_id")
+def sitting_rollup(pool_analytical: DataFrame, by: tuple = ()) -> DataFrame:
+    """Accuracy per (email, sitting_id): summed correct over summed attempted."""
+    return (pool_analytical.groupBy(*by, "email", "sitting_id")
             .agg(percent(F.sum("pool_total_correct"), F.sum("pool_total_attempted")).alias("accuracy")))
 
 
 def entity_totals(pool_analytical: DataFrame, key: str) -> DataFrame:
-    """Per drive or pool: distinct candidates, and attempted and correct per
+    """Per sitting or pool: distinct candidates, and attempted and correct per
     candidate, accuracy and percentage over the summed counts."""
     # One row per (key, email) first, so the distinct count is a plain count.
     per_candidate = pool_analytical.groupBy(key, "email").agg(
@@ -76,14 +76,14 @@ def entity_totals(pool_analytical: DataFrame, key: str) -> DataFrame:
         "questions", "attempted_sum", "correct_sum")
 
 
-def drive_avg_time(user_sessions: DataFrame) -> DataFrame:
-    """Mean ``time_taken`` over the sessions of each drive, open ones included."""
-    return (user_sessions.groupBy("drive_id")
+def sitting_avg_time(user_sessions: DataFrame) -> DataFrame:
+    """Mean ``time_taken`` over the sessions of each sitting, open ones included."""
+    return (user_sessions.groupBy("sitting_id")
             .agg((F.sum("time_taken").cast("double") / F.count("email")).alias("time_taken")))
 
 
 def answer_mix(pool_analytical: DataFrame, key: str) -> DataFrame:
-    """Per drive or pool and per distinct candidate: questions, attempted,
+    """Per sitting or pool and per distinct candidate: questions, attempted,
     not attempted, correct and wrong."""
     t = entity_totals(pool_analytical, key)
     n = F.col("total").cast("double")
@@ -112,28 +112,28 @@ def accuracy_histogram(scored: DataFrame, key: str, accuracy: str, by: tuple = (
         F.count(F.lit(1)).alias("total"), *[F.sum(b).cast("bigint").alias(b) for b in BANDS])
 
 
-def drive_histogram(drive_analytical: DataFrame, by: tuple = ()) -> DataFrame:
-    return accuracy_histogram(drive_analytical, "drive_id", "accuracy", by)
+def sitting_histogram(sitting_analytical: DataFrame, by: tuple = ()) -> DataFrame:
+    return accuracy_histogram(sitting_analytical, "sitting_id", "accuracy", by)
 
 
 def pool_histogram(pool_analytical: DataFrame, by: tuple = ()) -> DataFrame:
     return accuracy_histogram(pool_analytical, "pool_id", "pool_accuracy", by)
 
 
-def drive_summary(drives: DataFrame, colleges: DataFrame, drive_users: DataFrame,
+def sitting_summary(sittings: DataFrame, colleges: DataFrame, rosters: DataFrame,
                   user_sessions: DataFrame, as_of: int) -> DataFrame:
-    """Drive details with ongoing (expire >= as_of), completed sessions and
+    """Sitting details with ongoing (expire >= as_of), completed sessions and
     not_started = roster size - both (it can go negative with stray
     sessions)."""
-    from examlake.operators.drives import drive_details
+    from examlake.operators.sittings import sitting_details
     from examlake.operators.scoring import roster
-    sess = user_sessions.groupBy("drive_id").agg(
+    sess = user_sessions.groupBy("sitting_id").agg(
         F.count_if(F.col("expire") >= as_of).alias("ongoing"),
         F.count_if(F.col("expire") < as_of).alias("completed"))
-    size = roster(drive_users).groupBy("drive_id").agg(F.count(F.lit(1)).alias("roster_size"))
-    d = drive_details(drives, colleges, as_of, ongoing=False)
+    size = roster(rosters).groupBy("sitting_id").agg(F.count(F.lit(1)).alias("roster_size"))
+    d = sitting_details(sittings, colleges, as_of, ongoing=False)
     zero = F.lit(0).cast("bigint")
-    return (d.join(sess, on="drive_id", how="left").join(size, on="drive_id", how="left")
+    return (d.join(sess, on="sitting_id", how="left").join(size, on="sitting_id", how="left")
             .withColumn("ongoing", F.coalesce("ongoing", zero))
             .withColumn("completed", F.coalesce("completed", zero))
             .withColumn("roster_size", F.coalesce("roster_size", zero))
@@ -141,24 +141,24 @@ def drive_summary(drives: DataFrame, colleges: DataFrame, drive_users: DataFrame
 
 
 POOL_ROLLUP_SQL = """
-SELECT email, drive_id, pool_id, count(ques_id) AS pool_total_question,
+SELECT email, sitting_id, pool_id, count(ques_id) AS pool_total_question,
        count(*) FILTER (WHERE marked_id <> 0) AS pool_total_attempted,
        count(*) FILTER (WHERE marked_id = answer_id) AS pool_total_correct,
        CAST(count(*) FILTER (WHERE marked_id = answer_id) AS DOUBLE) * 100 / greatest(count(marked_id), 1),
        CAST(count(*) FILTER (WHERE marked_id = answer_id) AS DOUBLE) * 100
          / greatest(count(*) FILTER (WHERE marked_id <> 0), 1)
-FROM results GROUP BY email, drive_id, pool_id
+FROM results GROUP BY email, sitting_id, pool_id
 """
 
-DRIVE_HISTOGRAM_SQL = """
+SITTING_HISTOGRAM_SQL = """
 WITH pa AS ({pool_rollup}),
-da AS (SELECT email, drive_id, CAST(sum(pool_total_correct) AS DOUBLE) * 100 / greatest(sum(pool_total_attempted), 1) AS accuracy
-       FROM pa GROUP BY email, drive_id)
-SELECT drive_id, count(DISTINCT email),
+da AS (SELECT email, sitting_id, CAST(sum(pool_total_correct) AS DOUBLE) * 100 / greatest(sum(pool_total_attempted), 1) AS accuracy
+       FROM pa GROUP BY email, sitting_id)
+SELECT sitting_id, count(DISTINCT email),
        count(DISTINCT email) FILTER (WHERE accuracy >= 0 AND accuracy < 20),
        count(DISTINCT email) FILTER (WHERE accuracy >= 20 AND accuracy < 40),
        count(DISTINCT email) FILTER (WHERE accuracy >= 40 AND accuracy < 60),
        count(DISTINCT email) FILTER (WHERE accuracy >= 60 AND accuracy < 80),
        count(DISTINCT email) FILTER (WHERE accuracy >= 80 AND accuracy <= 100)
-FROM da GROUP BY drive_id
+FROM da GROUP BY sitting_id
 """

@@ -1,9 +1,9 @@
-"""Candidate scores, the live/archive preference and the drive scorecard.
+"""Candidate scores, the live/archive preference and the sitting scorecard.
 
 Marks live in two stores with the same columns: ``answers`` (sittings still
 open at the last archive run, plus late rows) and ``results`` (the archive).
 Every candidate is scored from exactly one store: the live rows when there
-are any, else the archive.  All work is keyed by (drive_id, email) so the
+are any, else the archive.  All work is keyed by (sitting_id, email) so the
 aggregations, the preference and the joins share one hash partitioning.
 """
 
@@ -18,7 +18,7 @@ from examlake.functions.metrics import percent, session_status
 from examlake.functions.ordering import page_of, positions
 from examlake.functions.text import strip_space
 
-CANDIDATE = ["drive_id", "email"]
+CANDIDATE = ["sitting_id", "email"]
 
 
 def score_columns(marked: str = "marked_id", key: str = "answer_id") -> list:
@@ -33,12 +33,12 @@ def score_columns(marked: str = "marked_id", key: str = "answer_id") -> list:
 
 
 def candidate_scores(marks: DataFrame) -> DataFrame:
-    """Scores per (drive_id, email) of one mark store."""
+    """Scores per (sitting_id, email) of one mark store."""
     return marks.groupBy(*CANDIDATE).agg(*score_columns())
 
 
 def candidate_pool_scores(marks: DataFrame) -> DataFrame:
-    """Scores per (drive_id, email, pool_id) of one mark store."""
+    """Scores per (sitting_id, email, pool_id) of one mark store."""
     return marks.groupBy(*CANDIDATE, "pool_id").agg(*score_columns())
 
 
@@ -55,7 +55,7 @@ def prefer_live(live: DataFrame, archive: DataFrame, keys: Sequence[str],
 
 
 def one_session(user_sessions: DataFrame) -> DataFrame:
-    """One session per (drive_id, email): the one expiring last (then the
+    """One session per (sitting_id, email): the one expiring last (then the
     latest start, longest time, most restarts and switches), with the
     number of stored copies."""
     best = F.max(F.struct("expire", "start", "time_taken", "restart", "browser"))
@@ -65,55 +65,55 @@ def one_session(user_sessions: DataFrame) -> DataFrame:
                     "session_rows"))
 
 
-def roster(drive_users: DataFrame) -> DataFrame:
-    """Enrolments as (drive_id, email): trimmed, lower-cased, blank
+def roster(rosters: DataFrame) -> DataFrame:
+    """Enrolments as (sitting_id, email): trimmed, lower-cased, blank
     addresses dropped and repeats removed, as the enrolment path stores
     them."""
     email = F.lower(strip_space(F.col("user_email")))
-    return (drive_users.select("drive_id", email.alias("email"))
+    return (rosters.select("sitting_id", email.alias("email"))
             .where(F.col("email") != "").dropDuplicates(CANDIDATE))
 
 
-def drive_result_gate(drives: DataFrame, user_sessions: DataFrame, as_of: int) -> DataFrame:
-    """Classify each drive: 'no_sessions', 'ongoing' (a session expires
+def sitting_result_gate(sittings: DataFrame, user_sessions: DataFrame, as_of: int) -> DataFrame:
+    """Classify each sitting: 'no_sessions', 'ongoing' (a session expires
     after as_of) or 'finished'.  Scorecards are released for 'finished'."""
-    latest = user_sessions.groupBy("drive_id").agg(F.max("expire").alias("last_expire"),
+    latest = user_sessions.groupBy("sitting_id").agg(F.max("expire").alias("last_expire"),
                                                     F.count(F.lit(1)).alias("sessions"))
     gate = (F.when(F.col("sessions").isNull(), "no_sessions")
             .when(F.col("last_expire") > F.lit(as_of), "ongoing").otherwise("finished"))
-    return (drives.select(F.col("id").alias("drive_id"))
-            .join(latest, on="drive_id", how="left")
-            .select("drive_id", gate.alias("gate"),
+    return (sittings.select(F.col("id").alias("sitting_id"))
+            .join(latest, on="sitting_id", how="left")
+            .select("sitting_id", gate.alias("gate"),
                     F.coalesce(F.col("sessions"), F.lit(0)).alias("sessions"), "last_expire"))
 
 
-def roster_status(drive_users: DataFrame, user_sessions: DataFrame, as_of: int,
+def roster_status(rosters: DataFrame, user_sessions: DataFrame, as_of: int,
                   page: int = 0, page_size: int = 10) -> DataFrame:
     """Enrolled candidates with their status and the roster size, by email
-    within each drive.  ``page`` > 0 keeps that page of every drive."""
-    r = roster(drive_users)
+    within each sitting.  ``page`` > 0 keeps that page of every sitting."""
+    r = roster(rosters)
     s = one_session(user_sessions).select(*CANDIDATE, "expire")
     out = (r.join(s, on=CANDIDATE, how="left")
            .select(*CANDIDATE, session_status(F.col("expire"), as_of).alias("status")))
-    numbered = positions(out, [F.col("email").asc()], keys=["drive_id"], size_name="roster_size")
+    numbered = positions(out, [F.col("email").asc()], keys=["sitting_id"], size_name="roster_size")
     numbered = numbered.withColumn("page", page_of(F.col("position"), page_size))
     if page > 0:
         numbered = numbered.where(F.col("page") == page)
-    return numbered.select("drive_id", "email", "status", "position", "page",
+    return numbered.select("sitting_id", "email", "status", "position", "page",
                            F.col("roster_size").cast("bigint").alias("roster_size"))
 
 
-def drive_scorecard(drives: DataFrame, drive_users: DataFrame, user_sessions: DataFrame,
+def sitting_scorecard(sittings: DataFrame, rosters: DataFrame, user_sessions: DataFrame,
                     answers: DataFrame, results: DataFrame, as_of: int) -> DataFrame:
-    """Every enrolled candidate of every finished drive with total,
+    """Every enrolled candidate of every finished sitting with total,
     attempted, correct, wrong (attempted - correct), percentage, accuracy,
     status, time taken, restarts and browser switches.
 
     Scores come from the live store when the candidate has live rows, else
     from the archive, else they are zero (``source`` says which).
     """
-    finished = drive_result_gate(drives, user_sessions, as_of).where(F.col("gate") == "finished")
-    r = roster(drive_users).join(finished.select("drive_id"), on="drive_id", how="left_semi")
+    finished = sitting_result_gate(sittings, user_sessions, as_of).where(F.col("gate") == "finished")
+    r = roster(rosters).join(finished.select("sitting_id"), on="sitting_id", how="left_semi")
     scores = prefer_live(candidate_scores(answers), candidate_scores(results), CANDIDATE)
     sess = one_session(user_sessions)
     zero = F.lit(0).cast("bigint")
@@ -122,7 +122,7 @@ def drive_scorecard(drives: DataFrame, drive_users: DataFrame, user_sessions: Da
     attempted = F.coalesce(F.col("attempted"), zero)
     correct = F.coalesce(F.col("correct"), zero)
     return out.select(
-        "drive_id", "email",
+        "sitting_id", "email",
         F.coalesce(F.col("source"), F.lit("none")).alias("source"),
         session_status(F.col("expire"), as_of).alias("status"),
         total.alias("total"), attempted.alias("attempted"), correct.alias("correct"),
@@ -134,14 +134,14 @@ def drive_scorecard(drives: DataFrame, drive_users: DataFrame, user_sessions: Da
         F.coalesce(F.col("browser"), F.lit(0)).alias("browser"))
 
 
-def candidate_pool_breakdown(drives: DataFrame, test_pools: DataFrame, pools: DataFrame,
+def candidate_pool_breakdown(sittings: DataFrame, test_pools: DataFrame, pools: DataFrame,
                              user_sessions: DataFrame, answers: DataFrame, results: DataFrame,
                              as_of: int, archived: bool = False) -> DataFrame:
-    """Per candidate with marks, one row per pool of the drive's test plus
+    """Per candidate with marks, one row per pool of the sitting's test plus
     an overall row (pool_id null).  A pool's total is the configured quota;
-    wrong = attempted - correct.  Live drives are left out unless
+    wrong = attempted - correct.  Live sittings are left out unless
     ``archived``, which reads only the archive."""
-    gate = drive_result_gate(drives, user_sessions, as_of)
+    gate = sitting_result_gate(sittings, user_sessions, as_of)
     if archived:
         per_pool = candidate_pool_scores(results).withColumn("source", F.lit("archive"))
         overall = candidate_scores(results).withColumn("source", F.lit("archive"))
@@ -151,14 +151,14 @@ def candidate_pool_breakdown(drives: DataFrame, test_pools: DataFrame, pools: Da
                                CANDIDATE + ["pool_id"])
         overall = prefer_live(candidate_scores(answers), candidate_scores(results), CANDIDATE)
         allowed = gate.where(F.col("gate") != "ongoing")
-    candidates = overall.select(*CANDIDATE).join(allowed.select("drive_id"), on="drive_id",
+    candidates = overall.select(*CANDIDATE).join(allowed.select("sitting_id"), on="sitting_id",
                                                  how="left_semi")
-    layout = (drives.select(F.col("id").alias("drive_id"), "test_id")
+    layout = (sittings.select(F.col("id").alias("sitting_id"), "test_id")
               .join(test_pools.select("test_id", "pool_id", F.col("no_of_questions").alias("quota")),
                     on="test_id")
               .join(pools.select(F.col("id").alias("pool_id"), F.col("name").alias("pool_name")),
                     on="pool_id", how="left"))
-    rows = (candidates.join(layout, on="drive_id")
+    rows = (candidates.join(layout, on="sitting_id")
             .join(per_pool.select(*CANDIDATE, "pool_id", "attempted", "correct"),
                   on=CANDIDATE + ["pool_id"], how="left"))
     zero = F.lit(0).cast("bigint")
@@ -177,30 +177,30 @@ def candidate_pool_breakdown(drives: DataFrame, test_pools: DataFrame, pools: Da
             .withColumn("accuracy", percent(F.col("correct"), F.col("attempted"))))
 
 
-DRIVE_SCORECARD_SQL = """
-WITH r AS (SELECT DISTINCT drive_id, lower(regexp_replace(user_email, '^\\s+|\\s+$', '', 'g')) AS email
-           FROM drive_users),
+SITTING_SCORECARD_SQL = """
+WITH r AS (SELECT DISTINCT sitting_id, lower(regexp_replace(user_email, '^\\s+|\\s+$', '', 'g')) AS email
+           FROM rosters),
 r2 AS (SELECT * FROM r WHERE email <> ''),
-g AS (SELECT d.id AS drive_id FROM drives d JOIN user_sessions s ON s.drive_id = d.id
+g AS (SELECT d.id AS sitting_id FROM sittings d JOIN user_sessions s ON s.sitting_id = d.id
       GROUP BY d.id HAVING max(s.expire) <= {as_of}),
-live AS (SELECT DISTINCT drive_id FROM user_sessions WHERE expire > {as_of}),
+live AS (SELECT DISTINCT sitting_id FROM user_sessions WHERE expire > {as_of}),
 mark AS (SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY email, drive_id, pool_id, ques_index, source ORDER BY incoming DESC,
+  SELECT *, row_number() OVER (PARTITION BY email, sitting_id, pool_id, ques_index, source ORDER BY incoming DESC,
     updated_at DESC NULLS LAST, created_at DESC NULLS LAST, marked_id DESC NULLS LAST, ques_id DESC, answer_id DESC) AS n
   FROM (SELECT *, 0 AS incoming, 'archive' AS source FROM results
-        UNION ALL SELECT *, 1, CASE WHEN drive_id IN (SELECT drive_id FROM live) THEN 'live' ELSE 'archive' END FROM answers))
+        UNION ALL SELECT *, 1, CASE WHEN sitting_id IN (SELECT sitting_id FROM live) THEN 'live' ELSE 'archive' END FROM answers))
   WHERE n = 1),
 score AS (
-  SELECT drive_id, email, count(ques_id) AS total, count(*) FILTER (WHERE marked_id > 0) AS attempted,
+  SELECT sitting_id, email, count(ques_id) AS total, count(*) FILTER (WHERE marked_id > 0) AS attempted,
          count(*) FILTER (WHERE marked_id = answer_id) AS correct, source
   FROM mark m WHERE source = 'live' OR NOT EXISTS (
-    SELECT 1 FROM mark a WHERE a.source = 'live' AND a.drive_id = m.drive_id AND a.email = m.email)
-  GROUP BY drive_id, email, source),
-sess AS (SELECT drive_id, email,
+    SELECT 1 FROM mark a WHERE a.source = 'live' AND a.sitting_id = m.sitting_id AND a.email = m.email)
+  GROUP BY sitting_id, email, source),
+sess AS (SELECT sitting_id, email,
                 max({'expire': expire, 'start': start, 'time_taken': time_taken, 'restart': restart,
                      'browser': browser}) AS s
-         FROM user_sessions GROUP BY drive_id, email)
-SELECT r2.drive_id, r2.email, coalesce(score.source, 'none') AS source,
+         FROM user_sessions GROUP BY sitting_id, email)
+SELECT r2.sitting_id, r2.email, coalesce(score.source, 'none') AS source,
        CASE WHEN sess.s IS NULL THEN 'Not Started' WHEN sess.s.expire < {as_of} THEN 'Completed'
             ELSE 'Ongoing' END,
        CAST(coalesce(total, 0) AS BIGINT), CAST(coalesce(attempted, 0) AS BIGINT),
@@ -208,7 +208,7 @@ SELECT r2.drive_id, r2.email, coalesce(score.source, 'none') AS source,
        CAST(coalesce(correct, 0) AS DOUBLE) * 100 / greatest(coalesce(total, 0), 1),
        CAST(coalesce(correct, 0) AS DOUBLE) * 100 / greatest(coalesce(attempted, 0), 1),
        coalesce(sess.s.time_taken, 0), coalesce(sess.s.restart, 0), coalesce(sess.s.browser, 0)
-FROM r2 JOIN g ON g.drive_id = r2.drive_id
-LEFT JOIN score ON score.drive_id = r2.drive_id AND score.email = r2.email
-LEFT JOIN sess ON sess.drive_id = r2.drive_id AND sess.email = r2.email
+FROM r2 JOIN g ON g.sitting_id = r2.sitting_id
+LEFT JOIN score ON score.sitting_id = r2.sitting_id AND score.email = r2.email
+LEFT JOIN sess ON sess.sitting_id = r2.sitting_id AND sess.email = r2.email
 """

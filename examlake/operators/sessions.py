@@ -18,52 +18,52 @@ from examlake.operators.scoring import CANDIDATE, one_session, roster
 def distinct_attempts(start_attempts: DataFrame) -> DataFrame:
     """Attempts with redeliveries removed (one row per attempt_id, the
     earliest arrival) and emails trimmed and lower-cased."""
-    first = F.min(F.struct("received_at", "requested_at", "email", "drive_id", "test_id"))
+    first = F.min(F.struct("received_at", "requested_at", "email", "sitting_id", "test_id"))
     return (start_attempts.groupBy("attempt_id").agg(first.alias("a"))
             .select("attempt_id", F.lower(strip_space(F.col("a.email"))).alias("email"),
-                    "a.drive_id", "a.test_id", "a.requested_at", "a.received_at"))
+                    "a.sitting_id", "a.test_id", "a.requested_at", "a.received_at"))
 
 
-def check_eligibility(attempts: DataFrame, tests: DataFrame, drives: DataFrame, drive_users: DataFrame,
+def check_eligibility(attempts: DataFrame, tests: DataFrame, sittings: DataFrame, rosters: DataFrame,
                       test_pools: DataFrame, user_sessions: DataFrame, as_of: int | None = None) -> DataFrame:
-    """Classify each attempt (attempt_id, email, drive_id, test_id,
+    """Classify each attempt (attempt_id, email, sitting_id, test_id,
     requested_at).  The clock is ``as_of`` when given, else the attempt's
-    own request time.  Checks in order: test exists, drive exists, the drive
-    uses that test, the drive has not ended, the email is enrolled, the
+    own request time.  Checks in order: test exists, sitting exists, the sitting
+    uses that test, the sitting has not ended, the email is enrolled, the
     test has questions; then 'start' without a session, 'expired' when the
     session expired before the clock, else 'resume'."""
     clock = F.lit(as_of).cast("bigint") if as_of is not None else F.unix_seconds("requested_at")
     t = tests.select(F.col("id").alias("test_id"), F.col("duration")).withColumn("_test", F.lit(True))
-    d = drives.select(F.col("id").alias("drive_id"), F.col("test_id").alias("drive_test"), "end_time")
+    d = sittings.select(F.col("id").alias("sitting_id"), F.col("test_id").alias("sitting_test"), "end_time")
     quota = test_pools.groupBy("test_id").agg(F.sum("no_of_questions").alias("quota"))
-    enrolled = roster(drive_users).withColumn("_enrolled", F.lit(True))
+    enrolled = roster(rosters).withColumn("_enrolled", F.lit(True))
     sess = one_session(user_sessions).select(*CANDIDATE, "expire")
     a = (attempts.withColumn("clock", clock)
-         .join(t, on="test_id", how="left").join(d, on="drive_id", how="left")
+         .join(t, on="test_id", how="left").join(d, on="sitting_id", how="left")
          .join(quota, on="test_id", how="left").join(enrolled, on=CANDIDATE, how="left")
          .join(sess, on=CANDIDATE, how="left"))
     outcome = (F.when(F.col("_test").isNull(), "test_missing")
-               .when(F.col("end_time").isNull(), "drive_missing")
-               .when(F.col("drive_test") != F.col("test_id"), "test_mismatch")
-               .when(F.col("end_time") < F.col("clock"), "drive_ended")
+               .when(F.col("end_time").isNull(), "sitting_missing")
+               .when(F.col("sitting_test") != F.col("test_id"), "test_mismatch")
+               .when(F.col("end_time") < F.col("clock"), "sitting_ended")
                .when(F.col("_enrolled").isNull(), "not_enrolled")
                .when(F.coalesce(F.col("quota"), F.lit(0)) == 0, "no_questions")
                .when(F.col("expire").isNull(), "start")
                .when(F.col("expire") < F.col("clock"), "expired").otherwise("resume"))
-    return a.select("attempt_id", "email", "drive_id", "test_id", "requested_at", "clock", "duration",
+    return a.select("attempt_id", "email", "sitting_id", "test_id", "requested_at", "clock", "duration",
                     "expire", outcome.alias("outcome"))
 
 
-def question_sample_order(seed: str, drive_id: Column, email: Column, ques_id: Column) -> Column:
+def question_sample_order(seed: str, sitting_id: Column, email: Column, ques_id: Column) -> Column:
     """A reproducible pseudo-random order of a candidate's questions that
     does not depend on how the data is partitioned."""
-    return F.md5(F.concat_ws(":", F.lit(seed), drive_id.cast("string"), email, ques_id.cast("string")))
+    return F.md5(F.concat_ws(":", F.lit(seed), sitting_id.cast("string"), email, ques_id.cast("string")))
 
 
-def assign_questions(candidates: DataFrame, drives: DataFrame, test_pools: DataFrame, questions: DataFrame,
+def assign_questions(candidates: DataFrame, sittings: DataFrame, test_pools: DataFrame, questions: DataFrame,
                      answers: DataFrame, seed: str = "0") -> DataFrame:
-    """Deal questions to (drive_id, email) candidates that have no answer
-    rows yet: per pool of the drive's test, min(quota, bank size) distinct
+    """Deal questions to (sitting_id, email) candidates that have no answer
+    rows yet: per pool of the sitting's test, min(quota, bank size) distinct
     questions of the pool, numbered from 1, with the answer key copied and
     the mark set to 0.
 
@@ -75,15 +75,15 @@ def assign_questions(candidates: DataFrame, drives: DataFrame, test_pools: DataF
     first_listing = Window.partitionBy("test_id", "pool_id").orderBy("id")
     layout = (test_pools.withColumn("_n", F.row_number().over(first_listing)).where(F.col("_n") == 1)
               .select("test_id", "pool_id", F.col("no_of_questions").alias("quota")).where(F.col("quota") > 0))
-    plan = (todo.join(drives.select(F.col("id").alias("drive_id"), "test_id"), on="drive_id")
+    plan = (todo.join(sittings.select(F.col("id").alias("sitting_id"), "test_id"), on="sitting_id")
             .join(layout, on="test_id"))
     bank = questions.groupBy("pool_id").agg(F.collect_list(F.struct(F.col("id").alias("ques_id"), "answer_id")).alias("bank"))
     shuffled = F.array_sort(F.transform("bank", lambda q: F.struct(
-        question_sample_order(seed, F.col("drive_id"), F.col("email"), q["ques_id"]).alias("place"),
+        question_sample_order(seed, F.col("sitting_id"), F.col("email"), q["ques_id"]).alias("place"),
         q["ques_id"].alias("ques_id"), q["answer_id"].alias("answer_id"))))
     dealt = plan.join(broadcast_if_small(bank, 10_000), on="pool_id").select(
-        "email", "drive_id", "pool_id", F.posexplode(F.slice(shuffled, F.lit(1), F.col("quota"))).alias("at", "q"))
-    return dealt.select("email", "drive_id", "pool_id", "q.ques_id", F.lit(0).cast("bigint").alias("marked_id"),
+        "email", "sitting_id", "pool_id", F.posexplode(F.slice(shuffled, F.lit(1), F.col("quota"))).alias("at", "q"))
+    return dealt.select("email", "sitting_id", "pool_id", "q.ques_id", F.lit(0).cast("bigint").alias("marked_id"),
                         "q.answer_id", (F.col("at") + 1).alias("ques_index"), F.current_timestamp().alias("created_at"),
                         F.lit(None).cast("timestamp").alias("updated_at"))
 
@@ -111,11 +111,11 @@ def open_sessions(checked: DataFrame, user_sessions: DataFrame) -> DataFrame:
                          restarts.alias("new_restarts"))
     merged = user_sessions.join(changes.where(~F.col("opened")).select(*CANDIDATE, "new_restarts"),
                                 on=CANDIDATE, how="left")
-    kept = merged.select("email", "drive_id", "expire", "start", "time_taken", "browser",
+    kept = merged.select("email", "sitting_id", "expire", "start", "time_taken", "browser",
                          (F.col("restart") + F.coalesce(F.col("new_restarts"), F.lit(0))).cast("int")
                          .alias("restart"))
     fresh = changes.where(F.col("opened")).select(
-        "email", "drive_id", "expire", "start", "time_taken", F.lit(0).alias("browser"),
+        "email", "sitting_id", "expire", "start", "time_taken", F.lit(0).alias("browser"),
         F.col("new_restarts").cast("int").alias("restart"))
     return kept.unionByName(fresh)
 

@@ -21,13 +21,14 @@ def validate_questions(questions: DataFrame, question_options: DataFrame) -> Dat
 
     Rules in order: an 'images' question needs an image URL; then, option by
     option in id order, an 'images' option needs a URL and any other option
-    must not repeat the value of an earlier option (exact comparison); last,
+    must not repeat the value of an earlier one of these (exact comparison); last,
     exactly one option is marked correct.
     """
+    text = F.col("type") != "images"
     same_value = Window.partitionBy("ques_id", "value")
     opts = (question_options
             .select("id", "ques_id", "type", "value", "image_url", "is_correct")
-            .withColumn("first_with_value", F.min("id").over(same_value))
+            .withColumn("first_with_value", F.min(F.when(text, F.col("id"))).over(same_value))
             .withColumn("fail", F.when((F.col("type") == "images") & (F.col("image_url") == ""),
                                        "option_image_missing")
                         .when((F.col("type") != "images") & (F.col("first_with_value") < F.col("id")),
@@ -89,7 +90,7 @@ VALIDATE_QUESTIONS_SQL = """
 WITH o AS (
   SELECT id, ques_id, is_correct,
          CASE WHEN type = 'images' AND image_url = '' THEN 'option_image_missing'
-              WHEN type <> 'images' AND min(id) OVER (PARTITION BY ques_id, value) < id
+              WHEN type <> 'images' AND min(id) FILTER (WHERE type <> 'images') OVER (PARTITION BY ques_id, value) < id
                 THEN 'duplicate_value' END AS fail
   FROM question_options),
 per AS (

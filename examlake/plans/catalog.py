@@ -67,7 +67,7 @@ def rename_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome of every rename request, and how many rows elsewhere get the new id."""
     t = load_tables(spark, base_dir)
     tables = {name: t.get(name) for name in ("pools", "tests", "job_teams", "questions", "test_pools", "answers", "results",
-                                             "drives", "start_attempts", "jobs")}
+                                             "sittings", "start_attempts", "jobs")}
     report = entities.check_renames(tables, t.rename_requests)
     held = None
     for kind, places in entities.REFERENCES.items():
@@ -84,7 +84,7 @@ def rename_entities(spark: SparkSession, base_dir: str) -> DataFrame:
 def delete_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome of every deletion request."""
     t = load_tables(spark, base_dir)
-    tables = {name: t.get(name) for name in ("pools", "tests", "drives", "test_pools", "drive_users")}
+    tables = {name: t.get(name) for name in ("pools", "tests", "sittings", "test_pools", "rosters")}
     return entities.delete_entities(tables, t.delete_requests)["report"]
 
 

@@ -26,12 +26,12 @@ def export_questions_csv(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def export_results_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        as_of: int = 1719792000) -> DataFrame:
-    """Write the results sheet of every drive that is not live, one folder
-    per drive, and return what was written, read back."""
+    """Write the results sheet of every sitting that is not live, one folder
+    per sitting, and return what was written, read back."""
     from examlake.operators import reports
     t = load_tables(spark, base_dir)
     marks = current_marks(t.answers, t.results, t.user_sessions, as_of)
-    sheet = reports.results_sheet(t.drives, t.drive_users, t.user_sessions, marks.answers, marks.results, as_of)
+    sheet = reports.results_sheet(t.sittings, t.rosters, t.user_sessions, marks.answers, marks.results, as_of)
     target = out_dir or scratch_path(spark, f"results-export-{uuid.uuid4().hex}")
     reports.export_results_csv(sheet, target)
     return spark.read.options(header="true", escape='"', multiLine="true").csv(target)
@@ -39,12 +39,12 @@ def export_results_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def export_pool_toppers_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             as_of: int = 1719792000) -> DataFrame:
-    """Write the pool toppers sheet of every drive that is not live and
+    """Write the pool toppers sheet of every sitting that is not live and
     return what was written, read back."""
     from examlake.operators import reports
     t = load_tables(spark, base_dir)
     marks = current_marks(t.answers, t.results, t.user_sessions, as_of)
-    sheet = reports.toppers_sheet(t.drives, t.user_sessions, marks.answers, marks.results, as_of)
+    sheet = reports.toppers_sheet(t.sittings, t.user_sessions, marks.answers, marks.results, as_of)
     target = out_dir or scratch_path(spark, f"toppers-export-{uuid.uuid4().hex}")
     reports.export_pool_toppers_csv(sheet, target)
     return spark.read.options(header="true", escape='"', multiLine="true").csv(target)

@@ -1,4 +1,4 @@
-"""Result, rollup, ranking and drive jobs over one data folder.
+"""Result, rollup, ranking and sitting jobs over one data folder.
 
 ``AS_OF`` is the clock of a run; every job takes it as an
 argument so that reruns are reproducible.  Dashboards read the rollup that
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.operators import drives as drv
+from examlake.operators import sittings as st
 from examlake.operators import maintenance as mt
 from examlake.operators import rankings as rk
 from examlake.operators import rollups as ro
@@ -32,25 +32,25 @@ def snapshot_cut_offs(as_of: int = AS_OF) -> list[int]:
 @dataclass
 class Refreshed:
     tables: Tables
-    drives: DataFrame
-    drive_users: DataFrame
+    sittings: DataFrame
+    rosters: DataFrame
     user_sessions: DataFrame
     answers: DataFrame
     results: DataFrame
     pool_analytical: DataFrame
-    drive_analytical: DataFrame
+    sitting_analytical: DataFrame
 
 
 def refreshed(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> Refreshed:
     """The scheduled refresh as one plan: purge orphans, backfill sessions,
-    archive the answers of drives that are not live and roll up."""
+    archive the answers of sittings that are not live and roll up."""
     t = load_tables(spark, base_dir)
-    p = mt.purge_orphans(t.tests, t.drives, t.drive_users, t.user_sessions, t.answers, t.results)
-    sessions = mt.backfill_sessions(p.user_sessions, p.drives, t.tests)
+    p = mt.purge_orphans(t.tests, t.sittings, t.rosters, t.user_sessions, t.answers, t.results)
+    sessions = mt.backfill_sessions(p.user_sessions, p.sittings, t.tests)
     arch = mt.archive_answers(p.answers, p.results, sessions, as_of)
-    roll = mt.refresh_rollups(arch.results, t.pools, p.drives)
-    return Refreshed(t, p.drives, p.drive_users, sessions, arch.answers, arch.results,
-                     roll.pool_analytical, roll.drive_analytical)
+    roll = mt.refresh_rollups(arch.results, t.pools, p.sittings)
+    return Refreshed(t, p.sittings, p.rosters, sessions, arch.answers, arch.results,
+                     roll.pool_analytical, roll.sitting_analytical)
 
 
 # -- scores and scorecards -------------------------------------------------
@@ -70,27 +70,27 @@ def candidate_pool_scores(spark: SparkSession, base_dir: str, as_of: int = AS_OF
                           sc.CANDIDATE + ["pool_id"])
 
 
-def drive_result_gate(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
+def sitting_result_gate(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return sc.drive_result_gate(t.drives, t.user_sessions, as_of)
+    return sc.sitting_result_gate(t.sittings, t.user_sessions, as_of)
 
 
 def roster_status(spark: SparkSession, base_dir: str, as_of: int = AS_OF, page: int = 0) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return sc.roster_status(t.drive_users, t.user_sessions, as_of, page)
+    return sc.roster_status(t.rosters, t.user_sessions, as_of, page)
 
 
-def drive_scorecard(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
+def sitting_scorecard(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
     t = load_tables(spark, base_dir)
     m = _marks(t, as_of)
-    return sc.drive_scorecard(t.drives, t.drive_users, t.user_sessions, m.answers, m.results, as_of)
+    return sc.sitting_scorecard(t.sittings, t.rosters, t.user_sessions, m.answers, m.results, as_of)
 
 
 def candidate_pool_breakdown(spark: SparkSession, base_dir: str, as_of: int = AS_OF,
                              archived: bool = False) -> DataFrame:
     t = load_tables(spark, base_dir)
     m = _marks(t, as_of)
-    return sc.candidate_pool_breakdown(t.drives, t.test_pools, t.pools, t.user_sessions, m.answers,
+    return sc.candidate_pool_breakdown(t.sittings, t.test_pools, t.pools, t.user_sessions, m.answers,
                                        m.results, as_of, archived)
 
 
@@ -100,32 +100,32 @@ def pool_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return refreshed(spark, base_dir).pool_analytical
 
 
-def drive_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return refreshed(spark, base_dir).drive_analytical
+def sitting_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refreshed(spark, base_dir).sitting_analytical
 
 
-def drive_avg_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ro.drive_avg_time(refreshed(spark, base_dir).user_sessions)
+def sitting_avg_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ro.sitting_avg_time(refreshed(spark, base_dir).user_sessions)
 
 
-def drive_answer_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.drive_answer_mix(refreshed(spark, base_dir).pool_analytical)
+def sitting_answer_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rk.sitting_answer_mix(refreshed(spark, base_dir).pool_analytical)
 
 
 def pool_answer_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return rk.pool_answer_mix(refreshed(spark, base_dir).pool_analytical)
 
 
-def drive_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ro.drive_histogram(refreshed(spark, base_dir).drive_analytical)
+def sitting_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ro.sitting_histogram(refreshed(spark, base_dir).sitting_analytical)
 
 
 def pool_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return ro.pool_histogram(refreshed(spark, base_dir).pool_analytical)
 
 
-def drive_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.drive_rank(refreshed(spark, base_dir).pool_analytical)
+def sitting_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rk.sitting_rank(refreshed(spark, base_dir).pool_analytical)
 
 
 def pool_rank(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,49 +134,49 @@ def pool_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _history(spark, base_dir, as_of=AS_OF) -> mt.Snapshots:
     r = refreshed(spark, base_dir, as_of)
-    return mt.snapshot_history(r.results, r.tables.pools, r.drives, snapshot_cut_offs(as_of))
+    return mt.snapshot_history(r.results, r.tables.pools, r.sittings, snapshot_cut_offs(as_of))
 
 
-def drive_rank_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.rank_trend(_history(spark, base_dir).drive_rank, "drive_id")
+def sitting_rank_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rk.rank_trend(_history(spark, base_dir).sitting_rank, "sitting_id")
 
 
 def pool_rank_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return rk.rank_trend(_history(spark, base_dir).pool_rank, "pool_id")
 
 
-def drive_histogram_compare(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.histogram_compare(_history(spark, base_dir).drive_week, "drive_id")
+def sitting_histogram_compare(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rk.histogram_compare(_history(spark, base_dir).sitting_week, "sitting_id")
 
 
 def pool_histogram_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     return rk.histogram_compare(_history(spark, base_dir).pool_week, "pool_id")
 
 
-def drive_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+def sitting_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     r = refreshed(spark, base_dir)
-    hist = mt.snapshot_history(r.results, r.tables.pools, r.drives, snapshot_cut_offs())
-    return rk.drive_leaderboard(r.pool_analytical, r.drives, hist.drive_rank, ro.drive_avg_time(r.user_sessions))
+    hist = mt.snapshot_history(r.results, r.tables.pools, r.sittings, snapshot_cut_offs())
+    return rk.sitting_leaderboard(r.pool_analytical, r.sittings, hist.sitting_rank, ro.sitting_avg_time(r.user_sessions))
 
 
 def pool_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     r = refreshed(spark, base_dir)
-    hist = mt.snapshot_history(r.results, r.tables.pools, r.drives, snapshot_cut_offs())
+    hist = mt.snapshot_history(r.results, r.tables.pools, r.sittings, snapshot_cut_offs())
     return rk.pool_leaderboard(r.pool_analytical, r.tables.pools, hist.pool_rank)
 
 
-def drive_top10(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.drive_top10(refreshed(spark, base_dir).pool_analytical)
+def sitting_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rk.sitting_top10(refreshed(spark, base_dir).pool_analytical)
 
 
-def drive_pool_top10(spark: SparkSession, base_dir: str) -> DataFrame:
+def sitting_pool_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     r = refreshed(spark, base_dir)
-    return rk.drive_pool_top10(r.pool_analytical, r.drives, r.tables.test_pools, r.tables.pools)
+    return rk.sitting_pool_top10(r.pool_analytical, r.sittings, r.tables.test_pools, r.tables.pools)
 
 
-def drive_candidates_page(spark: SparkSession, base_dir: str, page: int = 0) -> DataFrame:
+def sitting_candidates_page(spark: SparkSession, base_dir: str, page: int = 0) -> DataFrame:
     r = refreshed(spark, base_dir)
-    return rk.drive_candidates_page(r.pool_analytical, r.user_sessions, page)
+    return rk.sitting_candidates_page(r.pool_analytical, r.user_sessions, page)
 
 
 def pool_candidates_page(spark: SparkSession, base_dir: str, page: int = 0) -> DataFrame:
@@ -197,20 +197,20 @@ def purge_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts per table after the purge (the purged tables themselves
     come from operators.maintenance.purge_orphans)."""
     t = load_tables(spark, base_dir)
-    p = mt.purge_orphans(t.tests, t.drives, t.drive_users, t.user_sessions, t.answers, t.results)
-    parts = [df.select(F.lit(name).alias("table"), F.col("drive_id")) for name, df in
-             (("drive_users", p.drive_users), ("user_sessions", p.user_sessions), ("answers", p.answers),
+    p = mt.purge_orphans(t.tests, t.sittings, t.rosters, t.user_sessions, t.answers, t.results)
+    parts = [df.select(F.lit(name).alias("table"), F.col("sitting_id")) for name, df in
+             (("rosters", p.rosters), ("user_sessions", p.user_sessions), ("answers", p.answers),
               ("results", p.results))]
-    parts.append(p.drives.select(F.lit("drives").alias("table"), F.col("id").alias("drive_id")))
+    parts.append(p.sittings.select(F.lit("sittings").alias("table"), F.col("id").alias("sitting_id")))
     out = parts[0]
     for df in parts[1:]:
         out = out.unionByName(df)
-    return out.groupBy("table", "drive_id").agg(F.count(F.lit(1)).alias("rows"))
+    return out.groupBy("table", "sitting_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def backfill_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return mt.backfill_sessions(t.user_sessions, t.drives, t.tests)
+    return mt.backfill_sessions(t.user_sessions, t.sittings, t.tests)
 
 
 def archive_answers(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
@@ -222,46 +222,46 @@ def archive_answers(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> D
 
 
 def append_snapshots(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
-    """The drive and pool rank snapshots taken at ``as_of``, in one table
+    """The sitting and pool rank snapshots taken at ``as_of``, in one table
     tagged by ``kind``."""
     r = refreshed(spark, base_dir, as_of)
-    snap = mt.take_snapshots(mt.Rollups(r.pool_analytical, r.drive_analytical), as_of)
-    return (snap.drive_rank.select(F.lit("drive").alias("kind"), F.col("drive_id").cast("string").alias("id"),
+    snap = mt.take_snapshots(mt.Rollups(r.pool_analytical, r.sitting_analytical), as_of)
+    return (snap.sitting_rank.select(F.lit("sitting").alias("kind"), F.col("sitting_id").cast("string").alias("id"),
                                    "ranking", "calculated_at")
             .unionByName(snap.pool_rank.select(F.lit("pool").alias("kind"), F.col("pool_id").alias("id"),
                                                "ranking", "calculated_at")))
 
 
-# -- drives ----------------------------------------------------------------
+# -- sittings ----------------------------------------------------------------
 
-def drive_details(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
+def sitting_details(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return drv.drive_details(t.drives, t.colleges, as_of)
+    return st.sitting_details(t.sittings, t.colleges, as_of)
 
 
-def drive_list(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
+def sitting_list(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return drv.drive_list(t.drives, t.drive_users, as_of)
+    return st.sitting_list(t.sittings, t.rosters, as_of)
 
 
-def drive_summary(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
+def sitting_summary(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return ro.drive_summary(t.drives, t.colleges, t.drive_users, t.user_sessions, as_of)
+    return ro.sitting_summary(t.sittings, t.colleges, t.rosters, t.user_sessions, as_of)
 
 
-def pending_drives(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
+def pending_sittings(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return drv.pending_drives(t.drives, t.colleges, t.drive_users, t.user_sessions, as_of)
+    return st.pending_sittings(t.sittings, t.colleges, t.rosters, t.user_sessions, as_of)
 
 
 def completed_tests(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return drv.completed_tests(t.drives, t.tests, t.user_sessions, as_of)
+    return st.completed_tests(t.sittings, t.tests, t.user_sessions, as_of)
 
 
 def build_invitations(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
-    return drv.build_invitations(t.drives, t.colleges, t.drive_users)
+    return st.build_invitations(t.sittings, t.colleges, t.rosters)
 
 
 # -- sittings --------------------------------------------------------------
@@ -269,7 +269,7 @@ def build_invitations(spark: SparkSession, base_dir: str) -> DataFrame:
 def check_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
     from examlake.operators import sessions as ss
     t = load_tables(spark, base_dir)
-    return ss.check_eligibility(ss.distinct_attempts(t.start_attempts), t.tests, t.drives, t.drive_users,
+    return ss.check_eligibility(ss.distinct_attempts(t.start_attempts), t.tests, t.sittings, t.rosters,
                                 t.test_pools, t.user_sessions)
 
 
@@ -279,7 +279,7 @@ def _replayed_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
     from examlake.operators import sessions as ss
     from examlake.sources.tables import empty_table
     t = load_tables(spark, base_dir)
-    return ss.check_eligibility(ss.distinct_attempts(t.start_attempts), t.tests, t.drives, t.drive_users,
+    return ss.check_eligibility(ss.distinct_attempts(t.start_attempts), t.tests, t.sittings, t.rosters,
                                 t.test_pools, empty_table(spark, "user_sessions"))
 
 
@@ -290,7 +290,7 @@ def assign_questions(spark: SparkSession, base_dir: str, seed: str = "0") -> Dat
     from examlake.sources.tables import empty_table
     t = load_tables(spark, base_dir)
     starts = _replayed_attempts(spark, base_dir).where(F.col("outcome") == "start")
-    return ss.assign_questions(starts, t.drives, t.test_pools, t.questions, empty_table(spark, "answers"), seed)
+    return ss.assign_questions(starts, t.sittings, t.test_pools, t.questions, empty_table(spark, "answers"), seed)
 
 
 def open_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from examlake.plans.results import AS_OF
 from examlake.session import scratch_path
-from examlake.sources.tables import load_tables, schema_of
+from examlake.sources.tables import load_tables, stream_table
 from examlake.streaming import rollups as stream_rollups
 from examlake.streaming import sessions as stream_sessions
 
@@ -20,11 +20,9 @@ def stream_sessions_job(spark: SparkSession, base_dir: str, out_dir: str | None
     final session of every candidate (the last update per key)."""
     t = load_tables(spark, base_dir)
     work = out_dir or scratch_path(spark, f"session-stream-{uuid.uuid4().hex}")
-    source = os.path.join(base_dir, "start_attempts*.parquet")
-    attempts = spark.readStream.schema(schema_of("start_attempts")).parquet(source)
-    attempts = attempts.select("attempt_id", F.lower(F.trim("email")).alias("email"), "drive_id", "test_id",
+    attempts = stream_table(spark, base_dir, "start_attempts").select("attempt_id", F.lower(F.trim("email")).alias("email"), "sitting_id", "test_id",
                                "requested_at", "received_at")
-    plan = stream_sessions.session_updates(attempts, t.tests, t.drives, t.drive_users, t.test_pools)
+    plan = stream_sessions.session_updates(attempts, t.tests, t.sittings, t.rosters, t.test_pools)
     updates = os.path.join(work, "updates")
 
     def append(df, epoch_id):
@@ -33,7 +31,7 @@ def stream_sessions_job(spark: SparkSession, base_dir: str, out_dir: str | None
          .option("checkpointLocation", os.path.join(work, "checkpoint")).trigger(availableNow=True).start())
     q.awaitTermination()
     out = spark.read.parquet(updates)
-    latest = Window.partitionBy("drive_id", "email").orderBy(F.col("epoch").desc())
+    latest = Window.partitionBy("sitting_id", "email").orderBy(F.col("epoch").desc())
     return out.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n", "epoch")
 
 
@@ -43,7 +41,7 @@ def stream_rollups_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     through the incremental refresh and return the per-pool rollup."""
     t = load_tables(spark, base_dir)
     work = out_dir or scratch_path(spark, f"rollup-stream-{uuid.uuid4().hex}")
-    state = stream_rollups.RollupState(os.path.join(work, "state"), t.user_sessions, t.pools, t.drives, as_of)
+    state = stream_rollups.RollupState(os.path.join(work, "state"), t.user_sessions, t.pools, t.sittings, as_of)
     state.bootstrap(t.results)
     stream_rollups.stream_rollups(spark, os.path.join(base_dir, "answers*.parquet"), state,
                                   os.path.join(work, "checkpoint"))

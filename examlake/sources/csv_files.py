@@ -211,26 +211,26 @@ def import_questions_csv(spark: SparkSession, path: str, pools: DataFrame, quest
 
 # -- rosters ----------------------------------------------------------------
 
-def import_roster_csv(spark: SparkSession, path: str, drive_users: DataFrame,
-                      drive_id: int | None = None) -> DataFrame:
+def import_roster_csv(spark: SparkSession, path: str, rosters: DataFrame,
+                      sitting_id: int | None = None) -> DataFrame:
     """Read roster files (email in column 0, other columns ignored).  The
-    drive is ``drive_id`` or, without it, the file's ``drive_id=<id>``
+    sitting is ``sitting_id`` or, without it, the file's ``sitting_id=<id>``
     folder.  Per data record: 'blank', 'invalid' (checked on the
     lower-cased, untrimmed text), 'duplicate' (an earlier record for the
-    drive, or already enrolled), else 'loaded' with the lower-cased email."""
-    rows = read_positional(spark, path, 1, base_path=None if drive_id is not None else path)
+    sitting, or already enrolled), else 'loaded' with the lower-cased email."""
+    rows = read_positional(spark, path, 1, base_path=None if sitting_id is not None else path)
     rows = rows.where(F.col("record") > 1)
-    drive = F.lit(drive_id).cast("bigint") if drive_id is not None else F.col("drive_id").cast("bigint")
-    rows = rows.select("file", "record", drive.alias("drive_id"), F.col("c0").alias("raw"),
+    sitting = F.lit(sitting_id).cast("bigint") if sitting_id is not None else F.col("sitting_id").cast("bigint")
+    rows = rows.select("file", "record", sitting.alias("sitting_id"), F.col("c0").alias("raw"),
                        F.lower(F.col("c0")).alias("email"))
     rows = rows.withColumn("_n", F.row_number().over(
-        Window.partitionBy("drive_id", "email").orderBy("file", "record")))
-    enrolled = (drive_users.select("drive_id", F.lower(F.trim("user_email")).alias("email")).distinct()
+        Window.partitionBy("sitting_id", "email").orderBy("file", "record")))
+    enrolled = (rosters.select("sitting_id", F.lower(F.trim("user_email")).alias("email")).distinct()
                 .withColumn("_in", F.lit(True)))
-    rows = rows.join(enrolled, on=["drive_id", "email"], how="left")
+    rows = rows.join(enrolled, on=["sitting_id", "email"], how="left")
     outcome = (F.when(F.col("raw") == "", "blank").when(~is_valid_email(F.col("email")), "invalid")
                .when((F.col("_n") > 1) | F.col("_in").isNotNull(), "duplicate").otherwise("loaded"))
-    return rows.select("file", "record", "drive_id", "email", outcome.alias("outcome"))
+    return rows.select("file", "record", "sitting_id", "email", outcome.alias("outcome"))
 
 
 # -- result exports ---------------------------------------------------------

@@ -24,7 +24,7 @@ RECORD_SCHEMAS: dict[str, str] = {
                  "options ARRAY<STRUCT<value: STRING, type: STRING, images_url: STRING, is_correct: BOOLEAN>>"),
     "test": ("name STRING, duration STRING, totalQuestions INT, "
              "pools ARRAY<STRUCT<poolName: STRING, poolId: STRING, totalQuestions: INT, noOfQuestions: INT>>"),
-    "drive": ("type STRING, name STRING, test_id STRING, start STRING, end STRING, startStr STRING, "
+    "sitting": ("type STRING, name STRING, test_id STRING, start STRING, end STRING, startStr STRING, "
               "endStr STRING, college_id STRING"),
     "enrolment": "email STRING",
 }
@@ -37,7 +37,7 @@ REQUIRED: dict[str, list[str]] = {
     "pool": ["name"],
     "question": ["title", "type", "options"],
     "test": ["name", "duration", "pools"],
-    "drive": ["type", "name", "test_id", "start", "end"],
+    "sitting": ["type", "name", "test_id", "start", "end"],
     "enrolment": ["email"],
 }
 NESTED_REQUIRED = {"question": ("options", ["value", "type"]), "test": ("pools", ["poolId", "noOfQuestions"])}
@@ -98,9 +98,3 @@ def ingest_json(spark: SparkSession, path: str) -> DataFrame:
     numbered = number_rows(raw, "line")
     parsed = parse_records(numbered.select("file", "line", F.col("kind").cast("string").alias("kind"), "value"))
     return parsed.select("file", "line", "kind", F.col("reason").isNull().alias("valid"), "reason", "record")
-
-
-def typed_records(report: DataFrame, kind: str) -> DataFrame:
-    """The good records of one kind as typed columns."""
-    return (report.where((F.col("kind") == kind) & F.col("valid"))
-            .select("file", "line", F.from_json("record", RECORD_SCHEMAS[kind]).alias("r")).select("file", "line", "r.*"))

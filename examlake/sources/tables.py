@@ -11,7 +11,6 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _AUDIT = "created_at TIMESTAMP, updated_at TIMESTAMP"
@@ -25,73 +24,76 @@ SCHEMAS: dict[str, str] = {
     "tests": f"id STRING, name STRING, date BIGINT, duration BIGINT, {_AUDIT}",
     "test_pools": f"id BIGINT, test_id STRING, pool_id STRING, no_of_questions INT, {_AUDIT}",
     "colleges": f"id STRING, name STRING, location STRING, {_AUDIT}",
-    "drives": ("id BIGINT, name STRING, type STRING, test_id STRING, college_id STRING, "
+    "sittings": ("id BIGINT, name STRING, type STRING, test_id STRING, college_id STRING, "
                "start_time BIGINT, end_time BIGINT, start_str STRING, end_str STRING, " + _AUDIT),
-    "drive_users": f"drive_id BIGINT, user_email STRING, {_AUDIT}",
-    "user_sessions": ("email STRING, drive_id BIGINT, expire BIGINT, start BIGINT, time_taken BIGINT, "
+    "rosters": f"sitting_id BIGINT, user_email STRING, {_AUDIT}",
+    "user_sessions": ("email STRING, sitting_id BIGINT, expire BIGINT, start BIGINT, time_taken BIGINT, "
                       "browser INT, restart INT"),
-    "answers": ("email STRING, drive_id BIGINT, pool_id STRING, ques_id BIGINT, marked_id BIGINT, "
+    "answers": ("email STRING, sitting_id BIGINT, pool_id STRING, ques_id BIGINT, marked_id BIGINT, "
                 f"answer_id BIGINT, ques_index INT, {_AUDIT}"),
-    "results": ("email STRING, drive_id BIGINT, pool_id STRING, ques_id BIGINT, marked_id BIGINT, "
+    "results": ("email STRING, sitting_id BIGINT, pool_id STRING, ques_id BIGINT, marked_id BIGINT, "
                 f"answer_id BIGINT, ques_index INT, {_AUDIT}"),
-    "start_attempts": ("attempt_id BIGINT, email STRING, drive_id BIGINT, test_id STRING, "
+    "start_attempts": ("attempt_id BIGINT, email STRING, sitting_id BIGINT, test_id STRING, "
                        "requested_at TIMESTAMP, received_at TIMESTAMP"),
     "job_teams": f"id STRING, name STRING, description STRING, {_AUDIT}",
     "jobs": ("id STRING, name STRING, summary STRING, location STRING, body STRING, team_id STRING, "
              f"team_name STRING, skills ARRAY<STRING>, {_AUDIT}"),
     "rename_requests": "request_id BIGINT, kind STRING, entity_id STRING, new_name STRING, requested_at TIMESTAMP",
     "delete_requests": "request_id BIGINT, kind STRING, entity_id STRING, sitting_id BIGINT, requested_at TIMESTAMP",
-    "pool_analytical": ("email STRING, drive_id BIGINT, pool_id STRING, pool_total_question BIGINT, "
+    "pool_analytical": ("email STRING, sitting_id BIGINT, pool_id STRING, pool_total_question BIGINT, "
                         "pool_total_attempted BIGINT, pool_total_correct BIGINT, "
                         "pool_percentage DOUBLE, pool_accuracy DOUBLE"),
-    "drive_analytical": "email STRING, drive_id BIGINT, accuracy DOUBLE",
-    "drive_rank": "drive_id BIGINT, ranking BIGINT, calculated_at TIMESTAMP",
+    "sitting_analytical": "email STRING, sitting_id BIGINT, accuracy DOUBLE",
+    "sitting_rank": "sitting_id BIGINT, ranking BIGINT, calculated_at TIMESTAMP",
     "pool_rank": "pool_id STRING, ranking BIGINT, calculated_at TIMESTAMP",
-    "drive_week": ("drive_id BIGINT, total BIGINT, twenty BIGINT, forty BIGINT, sixty BIGINT, "
+    "sitting_week": ("sitting_id BIGINT, total BIGINT, twenty BIGINT, forty BIGINT, sixty BIGINT, "
                    "eighty BIGINT, hundred BIGINT, calculated_at TIMESTAMP"),
     "pool_week": ("pool_id STRING, total BIGINT, twenty BIGINT, forty BIGINT, sixty BIGINT, "
                   "eighty BIGINT, hundred BIGINT, calculated_at TIMESTAMP"),
 }
 
-# Tables whose keys are listed by the caller in scan_table.
-KEY_COLUMNS: dict[str, list[str]] = {
-    "pools": ["id"], "questions": ["id"], "question_options": ["id"], "tests": ["id"],
-    "test_pools": ["id"], "colleges": ["id"], "drives": ["id"], "job_teams": ["id"], "jobs": ["id"],
-    "drive_users": ["drive_id", "user_email"], "user_sessions": ["drive_id", "email"],
-    "answers": ["email", "drive_id", "pool_id", "ques_index"],
-    "results": ["email", "drive_id", "pool_id", "ques_index"],
-}
+# Names under which two tables and the key of a sitting are stored.
+STORED_TABLES = {"sittings": "drives", "rosters": "drive_users"}
+STORED_SITTING = "drive_id"
+KEYED_BY_SITTING = ("rosters", "user_sessions", "answers", "results", "start_attempts")
 
 
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+def stored_schema(name: str) -> StructType:
+    """The schema of a table's files."""
+    ddl = SCHEMAS[name]
+    return StructType.fromDDL(ddl.replace("sitting_id ", f"{STORED_SITTING} ") if name in KEYED_BY_SITTING else ddl)
+
+
+def stored_path(base_dir: str, name: str, ending: str = ".parquet") -> str:
+    return os.path.join(base_dir, f"{STORED_TABLES.get(name, name)}{ending}")
+
+
+def with_library_names(df: DataFrame) -> DataFrame:
+    """Rows as stored, with the sitting key under the name that the library uses."""
+    return df.withColumnRenamed(STORED_SITTING, "sitting_id")
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schema_of(name))
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` (file or folder) with its fixed schema.
+    """Read a table (file or folder) of ``base_dir`` with its fixed schema.
 
     Columns of the schema that the files lack read as null, so older files
     and narrower extracts still load.
     """
-    path = os.path.join(base_dir, f"{name}.parquet")
-    return spark.read.schema(schema_of(name)).parquet(path)
-
+    return with_library_names(spark.read.schema(stored_schema(name)).parquet(stored_path(base_dir, name)))
 
-def scan_table(df: DataFrame, name: str, keys: DataFrame | None = None) -> DataFrame:
-    """A table whole or restricted to the keys listed in ``keys``.
 
-    ``keys`` holds the key columns of the table; a left-semi join keeps the
-    matching rows without duplicating them, and Spark broadcasts the key list
-    when its size is under the broadcast threshold.
-    """
-    if keys is None:
-        return df
-    cols = KEY_COLUMNS[name]
-    return df.join(keys.select(*cols).dropDuplicates(), on=cols, how="left_semi")
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
+    """The files of a table as a stream; new files named after the table are picked up."""
+    return with_library_names(spark.readStream.schema(stored_schema(name)).option("maxFilesPerTrigger", files_per_trigger)
+                              .parquet(stored_path(base_dir, name, "*.parquet")))
 
 
 @dataclass
@@ -115,10 +117,3 @@ class Tables:
 
 def load_tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
-
-
-def with_literal(df: DataFrame, **values) -> DataFrame:
-    """Attach constant columns (for example a snapshot time)."""
-    for key, value in values.items():
-        df = df.withColumn(key, F.lit(value))
-    return df

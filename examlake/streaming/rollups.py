@@ -2,17 +2,17 @@
 
 Answer rows arrive as files.  Each micro-batch (``foreachBatch``):
 
-1. adds the rows to a pending store, and moves the pending rows of drives
+1. adds the rows to a pending store, and moves the pending rows of sittings
    that are not live into the archive - one open session holds back its
-   whole drive, exactly like the scheduled archive run;
-2. rewrites only the ``drive_id`` partitions of the archive it touched,
+   whole sitting, exactly like the scheduled archive run;
+2. rewrites only the ``sitting_id`` partitions of the archive it touched,
    merging by the mark key (the arriving row wins, so a late row overwrites
    the archived one and is never dropped);
-3. recomputes the per-pool and per-drive rollups of those drives only.
+3. recomputes the per-pool and per-sitting rollups of those sittings only.
 
 Intermediate results are written with ``checkpoint()`` to the session's
 shared checkpoint folder before a partition they were read from is
-overwritten, and every write is keyed by the batch's drives, so replaying a
+overwritten, and every write is keyed by the batch's sittings, so replaying a
 batch after a failure gives the same tables.
 """
 
@@ -23,8 +23,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.operators.maintenance import MARK_COLUMNS, latest_per_key, live_drives
-from examlake.operators.rollups import drive_rollup, pool_rollup
+from examlake.operators.maintenance import MARK_COLUMNS, latest_per_key, live_sittings
+from examlake.operators.rollups import sitting_rollup, pool_rollup
 from examlake.session import checkpoint_dir
 from examlake.sources.tables import empty_table, schema_of
 
@@ -42,42 +42,42 @@ def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
     return empty_table(spark, name)
 
 
-def _overwrite_drives(df: DataFrame, path: str) -> None:
-    """Replace the drive_id partitions present in ``df``; others stay."""
+def _overwrite_sittings(df: DataFrame, path: str) -> None:
+    """Replace the sitting_id partitions present in ``df``; others stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("drive_id").parquet(path))
+     .partitionBy("sitting_id").parquet(path))
 
 
 class RollupState:
     """Folders of one incremental rollup: pending, results, pool_analytical,
-    drive_analytical (each partitioned by drive_id)."""
+    sitting_analytical (each partitioned by sitting_id)."""
 
-    def __init__(self, state_dir: str, user_sessions: DataFrame, pools: DataFrame, drives: DataFrame,
+    def __init__(self, state_dir: str, user_sessions: DataFrame, pools: DataFrame, sittings: DataFrame,
                  as_of: int):
         self.state_dir = state_dir
         self.user_sessions = user_sessions
         self.pools = pools
-        self.drives = drives
+        self.sittings = sittings
         self.as_of = as_of
 
     def path(self, name: str) -> str:
         return os.path.join(self.state_dir, name)
 
     def bootstrap(self, results: DataFrame) -> None:
-        """Start from an existing archive: store it by drive and roll it up."""
+        """Start from an existing archive: store it by sitting and roll it up."""
         spark = results.sparkSession
         checkpoint_dir(spark)
         archive = latest_per_key(results.select(*MARK_COLUMNS)).checkpoint()
-        _overwrite_drives(archive, self.path("results"))
+        _overwrite_sittings(archive, self.path("results"))
         self._roll(archive)
 
-    def _roll(self, archive_of_drives: DataFrame) -> None:
-        pa = (pool_rollup(archive_of_drives)
+    def _roll(self, archive_of_sittings: DataFrame) -> None:
+        pa = (pool_rollup(archive_of_sittings)
               .join(self.pools.select(F.col("id").alias("pool_id")), on="pool_id", how="left_semi")
-              .join(self.drives.select(F.col("id").alias("drive_id")), on="drive_id", how="left_semi"))
+              .join(self.sittings.select(F.col("id").alias("sitting_id")), on="sitting_id", how="left_semi"))
         pa = pa.checkpoint()
-        _overwrite_drives(pa, self.path("pool_analytical"))
-        _overwrite_drives(drive_rollup(pa), self.path("drive_analytical"))
+        _overwrite_sittings(pa, self.path("pool_analytical"))
+        _overwrite_sittings(sitting_rollup(pa), self.path("sitting_analytical"))
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Archive what is ready, then keep the rest as pending.
@@ -87,22 +87,22 @@ class RollupState:
         """
         spark = batch.sparkSession
         checkpoint_dir(spark)
-        live = live_drives(self.user_sessions, self.as_of)
+        live = live_sittings(self.user_sessions, self.as_of)
         pending = _read(spark, self.path("pending"), "answers").select(*MARK_COLUMNS)
         arriving = pending.unionByName(batch.select(*MARK_COLUMNS))
-        ready = arriving.join(live, on="drive_id", how="left_anti").checkpoint()
-        hold = latest_per_key(arriving.join(live, on="drive_id", how="left_semi")).checkpoint()
-        touched = ready.select("drive_id").distinct()
+        ready = arriving.join(live, on="sitting_id", how="left_anti").checkpoint()
+        hold = latest_per_key(arriving.join(live, on="sitting_id", how="left_semi")).checkpoint()
+        touched = ready.select("sitting_id").distinct()
         before = _read(spark, self.path("results"), "results").select(*MARK_COLUMNS) \
-            .join(touched, on="drive_id", how="left_semi")
+            .join(touched, on="sitting_id", how="left_semi")
         merged = latest_per_key(before.unionByName(ready)).checkpoint()
         if not merged.isEmpty():
-            _overwrite_drives(merged, self.path("results"))
+            _overwrite_sittings(merged, self.path("results"))
             self._roll(merged)
         hold.write.mode("overwrite").parquet(self.path("pending"))
 
     def table(self, name: str) -> DataFrame:
-        """One of the stored tables: pending, results, pool_analytical, drive_analytical."""
+        """One of the stored tables: pending, results, pool_analytical, sitting_analytical."""
         spark = self.user_sessions.sparkSession
         return _read(spark, self.path(name), "answers" if name == "pending" else name)
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from examlake.operators.sessions import check_eligibility
 from examlake.sources.tables import empty_table
 
-SESSION_SCHEMA = ("drive_id LONG, email STRING, start LONG, expire LONG, time_taken LONG, restart INT, "
+SESSION_SCHEMA = ("sitting_id LONG, email STRING, start LONG, expire LONG, time_taken LONG, restart INT, "
                   "refused INT")
 STATE_SCHEMA = "attempts ARRAY<LONG>, clocks ARRAY<LONG>, duration LONG"
 
@@ -33,7 +33,7 @@ def _session_of(clocks: list[int], duration: int) -> tuple[int, int, int, int]:
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    drive_id, email = key
+    sitting_id, email = key
     seen: dict[int, int] = {}       # clock of each request, redelivered ones once
     duration = None
     if state.exists:
@@ -46,18 +46,18 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
     state.update((list(seen), list(seen.values()), duration))
     clocks = sorted(seen.values())
     start, expire, restarts, refused = _session_of(clocks, duration)
-    yield pd.DataFrame([{"drive_id": drive_id, "email": email, "start": start, "expire": expire,
+    yield pd.DataFrame([{"sitting_id": sitting_id, "email": email, "start": start, "expire": expire,
                          "time_taken": duration, "restart": restarts, "refused": refused}])
 
 
-def session_updates(attempts: DataFrame, tests: DataFrame, drives: DataFrame, drive_users: DataFrame,
+def session_updates(attempts: DataFrame, tests: DataFrame, sittings: DataFrame, rosters: DataFrame,
                     test_pools: DataFrame) -> DataFrame:
     """The streaming plan: eligible requests (checked against the tables,
     with no stored session) folded into one session row per candidate."""
     spark = attempts.sparkSession
-    checked = check_eligibility(attempts, tests, drives, drive_users, test_pools,
+    checked = check_eligibility(attempts, tests, sittings, rosters, test_pools,
                                 empty_table(spark, "user_sessions"))
-    eligible = checked.where("outcome = 'start'").select("attempt_id", "drive_id", "email", "clock", "duration")
-    return eligible.groupBy("drive_id", "email").applyInPandasWithState(
+    eligible = checked.where("outcome = 'start'").select("attempt_id", "sitting_id", "email", "clock", "duration")
+    return eligible.groupBy("sitting_id", "email").applyInPandasWithState(
         _update, outputStructType=SESSION_SCHEMA, stateStructType=STATE_SCHEMA, outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout)

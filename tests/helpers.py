@@ -7,17 +7,20 @@ import os
 
 import duckdb
 
+from examlake.sources.tables import KEYED_BY_SITTING, STORED_SITTING, stored_path
+
 ASSESSMENT_TABLES = ["pools", "questions", "question_options", "tests", "test_pools", "colleges",
-                     "drives", "drive_users", "user_sessions", "answers", "results", "start_attempts"]
+                     "sittings", "rosters", "user_sessions", "answers", "results", "start_attempts"]
 
 
 def duck(base_dir: str, tables=ASSESSMENT_TABLES):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in tables:
-        path = os.path.join(base_dir, f"{name}.parquet")
+        path = stored_path(base_dir, name)
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            names = f"RENAME ({STORED_SITTING} AS sitting_id)" if name in KEYED_BY_SITTING else ""
+            con.execute(f"CREATE VIEW {name} AS SELECT * {names} FROM read_parquet('{path}')")
     return con
 
 

@@ -7,15 +7,15 @@ def test_remove_candidates_scopes(spark):
     # Made-up roster and marks for the test.
     roster = spark.createDataFrame(
         [(1, "a@x.io"), (1, " B@x.io"), (2, "a@x.io"), (2, "c@x.io"), (3, "d@x.io")],
-        "drive_id BIGINT, user_email STRING")
+        "sitting_id BIGINT, user_email STRING")
     marks = spark.createDataFrame(
         [("a@x.io", 1), ("b@x.io", 1), ("a@x.io", 2), ("c@x.io", 2), ("d@x.io", 3)],
-        "email STRING, drive_id BIGINT")
+        "email STRING, sitting_id BIGINT")
     req = spark.createDataFrame(
         [("enrolment", 1, "b@x.io"), ("roster", 3, None), ("email", None, "A@x.io ")],
-        "scope STRING, drive_id BIGINT, email STRING")
-    out = changes.remove_candidates(req, {"drive_users": roster, "answers": marks})
-    assert sorted(map(tuple, out["drive_users"].collect())) == [(2, "c@x.io")]
+        "scope STRING, sitting_id BIGINT, email STRING")
+    out = changes.remove_candidates(req, {"rosters": roster, "answers": marks})
+    assert sorted(map(tuple, out["rosters"].collect())) == [(2, "c@x.io")]
     assert sorted(map(tuple, out["answers"].collect())) == [("c@x.io", 2)]
 
 

@@ -52,7 +52,7 @@ def test_renames_and_deletions(spark):
               "tests": frame([("t", "T"), ("u", "U")], "id string, name string"), "job_teams": frame([("x", "X")], "id string, name string"),
               "test_pools": frame([("t", "a"), ("u", "b")], "test_id string, pool_id string"),
               "results": frame([("a",), ("c",)], "pool_id string"), "jobs": frame([("x", "X")], "team_id string, team_name string"),
-              "drives": frame([(1, "t"), (2, "t")], "id long, test_id string"), "drive_users": frame([(1,)], "drive_id long")}
+              "sittings": frame([(1, "t"), (2, "t")], "id long, test_id string"), "rosters": frame([(1,)], "sitting_id long")}
     asked = [(1, "pool", "a", "New"), (2, "pool", "b", "new"), (3, "pool", "b", "c"), (4, "pool", "z", "Z"), (5, "test", "t", "!"),
              (6, "team", "x", "Y 1"), (7, "team", "x", " Y 2 "), (8, "test", "u", "U!")]
     out = entities.rename_entities(tables, frame(asked, "request_id long, kind string, entity_id string, new_name string"))
@@ -65,23 +65,23 @@ def test_renames_and_deletions(spark):
     out = entities.delete_entities(tables, frame(asked, "request_id long, kind string, entity_id string, sitting_id long"))
     assert {r.request_id: r.outcome for r in out["report"].collect()} == {
         1: "in_use", 2: "ok", 3: "repeated", 4: "in_use", 5: "ok", 6: "in_use", 7: "ok", 8: "missing"}
-    assert [tuple(r) for r in out["test_pools"].collect()] == [("t", "a")] and out["drives"].count() == 1
+    assert [tuple(r) for r in out["test_pools"].collect()] == [("t", "a")] and out["sittings"].count() == 1
 
 
 def test_batches_of_sitting_edits(spark):
     """Made-up requests: a shared name, two edits of one sitting, an earlier rejected request."""
     old = spark.createDataFrame([(i, n, "open", "t", "", 1, 2, "", "", None, None) for i, n in ((1, "A"), (2, "A"), (3, "C"))],
-                                schema_of("drives"))
+                                schema_of("sittings"))
     tests = spark.createDataFrame([("t", "T", 0, 60, None, None)], schema_of("tests"))
     colleges = spark.createDataFrame([], schema_of("colleges"))
     asked = [(1, 1, "A", "t"), (2, 3, "C", "t"), (3, 3, "D", "t"), (4, None, "E", "gone"), (5, None, "E", "t"), (6, None, "E", "t")]
     batch = spark.createDataFrame([(r, i, "open", n, t, "", "1", "2", "", "") for r, i, n, t in asked],
-                                  "row int, drive_id long, type string, name string, test_id string, college_id string, "
+                                  "row int, sitting_id long, type string, name string, test_id string, college_id string, "
                                   "start string, end string, start_str string, end_str string")
-    out = changes.upsert_drives(old, batch, tests, colleges)
+    out = changes.upsert_sittings(old, batch, tests, colleges)
     assert {r.row: r.outcome for r in out["report"].collect()} == {
         1: "name_taken", 2: "superseded", 3: "ok", 4: "test_missing", 5: "ok", 6: "name_taken"}
-    users = spark.createDataFrame([(1, " Ann@X.io", None, None)], schema_of("drive_users"))
-    asked = spark.createDataFrame([(1, 1, "ann@x.io"), (2, 1, "bob@x.io")], "row int, drive_id long, email string")
+    users = spark.createDataFrame([(1, " Ann@X.io", None, None)], schema_of("rosters"))
+    asked = spark.createDataFrame([(1, 1, "ann@x.io"), (2, 1, "bob@x.io")], "row int, sitting_id long, email string")
     got = changes.enroll_candidates(users, old, asked)["report"]
     assert {r.row: r.outcome for r in got.collect()} == {1: "duplicate", 2: "ok"}

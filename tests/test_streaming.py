@@ -25,9 +25,9 @@ def test_session_stream_equals_batch_replay(spark, sf001, tmp_path):
     src = str(tmp_path / "attempts")
     _split_into_files(t.start_attempts, src, 3)
     stream = (spark.readStream.schema(schema_of("start_attempts")).option("maxFilesPerTrigger", 1).parquet(src))
-    stream = stream.select("attempt_id", F.lower(F.trim("email")).alias("email"), "drive_id", "test_id",
+    stream = stream.select("attempt_id", F.lower(F.trim("email")).alias("email"), "sitting_id", "test_id",
                            "requested_at", "received_at")
-    plan = stream_sessions.session_updates(stream, t.tests, t.drives, t.drive_users, t.test_pools)
+    plan = stream_sessions.session_updates(stream, t.tests, t.sittings, t.rosters, t.test_pools)
     collected = []
     q = (plan.writeStream.outputMode("update")
          .foreachBatch(lambda df, epoch: collected.extend(r.asDict() for r in df.collect()))
@@ -35,16 +35,16 @@ def test_session_stream_equals_batch_replay(spark, sf001, tmp_path):
     q.awaitTermination()
     final = {}
     for r in collected:
-        final[(r["drive_id"], r["email"])] = (r["start"], r["expire"], r["restart"])
+        final[(r["sitting_id"], r["email"])] = (r["start"], r["expire"], r["restart"])
     batch = jobs.open_sessions(spark, sf001).collect()
-    want = {(r.drive_id, r.email): (r.start, r.expire, r.restart) for r in batch}
+    want = {(r.sitting_id, r.email): (r.start, r.expire, r.restart) for r in batch}
     assert final == want and len(want) > 0
 
 
 def test_rollup_stream_equals_batch_refresh(spark, sf001, tmp_path):
     t = load_tables(spark, sf001)
     as_of = jobs.AS_OF
-    state = stream_rollups.RollupState(str(tmp_path / "state"), t.user_sessions, t.pools, t.drives, as_of)
+    state = stream_rollups.RollupState(str(tmp_path / "state"), t.user_sessions, t.pools, t.sittings, as_of)
     state.bootstrap(t.results)
     src = str(tmp_path / "answers")
     # Rows arrive in the order they were updated, as a live feed delivers them.
@@ -52,10 +52,10 @@ def test_rollup_stream_equals_batch_refresh(spark, sf001, tmp_path):
     stream_rollups.stream_rollups(spark, src, state, str(tmp_path / "ckpt"))
     got = state.table("pool_analytical")
     arch = maintenance.archive_answers(t.answers, t.results, t.user_sessions, as_of)
-    want = maintenance.refresh_rollups(arch.results, t.pools, t.drives).pool_analytical
+    want = maintenance.refresh_rollups(arch.results, t.pools, t.sittings).pool_analytical
     cols = want.columns
     assert got.select(*cols).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*cols)).count() == 0
-    # Live drives stay pending, nothing is lost.
+    # Live sittings stay pending, nothing is lost.
     pending = state.table("pending").count()
     assert pending == arch.answers.count()

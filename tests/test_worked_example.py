@@ -18,12 +18,12 @@ def exam(spark):
         return store(spark, [mark(who, at, {"C": 1, "W": 2, "-": 0}[m], ques=at + 10 * (pool == "math"), sitting=sitting, pool=pool)
                              for (who, sitting), paper in PAPERS.items() if sitting in sittings
                              for pool, part in zip(("logic", "math"), paper) for at, m in enumerate(part, 1)])
-    drives = spark.createDataFrame([(i, f"S{i}", "open", "t", "", 0, 0, "", "", None, None) for i in (1, 2, 3, 4)], schema_of("drives"))
+    sittings = spark.createDataFrame([(i, f"S{i}", "open", "t", "", 0, 0, "", "", None, None) for i in (1, 2, 3, 4)], schema_of("sittings"))
     enrolled = [(s, who) for who, s in PAPERS] + [(1, "eve"), (4, "eve")]
-    users = spark.createDataFrame([(s, who, None, None) for s, who in enrolled], schema_of("drive_users"))
+    users = spark.createDataFrame([(s, who, None, None) for s, who in enrolled], schema_of("rosters"))
     sessions = spark.createDataFrame([(who, s, end, end - taken, taken, 0, 0) for who, s, end, taken in SESSIONS], schema_of("user_sessions"))
     pools = spark.createDataFrame([("logic", "Logic", 0, None, None), ("math", "", 0, None, None)], schema_of("pools"))
-    return {"drives": drives, "users": users, "sessions": sessions, "pools": pools, "answers": marks({1, 3}), "results": marks({2})}
+    return {"sittings": sittings, "users": users, "sessions": sessions, "pools": pools, "answers": marks({1, 3}), "results": marks({2})}
 
 
 def rows(df, *columns):
@@ -31,48 +31,48 @@ def rows(df, *columns):
 
 
 def test_gate_and_scorecard(exam):
-    assert rows(scoring.drive_result_gate(exam["drives"], exam["sessions"], AS_OF), "drive_id", "gate") == {
+    assert rows(scoring.sitting_result_gate(exam["sittings"], exam["sessions"], AS_OF), "sitting_id", "gate") == {
         (1, "finished"), (2, "finished"), (3, "ongoing"), (4, "no_sessions")}
-    card = scoring.drive_scorecard(exam["drives"], exam["users"], exam["sessions"], exam["answers"], exam["results"], AS_OF)
-    assert rows(card, "drive_id", "email", "status", "total", "attempted", "correct", "wrong", "percentage", "accuracy") == {
+    card = scoring.sitting_scorecard(exam["sittings"], exam["users"], exam["sessions"], exam["answers"], exam["results"], AS_OF)
+    assert rows(card, "sitting_id", "email", "status", "total", "attempted", "correct", "wrong", "percentage", "accuracy") == {
         (1, "ann", "Completed", 4, 4, 3, 1, 75.0, 75.0), (1, "bob", "Completed", 4, 1, 1, 0, 25.0, 100.0),
         (1, "eve", "Not Started", 0, 0, 0, 0, 0.0, 0.0), (2, "ann", "Completed", 4, 3, 0, 3, 0.0, 0.0),
         (2, "cy", "Completed", 4, 4, 3, 1, 75.0, 75.0)}
 
 
 def test_results_sheet(exam):
-    sheet = reports.results_sheet(exam["drives"], exam["users"], exam["sessions"], exam["answers"], exam["results"], AS_OF)
-    assert rows(sheet.where("drive_id < 3"), "drive_id", "CANDIDATE EMAIL", "PERCENTAGE", "ACCURACY", "TIME TAKEN") == {
+    sheet = reports.results_sheet(exam["sittings"], exam["users"], exam["sessions"], exam["answers"], exam["results"], AS_OF)
+    assert rows(sheet.where("sitting_id < 3"), "sitting_id", "CANDIDATE EMAIL", "PERCENTAGE", "ACCURACY", "TIME TAKEN") == {
         (1, "ann", "75.00", "75.00", 20), (1, "bob", "25.00", "100.00", 10), (1, "eve", "0.00", "0.00", 0),
         (2, "ann", "0.00", "0.00", 30), (2, "cy", "75.00", "75.00", 15)}
 
 
 def test_refresh_and_dashboards(exam):
     moved = maintenance.archive_answers(exam["answers"], exam["results"], exam["sessions"], AS_OF)
-    assert rows(moved.answers, "drive_id") == {(3,)} and rows(moved.results, "drive_id") == {(1,), (2,)}
+    assert rows(moved.answers, "sitting_id") == {(3,)} and rows(moved.results, "sitting_id") == {(1,), (2,)}
     assert moved.results.count() == 16
-    roll = maintenance.refresh_rollups(moved.results, exam["pools"], exam["drives"])
+    roll = maintenance.refresh_rollups(moved.results, exam["pools"], exam["sittings"])
     bands = ["twenty", "forty", "sixty", "eighty", "hundred"]
-    assert rows(rollups.drive_histogram(roll.drive_analytical), "drive_id", "total", *bands) == {
+    assert rows(rollups.sitting_histogram(roll.sitting_analytical), "sitting_id", "total", *bands) == {
         (1, 2, 0, 0, 0, 1, 1), (2, 2, 1, 0, 0, 1, 0)}
     assert rows(rollups.pool_histogram(roll.pool_analytical), "pool_id", "total", *bands) == {
         ("math", 3, 1, 0, 1, 0, 2), ("logic", 3, 2, 0, 1, 0, 1)}
     snapshots = maintenance.take_snapshots(roll, AS_OF)
-    assert rows(snapshots.drive_rank, "drive_id", "ranking") == {(1, 1), (2, 2)}
-    board = rankings.drive_leaderboard(roll.pool_analytical, exam["drives"], snapshots.drive_rank, rollups.drive_avg_time(exam["sessions"]))
+    assert rows(snapshots.sitting_rank, "sitting_id", "ranking") == {(1, 1), (2, 2)}
+    board = rankings.sitting_leaderboard(roll.pool_analytical, exam["sittings"], snapshots.sitting_rank, rollups.sitting_avg_time(exam["sessions"]))
     measures = ["total", "attempted", "correct", "accuracy", "percentage"]
-    assert rows(board, "drive_id", *measures, "time_taken", "trend") == {
+    assert rows(board, "sitting_id", *measures, "time_taken", "trend") == {
         (1, 2, 2.5, 2.0, 80.0, 50.0, 900.0, "same"), (2, 2, 3.5, 1.5, 300 / 7, 37.5, 1350.0, "same")}
     board = rankings.pool_leaderboard(roll.pool_analytical, exam["pools"], snapshots.pool_rank)
     assert rows(board, "pool_id", "name", *measures) == {
         ("math", "math", 3, 2.0, 4 / 3, 200 / 3, 50.0), ("logic", "Logic", 3, 2.0, 1.0, 50.0, 37.5)}
-    assert rows(rankings.drive_top10(roll.pool_analytical).where("drive_id = 1"), "place", "email") == {(1, "bob"), (2, "ann")}
+    assert rows(rankings.sitting_top10(roll.pool_analytical).where("sitting_id = 1"), "place", "email") == {(1, "bob"), (2, "ann")}
 
 
 def test_ranks_keep_ties_and_leave_gaps(spark):
     scores = spark.createDataFrame([(i, 1000, c) for i, c in enumerate((900, 900, 899, 500, 0, 1000), 1)],
-                                   "drive_id long, pool_total_attempted long, pool_total_correct long")
-    assert rows(rankings.drive_rank(scores), "drive_id", "ranking") == {(6, 1), (1, 2), (2, 2), (3, 4), (4, 5), (5, 6)}
+                                   "sitting_id long, pool_total_attempted long, pool_total_correct long")
+    assert rows(rankings.sitting_rank(scores), "sitting_id", "ranking") == {(6, 1), (1, 2), (2, 2), (3, 4), (4, 5), (5, 6)}
 
 
 def test_rank_trend(spark):

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -21,12 +22,27 @@ def test_equals_the_library(codec):
     random.seed(5)
     alphabet = ["the", "tion", "er", "a", "b", " ", "  ", "\n", "é", "ß", "漢", "0", "19", ".", ",", "-", "▁", "Qu", "\U0001f600"]
     texts = TEXTS + ["".join(random.choices(alphabet, k=random.randint(1, 120))) for _ in range(3000)]
-    assert codec.encode(texts) == codec.library.encode(texts)
+    assert encoded(codec, texts) == codec.library.encode(texts)
 
 
-def test_both_merge_orders_agree(codec):
-    words = ["▁internationalisation", "▁▁▁▁▁x", "aaaaaaaaaaaa", "漢漢a"]
-    assert dict(codec.merge_rounds(words)) == {w: codec.merge_long(w) for w in words}
+def encoded(codec, texts):
+    ids, sizes = codec.encode(texts)
+    return [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+
+
+def test_very_long_words(codec):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABC0123456789+/", k=200_000)), "漢字かな" * 20_000, "a" * 99_999, "ab" * 50_000]
+    assert encoded(codec, texts) == codec.library.encode(texts)
+
+
+def test_remembered_words_are_bounded(codec):
+    codec.words.forget()
+    codec.words.kept, kept = 50, codec.words.kept
+    for text in ["one two three four five six seven", "six seven eight nine ten eleven twelve", "one two nine"]:
+        assert encoded(codec, [text, ""]) == codec.library.encode([text, ""])
+        assert len(codec.words.numbers) < 15
+    codec.words.kept = kept
 
 
 def test_round_trip_of_a_table(spark):

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.functions.joins import broadcast_if_small
 from examlake.session import checkpoint_dir
 
 # The white space that separates words: space, tab, line feed, vertical tab,
@@ -60,7 +61,8 @@ def bounded_sample(rows: DataFrame, by: str, most: int, seed: int = 29) -> DataF
     """About ``most`` rows of each value of ``by``, chosen by a hash of doc_id.
 
     Values with fewer rows are taken whole.  Rows without a value are left out.
+    The table of values is sent to all tasks where it is small, so rows stay put.
     """
     shares = rows.where(F.col(by).isNotNull()).groupBy(by).agg((F.lit(float(most)) / F.count(F.lit(1))).alias("_share"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(shares, by).where(draw < F.col("_share")).drop("_share")
+    return rows.join(broadcast_if_small(saved(shares)), by).where(draw < F.col("_share")).drop("_share")

@@ -2,12 +2,12 @@
 
 Known formats are assignments to names such as password or api_key, access key
 ids, and long runs of hex digits.  Besides them every long unbroken string is a
-candidate.  A window of WINDOW characters slides over it, and its Shannon
-entropy is updated from the counts of the one character that enters and the one
-that leaves.  The string is reported when some window reaches the bound of its
-character class: random keys do, words and repeated signs do not.  Strings that
-match ALLOWED (plain words and numbers, UUIDs, paths of words) are suppressed,
-as are those that a known format already covers.
+candidate.  A window of WINDOW characters slides over it and keeps a count of
+every character; each step changes the counts of the one that enters and the one
+that leaves, and with them the Shannon entropy.  The string is reported when some
+window reaches the bound of its character class: random keys do, words and
+repeated signs do not.  Plain words and numbers, paths of words and UUIDs are
+suppressed, as are strings that a known format already covers.
 
 Positions count code points; ends are exclusive.  Null text is empty.
 """
@@ -30,11 +30,11 @@ WINDOW = 20
 PIECE = 256                      # long strings are read in pieces that overlap by a window
 # Character classes, from narrow to wide, with the entropy in bits that a window must reach.
 CLASSES = (("^[0-9A-Fa-f]+$", 3.2), ("^[0-9A-Z]+$", 3.7), ("^[0-9a-z]+$", 3.7), ("^", 3.9))
-ALLOWED = (
-    "^[0-9+/_=-]+$",                                                            # numbers and rules
-    "^([A-Z]?[a-z]*|[A-Z]+)([+/_=-]+([A-Z]?[a-z]*|[A-Z]+))*$",                  # words, also joined by signs
-    "^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$",  # UUID
-)
+SIGNS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"     # all that a candidate can hold
+NUMBERS = "^[0-9+/_=-]+$"
+UUID = "^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+# Words, also joined by signs: no digit, and no capital but at the start of a part or all over it.
+NOT_WORDS = "[0-9]|[a-z][A-Z]|[A-Z][A-Z][a-z]"
 SPAN = "array<struct<kind:string,start:long,end:long>>"
 
 
@@ -55,36 +55,44 @@ def _weigh(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
 
+def _slide(piece: Column) -> Column:
+    """Highest entropy, in bits, of a window of WINDOW characters of a piece."""
+    signs = F.transform(F.split(piece, ""), lambda sign: F.instr(F.lit(SIGNS), sign) - 1)
+    before = F.concat(F.array_repeat(F.lit(-1), WINDOW), signs)     # the sign that leaves as the one beside it enters
+    moves = F.filter(F.arrays_zip(signs.alias("new"), before.alias("old")), lambda move: move["new"].isNotNull())
+
+    def step(state: Column, move: Column) -> Column:
+        counts, new, old = state["counts"], move["new"], move["old"]
+        enters, leaves = F.get(counts, new), F.coalesce(F.get(counts, old), F.lit(1))
+        change = F.when(new == old, F.lit(0.0)).otherwise(
+            _weigh(enters + 1) - _weigh(enters) + _weigh(leaves - 1) - _weigh(leaves))
+        moved = F.transform(counts, lambda count, at: F.when(at == new, count + F.when(at == old, 0).otherwise(1))
+                            .when(at == old, count - 1).otherwise(count))
+        return F.struct(moved.alias("counts"), (state["sum"] + change).alias("sum"), (state["at"] + 1).alias("at"),
+                        F.when(state["at"] >= WINDOW, F.least(state["least"], state["sum"] + change))
+                        .otherwise(state["least"]).alias("least"))
+    start = F.struct(F.array_repeat(F.lit(0), len(SIGNS)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1).alias("at"),
+                     F.lit(1e9).alias("least"))
+    return F.log2(F.lit(float(WINDOW))) - F.aggregate(moves, start, step)["least"] / WINDOW
+
+
+def _pieces(text: Column) -> Column:
+    """Parts of PIECE characters that overlap so far that each window lies in one."""
+    return F.regexp_extract_all(text, F.lit(f"(?=(.{{1,{PIECE}}})).{{1,{PIECE - WINDOW + 1}}}"), F.lit(1))
+
+
 def window_entropy(text: Column) -> Column:
     """Highest Shannon entropy, in bits, of a window of WINDOW characters."""
-    def count(part: Column, char: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, char, F.lit("")))
-
-    def slide(piece: Column) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            new, old = F.substring(piece, i, F.lit(1)), F.substring(piece, i - WINDOW, F.lit(1))
-            rest = F.substring(piece, F.greatest(i - WINDOW + 1, F.lit(1)), F.least(i - 1, F.lit(WINDOW - 1)))
-            enters, leaves = count(rest, new), F.when(i > WINDOW, count(rest, old)).otherwise(F.lit(0))
-            total = state["sum"] + _weigh(leaves) - F.when(i > WINDOW, _weigh(leaves + 1)).otherwise(F.lit(0.0))
-            total = total + _weigh(enters + 1) - _weigh(enters)
-            return F.struct(total.alias("sum"), F.when(i >= WINDOW, F.least(state["least"], total))
-                            .otherwise(state["least"]).alias("least"))
-        start = F.struct(F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
-        return F.aggregate(F.sequence(F.lit(1), F.length(piece)), start, step)["least"]
-    pieces = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - WINDOW + 1, F.lit(1)), F.lit(PIECE - WINDOW + 1)),
-                         lambda at: F.substring(text, at, F.lit(PIECE)))
-    least = F.array_min(F.transform(pieces, slide))
-    return F.log2(F.lit(float(WINDOW))) - least / WINDOW
+    return F.array_max(F.transform(_pieces(text), _slide))
 
 
 def _random_looking(text: Column) -> Column:
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | text.rlike(pattern)
+    allowed = text.rlike(NUMBERS) | text.rlike(UUID) | ~text.rlike(NOT_WORDS)
     bound = F.lit(99.0)
     for pattern, bits in reversed(CLASSES):
         bound = F.when(text.rlike(pattern), F.lit(bits)).otherwise(bound)
-    return F.when(allowed, F.lit(False)).otherwise(window_entropy(text) >= bound)
+    # The first piece that reaches the bound ends the search.
+    return F.when(allowed, F.lit(False)).otherwise(F.exists(_pieces(text), lambda piece: _slide(piece) >= bound))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

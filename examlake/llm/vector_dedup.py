@@ -9,10 +9,12 @@ Vectors link when their labels are equal and their cosine is at least ``least``.
    lies much closer to another neighbour than to the vector (robust pruning), and
    those further ones without which some of the shard could not be reached from
    it.  A vector's lists from all its shards are united.
-4. Every vector searches the shards of its nearest cell: greedily from the
-   shard's medoid until its BEAM best finds are opened and none better appears, and
-   from every vector in range on to its neighbours, until the range holds nothing new.  Cosines are computed in double precision, so no
-   link is false.
+4. Every vector searches the shards of all its cells: greedily from the shard's
+   medoid until its BEAM best finds are opened and none better appears, and from every
+   vector in range on to its neighbours, until the range holds nothing new.  Cosines
+   are computed in double precision, so no link is false.  Two shards of a cell meet
+   in one task, which gives every link to both its ends; two vectors that share
+   several cells are linked in the first of them only, so each link counts once.
 5. An audit compares the link counts of up to AUDITED vectors with brute force
    over all vectors, in total and vector by vector.  While recall is below
    ``recall``, the search is repeated with twice the overlap.  If it is still too
@@ -42,7 +44,7 @@ DEGREE = 32
 SLACK = 1.2                      # how much closer a neighbour must be to hide another
 BEAM = 16                        # a greedy search ends when so many of its best finds are opened
 OVERLAP = 3                      # nearest cells that a vector joins at first
-CENTRES = 4096                   # most centres of all cells: the broadcast bound
+CENTRES = 16384                  # most centres of all cells: the broadcast bound
 AUDITED = 1000
 MOST_OVERLAP = 16
 
@@ -151,33 +153,41 @@ def _search(vectors: DataFrame, least: float, overlap: int) -> tuple[DataFrame,
         return pd.DataFrame({"node": nodes, "near": [nodes[n] for n in pruned_neighbours(_unit(shard["embedding"]))]})
     lists = (members.groupBy(*cell, "part").applyInPandas(build, "node long, near array<long>")
              .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     members = members.join(lists, "node") if overlap else members.withColumn("near", F.array().cast("array<long>"))
-    points = members.withColumn("asked", every).select(
-        *cell, "part", "asked", "node", "copies", "embedding", "near", F.lit(False).alias("query"))
-    queries = (placed.withColumn("cell", F.element_at("cells", 1)).join(parts, cell).withColumn("asked", part)
-               .withColumn("part", every).select(*cell, "part", "asked", "node", "copies", "embedding",
-                                                 F.array().cast("array<long>").alias("near"), F.lit(True).alias("query")))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    meetings = members.withColumn("other", other).select(
+        *cell, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        "part", "node", "copies", "embedding", "near", "cells")
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        asked, points = group[group["query"]], group[~group["query"]].sort_values("node")
-        if not len(asked) or not len(points):
+        here, low, high = group["cell"].iloc[0], group["low"].iloc[0], group["high"].iloc[0]
+        sides = [group[group["part"] == part].sort_values("node") for part in ((low,) if low == high else (low, high))]
+        nodes, copies = ([side[name].to_numpy() for side in sides] for name in ("node", "copies"))
+        vectors, cells = [_unit(side["embedding"]) for side in sides if len(side)], [np.stack(side["cells"]) for side in sides if len(side)]
+        if len(vectors) < len(sides):
             return pd.DataFrame({"node": [], "links": [], "other": []})
-        nodes, copies = points["node"].to_numpy(), points["copies"].to_numpy()
-        own, queries, vectors = asked["node"].to_numpy(), _unit(asked["embedding"]), _unit(points["embedding"])
-        if overlap:
-            lists = [np.asarray(n) for n in points["near"]]
-            lists = [np.searchsorted(nodes, n[np.isin(n, nodes)]) for n in lists]
-            linked = range_search(queries, vectors, lists, least) >= least
-        else:
-            linked = queries @ vectors.T >= least
-        linked &= own[:, None] != nodes[None]
-        query, point = np.nonzero(linked)
-        a, b = spanning_links(own[query], nodes[point])
-        return pd.concat([pd.DataFrame({"node": own, "links": linked @ copies, "other": None}),
+
+        def found(asked: int, points: int) -> np.ndarray:
+            if not overlap:
+                return vectors[asked] @ vectors[points].T >= least
+            lists = [np.asarray(near) for near in sides[points]["near"]]
+            lists = [np.searchsorted(nodes[points], near[np.isin(near, nodes[points])]) for near in lists]
+            return range_search(vectors[asked], vectors[points], lists, least) >= least
+        linked = found(0, -1) | found(-1, 0).T
+        if low == high:
+            np.fill_diagonal(linked, False)
+        a, b = np.nonzero(linked)
+        shared = (cells[0][a][:, :, None] == cells[-1][b][:, None]).any(axis=2)
+        first = np.where(shared, cells[0][a], np.iinfo(np.int32).max).min(axis=1) == here
+        a, b = a[first], b[first]
+        counts = [np.bincount(a, copies[-1][b], len(nodes[0]))]
+        if low != high:
+            counts.append(np.bincount(b, copies[0][a], len(nodes[1])))
+        own, links = np.concatenate(nodes), np.concatenate(counts).astype(np.int64)
+        a, b = spanning_links(nodes[0][a], nodes[-1][b])
+        return pd.concat([pd.DataFrame({"node": own, "links": links, "other": None}),
                           pd.DataFrame({"node": a, "links": 0, "other": b})]).astype({"other": "Int64"})
-    found = saved(points.unionByName(queries).groupBy(*cell, "part", "asked")
-                  .applyInPandas(search, "node long, links long, other long"))
+    found = saved(meetings.groupBy(*cell, "low", "high").applyInPandas(search, "node long, links long, other long"))
     return (saved(found.where("other IS NULL").groupBy("node").agg(F.sum("links").alias("links"))),
             found.where("other IS NOT NULL").select(F.col("node").alias("a"), F.col("other").alias("b")))
 

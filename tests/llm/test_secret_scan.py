@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -42,5 +43,12 @@ def test_entropy_equals_counting_every_window(spark):
         assert math.isclose(value, max(-sum(c / 20 * math.log2(c / 20) for c in w) for w in windows), abs_tol=1e-9)
 
 
+def test_very_long_candidates(spark):
+    rng = random.Random(4)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    texts = ["ab-" * 33_000 + "1", "Word_" * 100_000, "".join(rng.choices(signs, k=1_000_000))]
+    assert [len(r.added) for r in find_secrets(documents(spark, texts)).orderBy("doc_id").collect()] == [0, 0, 1]
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -57,5 +57,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base.replace("file:", "", 1) if base.startswith("file:") else base, name)
+    return os.path.join(checkpoint_dir(spark), name)

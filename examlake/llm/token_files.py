@@ -22,20 +22,23 @@ are all kept, ordered by their text.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examlake.llm.common import SPACE_RUN, read, saved, text_of
 from examlake.llm.sentencepiece_codec import text_chunks
-from examlake.llm.word_ids import WordIds
+from examlake.llm.word_ids import WordIds, gather
 from examlake.session import scratch_path
 
 MAGIC = b"IDS8B001"
@@ -57,12 +60,14 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for part, row in zip(np.split(ids, np.arange(BLOCK, len(ids), BLOCK)), padded):
         row[:len(part)] = part
     flat = padded.ravel()
-    width = np.searchsorted(np.uint64(1) << np.arange(64, dtype=np.uint64), flat, side="right")
-    here, choice = np.arange(len(flat)), np.full(len(flat), WIDE)
+    width = np.searchsorted(np.uint64(1) << np.arange(64, dtype=np.uint64), flat, side="right").astype(np.uint8)
+    widest, reach, choice = width.copy(), 1, np.full(len(flat), WIDE, np.uint8)
     for selector in reversed([s for s in range(len(COUNTS)) if s not in (ESCAPE, WIDE)]):
-        wider = np.where(width > BITS[selector], here, len(flat))
-        room = np.minimum.accumulate(wider[::-1])[::-1] - here      # ids from here on that fit
-        choice[room >= COUNTS[selector]] = selector
+        while reach < COUNTS[selector]:                             # widest of the ``reach`` ids from here on
+            step = min(reach, COUNTS[selector] - reach)
+            np.maximum(widest[:-step], widest[step:].copy(), out=widest[:-step])
+            reach += step
+        choice[widest <= BITS[selector]] = selector
     steps, at = [], np.arange(blocks) * padded.shape[1]
     ends = at + np.minimum(BLOCK, len(ids) - np.arange(blocks) * BLOCK)
     while (at < ends).any():                                        # all blocks take a word at a time
@@ -178,23 +183,57 @@ def shared_uri(spark: SparkSession, path: str) -> str:
     return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
 
 
+# How the model cuts words, once in lower case.  In words of PLAIN characters neither
+# Unicode normalisation nor lower case depends on what stands beside a character.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
+PLAIN = re.compile("[\x00-\u012f\u0131-\u017f]*")
+JOINED = 1000                    # pieces encoded as one text
+SPECIAL = "<|"                   # begins the names of special tokens
+NOT_SPACE = re.compile("[\x1c-\x1f]")    # space to Python, but not to the model
+
+
+def words_of(text: str) -> list[str]:
+    return re.split(SPACE_RUN, text) if NOT_SPACE.search(text) else text.split()
+
+
 class WordTokenizer:
-    """A model of the tokenizers library whose tokens stay within words and whose case and
-    space rules look at one word at a time; each distinct word is encoded once."""
+    """The standard word model of the tokenizers library, whose tokens never cross a space.
+
+    Each distinct word is encoded once, and so is each distinct piece of plain words:
+    'Word,' and 'word' have the piece 'word' in common.
+    """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"     # one task, one core
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_str(model)
-        self.words = WordIds(self._encode)
-
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [found.ids for found in self.library.encode_batch_fast(words, add_special_tokens=False)]
-        return np.array([i for word in ids for i in word], np.int64), np.array([len(word) for word in ids], np.int64)
+        vocabulary = self.library.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)       # tokens that end a piece
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words = WordIds(lambda words: self.pieces.of([self._cut(word) for word in words]))
+        self.pieces = WordIds(self._encode)
+
+    @staticmethod
+    def _cut(word: str) -> list[str]:
+        if not PLAIN.fullmatch(word) or SPECIAL in word:
+            return [word]
+        return [word.lower()] if word.isalpha() else PIECE.findall(word.lower())
+
+    def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Letters are encoded many pieces at a time: each ends with a token of its own."""
+        joined = [i for i, piece in enumerate(pieces) if piece.isalpha() and PLAIN.fullmatch(piece)]
+        single = [i for i, piece in enumerate(pieces) if not (piece.isalpha() and PLAIN.fullmatch(piece))]
+        texts = [" ".join([pieces[i] for i in joined[at:at + JOINED]]) for at in range(0, len(joined), JOINED)]
+        found = [e.ids for e in self.library.encode_batch_fast(texts + [pieces[i] for i in single], add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.int64)
+        alone = np.fromiter(map(len, found[len(texts):]), np.int64, len(single))
+        ends = np.flatnonzero(self.ends[ids[:len(ids) - alone.sum()]]) + 1
+        sizes, order = np.concatenate([np.diff(ends, prepend=0), alone]), np.argsort(joined + single)
+        return gather(ids, (np.cumsum(sizes) - sizes)[order], sizes[order]), sizes[order]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the ids per text."""
-        return self.words.of([text.split(" ") for text in texts])
+        return self.words.of([words_of(text) for text in texts])
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -228,8 +267,7 @@ def write_token_files(docs: DataFrame, model_path: str, folder: str, end_id: int
             tokens = writer.close()
             out.close()
             yield pa.RecordBatch.from_pydict({"file": [name], "first": [lowest], "tokens": [tokens]})
-    spaced = F.regexp_replace(text_of(), SPACE_RUN, " ")
-    ordered = (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_DOC_ID))).alias("doc_id"), spaced.alias("text"))
+    ordered = (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_DOC_ID))).alias("doc_id"), text_of().alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
     files = saved(ordered.mapInArrow(write, "file string, first long, tokens long"))
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,8 @@ from tests.llm.rows import SCHEMA, documents
 
 # Made-up texts: odd spaces, joined marks, special signs, a long run, names of special tokens.
 TEXTS = ["Hello, world!  It's 2024", "b", "", None, " \t\n\x0b ", "Á é x y　z", "ΑΣ ΑΣ. İstanbul ß", "<|endoftext|> a<|startoftext|>b",
-         "don't DON'T 'll '", "a\x1cb\x85c​d", "漢字かな交じり文", "x" * 3000, "word " * 5000, "\U0001f600\U0001f600 \x00\x7f", "́ ́", "a ̸b"]
+         "don't DON'T 'll '", "a\x1cb\x85c​d", "漢字かな交じり文", "x" * 3000, "word " * 5000, "\U0001f600\U0001f600 \x00\x7f", "́ ́", "a ̸b",
+         "H̱ İ K", "x='S'Re'LL, (A-1)_b'", "ÄÖ³¼ª, ŉ'S µΣ ſŸÿ×÷ Ĳ-Ǆ İŁ", "a<|startoftext|>b c", "<|x|>A", "a\x1c b\x1f\x1ec\x85d\xa0e"]
 
 
 @settings(max_examples=60, deadline=None)
@@ -31,7 +32,7 @@ def test_small_ids_take_few_words():
 def test_files_hold_what_the_library_gives(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "CHUNK", 2048)
     rng = random.Random(2)
-    texts = TEXTS + ["".join(rng.choices(["the", "Tion", " ", "é", "'s", "\n", "9", "ǅ", "ͅ"], k=rng.randint(0, 60))) for _ in range(300)]
+    texts = TEXTS + ["".join(rng.choices(["the", "Tion", " ", "é", "'s", "\n", "9", "ǅ", "ͅ", "A", "'", "L", "-", "\x1d", "<|"], k=rng.randint(0, 60))) for _ in range(300)]
     rng.shuffle(texts)
     docs = documents(spark, texts).withColumn("tokens", F.lit("a column of a clashing name"))
     files = write_token_files(docs.repartition(5), standard_tokenizer(), str(tmp_path / "out"))

@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.operators.rankings import sitting_rank, pool_rank
-from examlake.operators.rollups import sitting_histogram, sitting_rollup, pool_histogram, pool_rollup, pool_rollup_at
+from examlake.operators.rankings import pool_rank, sitting_rank
+from examlake.operators.rollups import pool_histogram, pool_rollup, pool_rollup_at, sitting_histogram, sitting_rollup
+from examlake.session import checkpoint_dir
 
 MARK_KEY = ["email", "sitting_id", "pool_id", "ques_index"]
 MARK_COLUMNS = ["email", "sitting_id", "pool_id", "ques_id", "marked_id", "answer_id", "ques_index",
@@ -163,15 +164,6 @@ def take_snapshots(rollups: Rollups, as_of: int) -> Snapshots:
                      pool_histogram(rollups.pool_analytical).withColumn("calculated_at", ts))
 
 
-def append_snapshots(history: Snapshots | None, new: Snapshots) -> Snapshots:
-    """Append one set of snapshots to the stored history."""
-    if history is None:
-        return new
-    return Snapshots(*(old.unionByName(cur) for old, cur in
-                       zip((history.sitting_rank, history.pool_rank, history.sitting_week, history.pool_week),
-                           (new.sitting_rank, new.pool_rank, new.sitting_week, new.pool_week))))
-
-
 def snapshot_history(results: DataFrame, pools: DataFrame, sittings: DataFrame,
                      cut_offs: list[int]) -> Snapshots:
     """Rebuild the snapshot history as it would have been taken at each
@@ -184,6 +176,8 @@ def snapshot_history(results: DataFrame, pools: DataFrame, sittings: DataFrame,
     pa = (pool_rollup_at(results, cut_offs)
           .join(pools.select(F.col("id").alias("pool_id")), on="pool_id", how="left_semi")
           .join(sittings.select(F.col("id").alias("sitting_id")), on="sitting_id", how="left_semi"))
+    checkpoint_dir(results.sparkSession)
+    pa = pa.checkpoint()                # read by all four snapshots
     da = sitting_rollup(pa, by)
     ts = F.timestamp_seconds("cut").alias("calculated_at")
 

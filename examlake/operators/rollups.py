@@ -39,6 +39,30 @@ def pool_rollup(results: DataFrame) -> DataFrame:
     return _with_ratios(results.groupBy("email", "sitting_id", "pool_id").agg(*_mark_counts(F.lit(True))))
 
 
+POOL_KEY = ["email", "sitting_id", "pool_id"]
+COUNTS = ["pool_total_question", "pool_total_attempted", "pool_total_correct", "marks"]
+
+
+def mark_counts(marks: DataFrame) -> DataFrame:
+    """The stored form of ``pool_rollup``: plain counts, which can be added to."""
+    return marks.groupBy(*POOL_KEY).agg(*_mark_counts(F.lit(True)))
+
+
+def changed_counts(stored: DataFrame, incoming: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Stored counts after ``incoming`` marks took the place of the ``replaced`` ones.
+
+    Only the changed marks are counted; the archive is not read again.
+    """
+    gone = mark_counts(replaced).select(*POOL_KEY, *[(-F.col(c)).alias(c) for c in COUNTS])
+    return (stored.select(*POOL_KEY, *COUNTS).unionByName(mark_counts(incoming)).unionByName(gone)
+            .groupBy(*POOL_KEY).agg(*[F.sum(c).alias(c) for c in COUNTS]))
+
+
+def rollup_of_counts(counts: DataFrame) -> DataFrame:
+    """``pool_rollup`` from its stored counts."""
+    return _with_ratios(counts)
+
+
 def pool_rollup_at(results: DataFrame, cut_offs: list[int]) -> DataFrame:
     """``pool_rollup`` of the rows created by each cut-off (epoch seconds, in
     column ``cut``), from one pass over the archive."""

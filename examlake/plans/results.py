@@ -8,6 +8,7 @@ here as one lazy plan.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from examlake.operators import maintenance as mt
 from examlake.operators import rankings as rk
 from examlake.operators import rollups as ro
 from examlake.operators import scoring as sc
+from examlake.session import checkpoint_dir, scratch_path
+from examlake.sources.history import SnapshotHistory
 from examlake.sources.tables import Tables, load_tables
 
 AS_OF = 1719792000  # 2024-07-01 00:00 UTC
@@ -132,36 +135,42 @@ def pool_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return rk.pool_rank(refreshed(spark, base_dir).pool_analytical)
 
 
-def _history(spark, base_dir, as_of=AS_OF) -> mt.Snapshots:
-    r = refreshed(spark, base_dir, as_of)
-    return mt.snapshot_history(r.results, r.tables.pools, r.sittings, snapshot_cut_offs(as_of))
+def _history(spark: SparkSession, base_dir: str, history_dir: str | None, as_of: int = AS_OF) -> mt.Snapshots:
+    """The stored snapshots.  Runs that are missing at the three latest weekly times are
+    made up for from the archive, in one pass; without a folder a new history is begun."""
+    history = SnapshotHistory(spark, history_dir or scratch_path(spark, f"history-{uuid.uuid4().hex}"))
+    missing = sorted(set(snapshot_cut_offs(as_of)) - set(history.runs()))
+    if missing:
+        r = refreshed(spark, base_dir, as_of)
+        history.append(mt.snapshot_history(r.results, r.tables.pools, r.sittings, missing))
+    return history.read()
 
 
-def sitting_rank_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.rank_trend(_history(spark, base_dir).sitting_rank, "sitting_id")
+def sitting_rank_trend(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:
+    return rk.rank_trend(_history(spark, base_dir, history_dir).sitting_rank, "sitting_id")
 
 
-def pool_rank_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.rank_trend(_history(spark, base_dir).pool_rank, "pool_id")
+def pool_rank_trend(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:
+    return rk.rank_trend(_history(spark, base_dir, history_dir).pool_rank, "pool_id")
 
 
-def sitting_histogram_compare(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.histogram_compare(_history(spark, base_dir).sitting_week, "sitting_id")
+def sitting_histogram_compare(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:
+    return rk.histogram_compare(_history(spark, base_dir, history_dir).sitting_week, "sitting_id")
 
 
-def pool_histogram_compare(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rk.histogram_compare(_history(spark, base_dir).pool_week, "pool_id")
+def pool_histogram_compare(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:
+    return rk.histogram_compare(_history(spark, base_dir, history_dir).pool_week, "pool_id")
 
 
-def sitting_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+def sitting_leaderboard(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:
     r = refreshed(spark, base_dir)
-    hist = mt.snapshot_history(r.results, r.tables.pools, r.sittings, snapshot_cut_offs())
+    hist = _history(spark, base_dir, history_dir)
     return rk.sitting_leaderboard(r.pool_analytical, r.sittings, hist.sitting_rank, ro.sitting_avg_time(r.user_sessions))
 
 
-def pool_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+def pool_leaderboard(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:
     r = refreshed(spark, base_dir)
-    hist = mt.snapshot_history(r.results, r.tables.pools, r.sittings, snapshot_cut_offs())
+    hist = _history(spark, base_dir, history_dir)
     return rk.pool_leaderboard(r.pool_analytical, r.tables.pools, hist.pool_rank)
 
 
@@ -221,15 +230,31 @@ def archive_answers(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> D
             .unionByName(a.results.withColumn("store", F.lit("results"))))
 
 
-def append_snapshots(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
-    """The sitting and pool rank snapshots taken at ``as_of``, in one table
-    tagged by ``kind``."""
-    r = refreshed(spark, base_dir, as_of)
-    snap = mt.take_snapshots(mt.Rollups(r.pool_analytical, r.sitting_analytical), as_of)
-    return (snap.sitting_rank.select(F.lit("sitting").alias("kind"), F.col("sitting_id").cast("string").alias("id"),
-                                   "ranking", "calculated_at")
-            .unionByName(snap.pool_rank.select(F.lit("pool").alias("kind"), F.col("pool_id").alias("id"),
-                                               "ranking", "calculated_at")))
+def append_snapshots(spark: SparkSession, base_dir: str, as_of: int = AS_OF, history_dir: str | None = None) -> DataFrame:
+    """Add the ranks and accuracy histograms of ``as_of`` to the stored history, unless they
+    are there, and return the rows of that run."""
+    history = SnapshotHistory(spark, history_dir or scratch_path(spark, f"history-{uuid.uuid4().hex}"))
+    if as_of not in history.runs():
+        r = refreshed(spark, base_dir, as_of)
+        checkpoint_dir(spark)
+        pools = r.pool_analytical.checkpoint()      # read by all four snapshots
+        history.append(mt.take_snapshots(mt.Rollups(pools, ro.sitting_rollup(pools)), as_of))
+    return history.rows().where(F.col("run") == as_of).drop("run")
+
+
+def refresh_rollups(spark: SparkSession, base_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """The per-pool rollup after a scheduled run that counts only what has changed.
+
+    The stored counts are those of the archive before the run; the marks that leave the
+    live store are added, and those they replace are taken off.
+    """
+    t = load_tables(spark, base_dir)
+    archive = mt.latest_per_key(t.results)
+    incoming = mt.latest_per_key(t.answers.join(mt.live_sittings(t.user_sessions, as_of), "sitting_id", "left_anti"))
+    replaced = archive.join(incoming.select(*mt.MARK_KEY), mt.MARK_KEY, "left_semi")
+    counts = ro.changed_counts(ro.mark_counts(archive), incoming, replaced)
+    return (ro.rollup_of_counts(counts).join(t.pools.select(F.col("id").alias("pool_id")), "pool_id", "left_semi")
+            .join(t.sittings.select(F.col("id").alias("sitting_id")), "sitting_id", "left_semi"))
 
 
 # -- sittings ----------------------------------------------------------------

@@ -20,8 +20,7 @@ def stream_sessions_job(spark: SparkSession, base_dir: str, out_dir: str | None
     final session of every candidate (the last update per key)."""
     t = load_tables(spark, base_dir)
     work = out_dir or scratch_path(spark, f"session-stream-{uuid.uuid4().hex}")
-    attempts = stream_table(spark, base_dir, "start_attempts").select("attempt_id", F.lower(F.trim("email")).alias("email"), "sitting_id", "test_id",
-                               "requested_at", "received_at")
+    attempts = stream_table(spark, base_dir, "start_attempts")
     plan = stream_sessions.session_updates(attempts, t.tests, t.sittings, t.rosters, t.test_pools)
     updates = os.path.join(work, "updates")
 
@@ -43,6 +42,5 @@ def stream_rollups_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     work = out_dir or scratch_path(spark, f"rollup-stream-{uuid.uuid4().hex}")
     state = stream_rollups.RollupState(os.path.join(work, "state"), t.user_sessions, t.pools, t.sittings, as_of)
     state.bootstrap(t.results)
-    stream_rollups.stream_rollups(spark, os.path.join(base_dir, "answers*.parquet"), state,
-                                  os.path.join(work, "checkpoint"))
+    stream_rollups.stream_rollups(spark, base_dir, state, os.path.join(work, "checkpoint"))
     return state.table("pool_analytical")

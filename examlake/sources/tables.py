@@ -43,6 +43,8 @@ SCHEMAS: dict[str, str] = {
     "pool_analytical": ("email STRING, sitting_id BIGINT, pool_id STRING, pool_total_question BIGINT, "
                         "pool_total_attempted BIGINT, pool_total_correct BIGINT, "
                         "pool_percentage DOUBLE, pool_accuracy DOUBLE"),
+    "pool_counts": ("email STRING, sitting_id BIGINT, pool_id STRING, pool_total_question BIGINT, "
+                    "pool_total_attempted BIGINT, pool_total_correct BIGINT, marks BIGINT"),
     "sitting_analytical": "email STRING, sitting_id BIGINT, accuracy DOUBLE",
     "sitting_rank": "sitting_id BIGINT, ranking BIGINT, calculated_at TIMESTAMP",
     "pool_rank": "pool_id STRING, ranking BIGINT, calculated_at TIMESTAMP",

@@ -2,119 +2,133 @@
 
 Answer rows arrive as files.  Each micro-batch (``foreachBatch``):
 
-1. adds the rows to a pending store, and moves the pending rows of sittings
-   that are not live into the archive - one open session holds back its
-   whole sitting, exactly like the scheduled archive run;
-2. rewrites only the ``sitting_id`` partitions of the archive it touched,
-   merging by the mark key (the arriving row wins, so a late row overwrites
-   the archived one and is never dropped);
-3. recomputes the per-pool and per-sitting rollups of those sittings only.
-
-Intermediate results are written with ``checkpoint()`` to the session's
-shared checkpoint folder before a partition they were read from is
-overwritten, and every write is keyed by the batch's sittings, so replaying a
-batch after a failure gives the same tables.
+1. adds the rows to those that wait, and takes out the rows of sittings that are
+   not live - one open session holds back its whole sitting, exactly like the
+   scheduled archive run;
+2. merges them into the archive of the sittings they touch: the arriving row wins,
+   so a late row overwrites the archived one and is never dropped;
+3. adds to the stored counts of these sittings what the changed marks change.
+
+Nothing is overwritten.  Each batch writes new folders, then publishes a numbered
+version: a small table that says in which folder each sitting's rows are.  Until
+that last step readers and restarts see the state before the batch, so a crash at any
+point loses no row, and a batch that is sent again after it was published is skipped.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.operators.maintenance import MARK_COLUMNS, latest_per_key, live_sittings
-from examlake.operators.rollups import sitting_rollup, pool_rollup
+from examlake.operators.maintenance import MARK_COLUMNS, MARK_KEY, latest_per_key, live_sittings
+from examlake.operators.rollups import changed_counts, mark_counts, rollup_of_counts, sitting_rollup
 from examlake.session import checkpoint_dir
-from examlake.sources.tables import empty_table, schema_of
+from examlake.sources.published import new_folder, publish, published
+from examlake.sources.tables import SCHEMAS, empty_table, stream_table
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.schema(schema_of(name)).parquet(path)
-    return empty_table(spark, name)
-
-
-def _overwrite_sittings(df: DataFrame, path: str) -> None:
-    """Replace the sitting_id partitions present in ``df``; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sitting_id").parquet(path))
+TABLES = {"pending": "answers", "results": "results", "pool_counts": "pool_counts"}
+PLACES = "name STRING, sitting_id BIGINT, part STRING"
 
 
 class RollupState:
-    """Folders of one incremental rollup: pending, results, pool_analytical,
-    sitting_analytical (each partitioned by sitting_id)."""
-
-    def __init__(self, state_dir: str, user_sessions: DataFrame, pools: DataFrame, sittings: DataFrame,
-                 as_of: int):
-        self.state_dir = state_dir
-        self.user_sessions = user_sessions
-        self.pools = pools
-        self.sittings = sittings
-        self.as_of = as_of
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.state_dir, name)
+    """The waiting rows, the archive and the counts of its marks, each by sitting.
+
+    ``folder/versions/<number>_<batch>`` lists the parts of ``folder/data/<table>``
+    that make up a version.
+    """
+
+    def __init__(self, folder: str, user_sessions: DataFrame, pools: DataFrame, sittings: DataFrame, as_of: int):
+        self.folder, self.spark = folder, user_sessions.sparkSession
+        self.user_sessions, self.pools, self.sittings, self.as_of = user_sessions, pools, sittings, as_of
+
+    def version(self) -> tuple[int, int]:
+        """Number of the present version and the last batch in it (-1 before the first)."""
+        names = published(self.spark, f"{self.folder}/versions")
+        return tuple(map(int, names[-1].split("_"))) if names else (-1, -1)
+
+    def _places(self) -> DataFrame:
+        names = published(self.spark, f"{self.folder}/versions")
+        if not names:
+            return self.spark.createDataFrame([], PLACES)
+        return self.spark.read.schema(PLACES).parquet(f"{self.folder}/versions/{names[-1]}")
+
+    def stored(self, name: str) -> DataFrame:
+        """Rows of 'pending', 'results' or 'pool_counts'; only the present folders are read."""
+        places = self._places().where(F.col("name") == name).select("part", "sitting_id")
+        parts = [row.part for row in places.select("part").distinct().collect()]      # one per batch at most
+        if not parts:
+            return empty_table(self.spark, TABLES[name])
+        base = f"{self.folder}/data/{name}"
+        rows = (self.spark.read.schema(f"{SCHEMAS[TABLES[name]]}, part STRING").option("basePath", base)
+                .parquet(*[f"{base}/part={part}" for part in parts]))
+        return rows.join(places, ["part", "sitting_id"], "left_semi").select(*empty_table(self.spark, TABLES[name]).columns)
+
+    def _write(self, tables: dict[str, DataFrame], touched: DataFrame, batch: int) -> None:
+        """Write the new rows of the touched sittings, and all waiting rows, then publish."""
+        part, places = uuid.uuid4().hex, self._places()
+        kept = places.where("name <> 'pending'").join(touched, "sitting_id", "left_anti").select("name", "sitting_id", "part")
+        for name, rows in tables.items():
+            # Small sittings share a file per task, a large one is split over several.
+            rows.hint("rebalance", "sitting_id").write.partitionBy("sitting_id").parquet(f"{self.folder}/data/{name}/part={part}")
+            held = rows.select("sitting_id").distinct()
+            kept = kept.unionByName(held.select(F.lit(name).alias("name"), "sitting_id", F.lit(part).alias("part")))
+        made = new_folder(self.folder)
+        kept.coalesce(1).write.parquet(made)
+        number = self.version()[0] + 1
+        if not publish(self.spark, made, f"{self.folder}/versions/{number:08d}_{batch}"):
+            raise RuntimeError("another job has changed this state at the same time")
 
     def bootstrap(self, results: DataFrame) -> None:
-        """Start from an existing archive: store it by sitting and roll it up."""
-        spark = results.sparkSession
-        checkpoint_dir(spark)
+        """Start from an existing archive; does nothing once there is a version."""
+        if self.version()[0] >= 0:
+            return
+        checkpoint_dir(self.spark)
         archive = latest_per_key(results.select(*MARK_COLUMNS)).checkpoint()
-        _overwrite_sittings(archive, self.path("results"))
-        self._roll(archive)
-
-    def _roll(self, archive_of_sittings: DataFrame) -> None:
-        pa = (pool_rollup(archive_of_sittings)
-              .join(self.pools.select(F.col("id").alias("pool_id")), on="pool_id", how="left_semi")
-              .join(self.sittings.select(F.col("id").alias("sitting_id")), on="sitting_id", how="left_semi"))
-        pa = pa.checkpoint()
-        _overwrite_sittings(pa, self.path("pool_analytical"))
-        _overwrite_sittings(sitting_rollup(pa), self.path("sitting_analytical"))
+        self._write({"results": archive, "pool_counts": mark_counts(archive)}, archive.select("sitting_id").distinct(), -1)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        """Archive what is ready, then keep the rest as pending.
+        """Take in one micro-batch; one that is in the state already is skipped."""
+        if epoch_id > self.version()[1]:
+            self._advance(batch.select(*MARK_COLUMNS), epoch_id)
 
-        Each key keeps its newest row in both stores, and rows leave the pending
-        store only after they are archived, so a batch can be replayed at any point.
-        """
-        spark = batch.sparkSession
-        checkpoint_dir(spark)
+    def settle(self, as_of: int) -> None:
+        """Archive the waiting rows of sittings that have ended by ``as_of``, without new rows."""
+        self.as_of = as_of
+        live = live_sittings(self.user_sessions, as_of)
+        if not self.stored("pending").join(live, "sitting_id", "left_anti").isEmpty():
+            self._advance(empty_table(self.spark, "answers").select(*MARK_COLUMNS), self.version()[1])
+
+    def _advance(self, arriving: DataFrame, batch: int) -> None:
+        checkpoint_dir(self.spark)
+        waiting = latest_per_key(self.stored("pending").unionByName(arriving)).checkpoint()
         live = live_sittings(self.user_sessions, self.as_of)
-        pending = _read(spark, self.path("pending"), "answers").select(*MARK_COLUMNS)
-        arriving = pending.unionByName(batch.select(*MARK_COLUMNS))
-        ready = arriving.join(live, on="sitting_id", how="left_anti").checkpoint()
-        hold = latest_per_key(arriving.join(live, on="sitting_id", how="left_semi")).checkpoint()
-        touched = ready.select("sitting_id").distinct()
-        before = _read(spark, self.path("results"), "results").select(*MARK_COLUMNS) \
-            .join(touched, on="sitting_id", how="left_semi")
-        merged = latest_per_key(before.unionByName(ready)).checkpoint()
-        if not merged.isEmpty():
-            _overwrite_sittings(merged, self.path("results"))
-            self._roll(merged)
-        hold.write.mode("overwrite").parquet(self.path("pending"))
+        ready, hold = (waiting.join(live, "sitting_id", how).select(*MARK_COLUMNS) for how in ("left_anti", "left_semi"))
+        touched, keys = ready.select("sitting_id").distinct(), ready.select(*MARK_KEY)
+        before = self.stored("results").join(touched, "sitting_id", "left_semi").select(*MARK_COLUMNS)
+        counts = self.stored("pool_counts").join(touched, "sitting_id", "left_semi")
+        self._write({"results": before.join(keys, MARK_KEY, "left_anti").select(*MARK_COLUMNS).unionByName(ready),
+                     "pool_counts": changed_counts(counts, ready, before.join(keys, MARK_KEY, "left_semi")),
+                     "pending": hold}, touched, batch)
 
     def table(self, name: str) -> DataFrame:
-        """One of the stored tables: pending, results, pool_analytical, sitting_analytical."""
-        spark = self.user_sessions.sparkSession
-        return _read(spark, self.path(name), "answers" if name == "pending" else name)
-
-
-def stream_rollups(spark: SparkSession, source_dir: str, state: RollupState, checkpoint_location: str,
-                   files_per_trigger: int = 1):
-    """Start the stream over answer files in ``source_dir`` and process
-    everything available, then stop (``availableNow``)."""
-    stream = (spark.readStream.schema(schema_of("answers")).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(state.process)
-             .option("checkpointLocation", checkpoint_location)
-             .trigger(availableNow=True).start())
+        """'pending', 'results', 'pool_counts', or a rollup: 'pool_analytical', 'sitting_analytical'.
+
+        The rollups leave out pools and sittings that are gone.
+        """
+        if name in TABLES:
+            return self.stored(name)
+        rollup = (rollup_of_counts(self.stored("pool_counts"))
+                  .join(self.pools.select(F.col("id").alias("pool_id")), "pool_id", "left_semi")
+                  .join(self.sittings.select(F.col("id").alias("sitting_id")), "sitting_id", "left_semi"))
+        return rollup if name == "pool_analytical" else sitting_rollup(rollup)
+
+
+def stream_rollups(spark: SparkSession, data_dir: str, state: RollupState, checkpoint_location: str,
+                   files_per_trigger: int = 1) -> None:
+    """Take in all answer files of ``data_dir`` that are new, then archive what has ended."""
+    query = (stream_table(spark, data_dir, "answers", files_per_trigger).writeStream.foreachBatch(state.process)
+             .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start())
     query.awaitTermination()
-    return query
+    state.settle(state.as_of)

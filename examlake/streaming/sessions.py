@@ -7,6 +7,10 @@ so the session is recomputed exactly whatever order the requests arrive
 in: the earliest request opens a session of the test's length, every later
 request up to expiry is a restart, and requests after expiry are refused.
 The list is bounded by one candidate's own requests.
+
+Once the event time has passed the sitting's end by ``lateness``, no request can
+count any more: the state goes, and requests that still arrive are dropped as late,
+so they open no second session.
 """
 
 from __future__ import annotations
@@ -15,8 +19,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from examlake.functions.text import strip_space
 from examlake.operators.sessions import check_eligibility
 from examlake.sources.tables import empty_table
 
@@ -33,17 +39,23 @@ def _session_of(clocks: list[int], duration: int) -> tuple[int, int, int, int]:
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
     sitting_id, email = key
     seen: dict[int, int] = {}       # clock of each request, redelivered ones once
-    duration = None
+    duration = closes = None
     if state.exists:
         attempts, clocks, duration = state.get
         seen = dict(zip(attempts, clocks))
     for pdf in batches:
+        if len(pdf):
+            closes = int(pdf["end_time"].iloc[0])
         seen.update((int(a), int(c)) for a, c in zip(pdf["attempt_id"], pdf["clock"]))
         if duration is None and len(pdf):
             duration = int(pdf["duration"].iloc[0])
     state.update((list(seen), list(seen.values()), duration))
+    state.setTimeoutTimestamp(max(closes * 1000, state.getCurrentWatermarkMs()) + 1)
     clocks = sorted(seen.values())
     start, expire, restarts, refused = _session_of(clocks, duration)
     yield pd.DataFrame([{"sitting_id": sitting_id, "email": email, "start": start, "expire": expire,
@@ -51,13 +63,18 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
 
 
 def session_updates(attempts: DataFrame, tests: DataFrame, sittings: DataFrame, rosters: DataFrame,
-                    test_pools: DataFrame) -> DataFrame:
+                    test_pools: DataFrame, lateness: str = "7 days") -> DataFrame:
     """The streaming plan: eligible requests (checked against the tables,
-    with no stored session) folded into one session row per candidate."""
+    with no stored session) folded into one session row per candidate.
+    ``lateness`` is how much later than newer ones a request may arrive."""
     spark = attempts.sparkSession
+    attempts = (attempts.withColumn("email", F.lower(strip_space(F.col("email"))))
+                .withWatermark("requested_at", lateness))
     checked = check_eligibility(attempts, tests, sittings, rosters, test_pools,
                                 empty_table(spark, "user_sessions"))
-    eligible = checked.where("outcome = 'start'").select("attempt_id", "sitting_id", "email", "clock", "duration")
+    ends = sittings.select(F.col("id").alias("sitting_id"), "end_time")
+    eligible = (checked.where("outcome = 'start'").join(ends, "sitting_id")
+                .select("attempt_id", "sitting_id", "email", "clock", "duration", "requested_at", "end_time"))
     return eligible.groupBy("sitting_id", "email").applyInPandasWithState(
         _update, outputStructType=SESSION_SCHEMA, stateStructType=STATE_SCHEMA, outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout)
+        timeoutConf=GroupStateTimeout.EventTimeTimeout)

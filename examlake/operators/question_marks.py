@@ -11,14 +11,14 @@ CANDIDATE = ["sitting_id", "email"]
 MARK = [*CANDIDATE, "pool_id", "ques_index"]
 
 
-def every_mark(answers: DataFrame, results: DataFrame) -> DataFrame:
+def every_mark(answers: DataFrame, results: DataFrame, *more: str) -> DataFrame:
     """One row per dealt question from both stores: the live row if there is
-    one, then the latest update, then the highest ids."""
-    chosen = ["_live", "updated_at", "ques_id", "marked_id", "answer_id"]
+    one, then the latest update, then the highest ids.  ``more`` columns are kept."""
+    chosen = ["_live", "updated_at", "ques_id", "marked_id", "answer_id", *more]
     both = (answers.select(*MARK, *chosen[1:], F.lit(1).alias("_live"))
             .unionByName(results.select(*MARK, *chosen[1:], F.lit(0).alias("_live"))))
     return (both.groupBy(*MARK).agg(F.max(F.struct(*chosen)).alias("m"))
-            .select(*MARK, "m.ques_id", "m.marked_id", "m.answer_id",
+            .select(*MARK, "m.ques_id", "m.marked_id", "m.answer_id", *[f"m.{column}" for column in more],
                     F.coalesce(F.col("m.marked_id") == F.col("m.answer_id"), F.lit(False)).alias("right")))
 
 
@@ -50,6 +50,57 @@ def question_statistics(questions: DataFrame, answers: DataFrame, results: DataF
         (-F.col("top.option")).alias("top_wrong_option"), F.coalesce("top.wrong", F.lit(0)).cast("long").alias("top_wrong_marks")))
 
 
+def leaked_questions(answers: DataFrame, results: DataFrame, since: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Per question how much easier it became for equally strong candidates from ``since`` on (UTC).
+
+    A candidate's strength is the share of right marks among their other marks of the
+    sitting, in five bands.  ``odds_ratio`` compares late with early marks within the
+    bands (Mantel-Haenszel): well above 1, the question has probably leaked.  It is null
+    where no band tells the two times apart.
+    """
+    marks = every_mark(answers, results, "created_at")
+    totals = marks.groupBy(*CANDIDATE).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("right")).alias("c"))
+    others = F.col("c") - F.col("right").cast("int")
+    banded = (marks.join(totals.where("n > 1"), CANDIDATE).select(
+        "ques_id", "right", (F.col("created_at") >= F.lit(since).cast("timestamp")).alias("late"),
+        F.least(F.floor(5 * others / (F.col("n") - 1)), F.lit(4)).alias("band")))
+    late, right = F.col("late"), F.col("right")
+    cells = {"late_right": late & right, "late_wrong": late & ~right, "early_right": ~late & right, "early_wrong": ~late & ~right}
+    per_band = banded.groupBy("ques_id", "band").agg(F.count(F.lit(1)).alias("n"),
+                                                     *[F.count_if(cell).alias(name) for name, cell in cells.items()])
+    found = per_band.groupBy(F.col("ques_id").alias("question_id")).agg(
+        *[F.sum(name).alias(name) for name in cells],
+        F.sum(F.col("late_right") * F.col("early_wrong") / F.col("n")).alias("easier"),
+        F.sum(F.col("late_wrong") * F.col("early_right") / F.col("n")).alias("harder"))
+    early, after = F.col("early_right") + F.col("early_wrong"), F.col("late_right") + F.col("late_wrong")
+    return found.select("question_id", early.alias("early_marks"), after.alias("late_marks"),
+                        F.when(early > 0, 100 * F.col("early_right") / early).alias("early_accuracy"),
+                        F.when(after > 0, 100 * F.col("late_right") / after).alias("late_accuracy"),
+                        F.when(F.col("harder") > 0, F.col("easier") / F.col("harder")).alias("odds_ratio"))
+
+
+LEAKED_QUESTIONS_SQL = """
+WITH m AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY email, sitting_id, pool_id, ques_index ORDER BY live DESC, updated_at DESC NULLS LAST,
+      ques_id DESC, marked_id DESC NULLS LAST, answer_id DESC, created_at DESC) AS place
+    FROM (SELECT *, 1 AS live FROM answers UNION ALL SELECT *, 0 FROM results))
+  WHERE place = 1),
+r AS (SELECT *, coalesce(marked_id = answer_id, false) AS good, created_at >= TIMESTAMP '2024-04-01' AS late FROM m),
+s AS (
+  SELECT *, (sum(CAST(good AS INT)) OVER w - CAST(good AS INT)) * 100.0 / nullif(count(*) OVER w - 1, 0) AS rest
+  FROM r WINDOW w AS (PARTITION BY email, sitting_id)),
+b AS (
+  SELECT ques_id, least(floor(rest / 20), 4) AS band, count(*) AS n, count(*) FILTER (late) AS ln, count(*) FILTER (late AND good) AS lg,
+         count(*) FILTER (NOT late) AS en, count(*) FILTER (NOT late AND good) AS eg
+  FROM s WHERE rest IS NOT NULL GROUP BY ALL)
+SELECT ques_id AS question_id, CAST(sum(en) AS BIGINT) AS early_marks, CAST(sum(ln) AS BIGINT) AS late_marks,
+       100 * sum(eg) / nullif(sum(en), 0) AS early_accuracy, 100 * sum(lg) / nullif(sum(ln), 0) AS late_accuracy,
+       sum(lg * (en - eg) / n) / nullif(sum((ln - lg) * eg / n), 0) AS odds_ratio
+FROM b GROUP BY ques_id
+"""
+
+
 def current_keys(question_options: DataFrame) -> DataFrame:
     """ques_id and key of the questions with exactly one correct option."""
     return (question_options.where("is_correct").groupBy("ques_id")

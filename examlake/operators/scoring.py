@@ -134,6 +134,11 @@ def sitting_scorecard(sittings: DataFrame, rosters: DataFrame, user_sessions: Da
         F.coalesce(F.col("browser"), F.lit(0)).alias("browser"))
 
 
+def _summed(per_pool: DataFrame) -> DataFrame:
+    """Scores per candidate from those per pool."""
+    return per_pool.groupBy(*CANDIDATE).agg(*[F.sum(c).alias(c) for c in ("total", "attempted", "not_attempted", "correct", "wrong")])
+
+
 def candidate_pool_breakdown(sittings: DataFrame, test_pools: DataFrame, pools: DataFrame,
                              user_sessions: DataFrame, answers: DataFrame, results: DataFrame,
                              as_of: int, archived: bool = False) -> DataFrame:
@@ -144,12 +149,12 @@ def candidate_pool_breakdown(sittings: DataFrame, test_pools: DataFrame, pools:
     gate = sitting_result_gate(sittings, user_sessions, as_of)
     if archived:
         per_pool = candidate_pool_scores(results).withColumn("source", F.lit("archive"))
-        overall = candidate_scores(results).withColumn("source", F.lit("archive"))
+        overall = _summed(per_pool).withColumn("source", F.lit("archive"))
         allowed = gate
     else:
-        per_pool = prefer_live(candidate_pool_scores(answers), candidate_pool_scores(results),
-                               CANDIDATE + ["pool_id"])
-        overall = prefer_live(candidate_scores(answers), candidate_scores(results), CANDIDATE)
+        live, archive = candidate_pool_scores(answers), candidate_pool_scores(results)
+        per_pool = prefer_live(live, archive, CANDIDATE + ["pool_id"])
+        overall = prefer_live(_summed(live), _summed(archive), CANDIDATE)
         allowed = gate.where(F.col("gate") != "ongoing")
     candidates = overall.select(*CANDIDATE).join(allowed.select("sitting_id"), on="sitting_id",
                                                  how="left_semi")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.functions.text import slug
+from examlake.functions.text import is_valid_email, slug
 from examlake.operators.catalog import bank_sizes
 
 
@@ -47,6 +47,19 @@ def validate_questions(questions: DataFrame, question_options: DataFrame) -> Dat
             .select("question_id", F.col("reason").isNull().alias("valid"), "reason", "option_id"))
 
 
+def clean_emails(rosters: DataFrame) -> DataFrame:
+    """Every roster row with its lower-cased address and an outcome: 'blank', 'invalid',
+    'repeated' (all but the first row of an address in its sitting) or 'ok'.
+
+    Outer spaces are not removed first, so an address with any is invalid.
+    """
+    rows = rosters.select("sitting_id", "user_email", F.lower("user_email").alias("email"), "created_at")
+    place = F.row_number().over(Window.partitionBy("sitting_id", "email").orderBy("created_at", "user_email"))
+    outcome = (F.when(F.coalesce(F.col("email"), F.lit("")) == "", "blank").when(~is_valid_email(F.col("email")), "invalid")
+               .when(F.col("_place") > 1, "repeated").otherwise("ok"))
+    return rows.withColumn("_place", place).select("sitting_id", "user_email", "email", outcome.alias("outcome"))
+
+
 def validate_tests(tests: DataFrame, test_pools: DataFrame, pools: DataFrame,
                    questions: DataFrame) -> DataFrame:
     """One row per test: the first failing rule over its pool rows (in id

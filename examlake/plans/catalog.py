@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from examlake.operators import catalog, entities, question_marks, validation
 from examlake.operators import fair_scores as fair
 from examlake.session import scratch_path
+from examlake.sources import marks_by_pool
 from examlake.sources.tables import load_tables
 
 
@@ -93,6 +94,28 @@ def question_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return question_marks.question_statistics(t.questions, t.answers, t.results)
 
 
+def leaked_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return question_marks.leaked_questions(t.answers, t.results)
+
+
+def clean_emails(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.clean_emails(load_tables(spark, base_dir).rosters)
+
+
+def scan_table(spark: SparkSession, base_dir: str, test_id: str = "backend-hiring-round-1",
+               marks_dir: str | None = None) -> DataFrame:
+    """Everything archived for the pools of one test, read from marks stored by pool.
+
+    ``marks_dir`` is such a store; without one it is first made from the archive.
+    """
+    t = load_tables(spark, base_dir)
+    if marks_dir is None:
+        marks_dir = scratch_path(spark, f"marks-by-pool-{uuid.uuid4().hex}")
+        marks_by_pool.store_marks(t.results, marks_dir)
+    return marks_by_pool.marks_of_test(spark, marks_dir, t.test_pools, test_id)
+
+
 def fair_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return fair.fair_scores(t.answers, t.results)

@@ -58,7 +58,7 @@ def write_sheet(sheet: DataFrame, path: str, header: list[str], order: list[str]
     """One folder per sitting (``sitting_id=<id>``), rows sorted within it; the
     sheet of a very large sitting continues over several files."""
     (sheet.select("sitting_id", *header).repartitionByRange("sitting_id", *order).sortWithinPartitions("sitting_id", *order)
-     .write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy("sitting_id").csv(path))
+     .write.options(**WRITE_OPTIONS).partitionBy("sitting_id").csv(path))
 
 
 def export_results_csv(sheet: DataFrame, path: str) -> None:

@@ -96,7 +96,7 @@ def loaded_colleges(report: DataFrame, as_of_ts=None) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -132,7 +132,7 @@ def write_question_csv(rows: DataFrame, path: str) -> None:
     value_cols = [c for c in rows.columns if c.startswith("op")]
     renamed = [F.col(c).alias(c.replace("_", " ")) for c in value_cols]
     (rows.select("pool_id", "title", *renamed).repartition("pool_id")
-     .write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy("pool_id").csv(path))
+     .write.options(**WRITE_OPTIONS).partitionBy("pool_id").csv(path))
 
 
 def import_questions_csv(spark: SparkSession, path: str, pools: DataFrame, questions: DataFrame,

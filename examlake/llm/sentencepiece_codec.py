@@ -31,6 +31,7 @@ from examlake.llm.word_ids import WordIds, gather
 MARK = "▁"                  # stands for a space inside pieces
 CHUNK_CHARS = 1_000_000          # text encoded at a time
 CODES = 1 << 21                  # more than pieces and characters together
+SLOT_BITS = 21
 NONE = np.iinfo(np.int32).max    # rank of a pair that makes no piece
 
 
@@ -66,6 +67,11 @@ class Codec:
                     pairs[left * CODES + right] = (order[sp.get_score(number)], number)
         self.codes = np.array(sorted(pairs), np.int64)
         self.ranks, self.merged = (np.array([pairs[c][k] for c in self.codes.tolist()], np.int32) for k in (0, 1))
+        # Place of each pair by a hash of its code; pairs that share a slot are looked up by search.
+        slots = self._slot(self.codes)
+        self.places = np.zeros(1 << SLOT_BITS, np.int32)
+        self.places[slots] = np.arange(len(self.codes))
+        self.crowded = np.bincount(slots, minlength=1 << SLOT_BITS) > 1
         made = np.full(self.size + 0x110000, NONE, np.int32)       # best rank of the pairs that a symbol enters
         for part in (self.codes // CODES, self.codes % CODES):
             np.minimum.at(made, part, self.ranks)
@@ -75,10 +81,17 @@ class Codec:
         self.word = re.compile("(?s).+" if inner else f"{MARK}*[^{MARK}]+|{MARK}+")
         self.words = WordIds(self.merge_rounds)
 
+    @staticmethod
+    def _slot(code: np.ndarray) -> np.ndarray:
+        return ((code.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
     def _find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in the pair table, and rank."""
         code = left * CODES + right
-        at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+        slot = self._slot(code)
+        at = self.places[slot]
+        if (crowded := np.flatnonzero(self.crowded[slot])).size:
+            at[crowded] = np.minimum(np.searchsorted(self.codes, code[crowded]), len(self.codes) - 1)
         return at, np.where(self.codes[at] == code, self.ranks[at], NONE)
 
     def _with_bytes(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

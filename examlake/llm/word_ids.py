@@ -9,7 +9,7 @@ kept is bounded by characters and ids: beyond the bound it starts afresh.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -37,17 +37,19 @@ class WordIds:
     def of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each given as its words, and the ids per text."""
         words = list(chain.from_iterable(texts))
-        new = list(set(words).difference(self.numbers))
         if self.held > self.kept:
             self.forget()
-            new = list(set(words))
-        if new:
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(numbers < 0)
+        if len(unknown):
+            unseen = [words[i] for i in unknown.tolist()]
+            new = list(dict.fromkeys(unseen))
             ids, sizes = self.encode(new)
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.ids, self.sizes = np.concatenate([self.ids, ids.astype(np.int32)]), np.concatenate([self.sizes, sizes])
             self.held += sum(map(len, new)) + len(ids)
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+            numbers[unknown] = np.fromiter(map(self.numbers.__getitem__, unseen), np.int64, len(unseen))
         sizes = self.sizes[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0] + [len(text) for text in texts])]
         return gather(self.ids, self.starts[numbers], sizes), np.diff(ends)

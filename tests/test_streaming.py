@@ -14,12 +14,15 @@ from tests.test_marks import mark, store
 
 def _split_into_files(df, path, n, order=None):
     """Write ``df`` as ``n`` files, one micro-batch each: by a hash of the
-    row, or by ranges of ``order`` so files arrive in that order."""
+    row, or by ranges of ``order``.  The stream takes files by their age, so
+    they are written one after the other."""
     if order is None:
-        part = F.abs(F.xxhash64(*df.columns)) % n
+        part = F.abs(F.xxhash64(*df.columns)) % n + 1
     else:
         part = F.ntile(n).over(Window.orderBy(F.col(order).asc_nulls_first(), *df.columns))
-    df.withColumn("_part", part).repartitionByRange(n, "_part").drop("_part").write.mode("overwrite").parquet(path)
+    parts = df.withColumn("_part", part)
+    for number in range(1, n + 1):
+        parts.where(F.col("_part") == number).drop("_part").coalesce(1).write.mode("append").parquet(path)
 
 
 def test_session_stream_equals_batch_replay(spark, sf001, tmp_path):

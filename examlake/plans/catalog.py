@@ -74,12 +74,12 @@ def rename_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     for kind, places in entities.REFERENCES.items():
         for name, column in places.items():
             if name in tables:
-                rows = tables[name].groupBy(F.col(column).alias("entity_id")).count().withColumn("kind", F.lit(kind))
+                rows = tables[name].groupBy(F.col(column).alias("original_id")).count().withColumn("kind", F.lit(kind))
                 held = rows if held is None else held.unionByName(rows)
-    held = held.groupBy("kind", "entity_id").agg(F.sum("count").alias("_rows"))
+    held = held.groupBy("kind", "original_id").agg(F.sum("count").alias("_rows"))
     changed = F.when((F.col("outcome") == entities.OK) & (F.col("new_id") != F.col("entity_id")), F.col("_rows"))
-    return (report.join(held, ["kind", "entity_id"], "left")
-            .withColumn("rows_changed", F.coalesce(changed, F.lit(0).cast("long"))).drop("_rows"))
+    return (report.join(held, ["kind", "original_id"], "left")
+            .select(*report.columns, F.coalesce(changed, F.lit(0).cast("long")).alias("rows_changed")))
 
 
 def delete_entities(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,9 +57,9 @@ def test_renames_and_deletions(spark):
              (6, "team", "x", "Y 1"), (7, "team", "x", " Y 2 "), (8, "test", "u", "U!")]
     out = entities.rename_entities(tables, frame(asked, "request_id long, kind string, entity_id string, new_name string"))
     assert {r.request_id: r.outcome for r in out["report"].collect()} == {
-        1: "ok", 2: "taken", 3: "taken", 4: "missing", 5: "empty_slug", 6: "superseded", 7: "ok", 8: "ok"}
+        1: "ok", 2: "taken", 3: "taken", 4: "missing", 5: "empty_slug", 6: "ok", 7: "missing", 8: "ok"}
     assert {r.pool_id for r in out["results"].collect()} == {"new", "c"}
-    assert tuple(out["jobs"].first()) == ("y-2", "Y 2")
+    assert tuple(out["jobs"].first()) == ("y-1", "Y 1")
     asked = [(1, "pool", "a", None), (2, "pool", "c", None), (3, "pool", "c", None), (4, "test", "t", None), (5, "test", "u", None),
              (6, "sitting", None, 1), (7, "sitting", None, 2), (8, "sitting", None, 3)]
     out = entities.delete_entities(tables, frame(asked, "request_id long, kind string, entity_id string, sitting_id long"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators import catalog, entities, question_marks, validation
+from examlake.operators import copied_answers as copied
 from examlake.operators import fair_scores as fair
 from examlake.session import scratch_path
 from examlake.sources import marks_by_pool
@@ -99,6 +100,11 @@ def leaked_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     return question_marks.leaked_questions(t.answers, t.results)
 
 
+def copied_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return copied.copied_answers(t.answers, t.results)
+
+
 def clean_emails(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation.clean_emails(load_tables(spark, base_dir).rosters)
 

@@ -20,6 +20,7 @@ from examlake.operators import rankings as rk
 from examlake.operators import rollups as ro
 from examlake.operators import scoring as sc
 from examlake.session import checkpoint_dir, scratch_path
+from examlake.sources.candidate_sets import CandidateSets, sizes, united
 from examlake.sources.history import SnapshotHistory
 from examlake.sources.tables import Tables, load_tables
 
@@ -174,6 +175,23 @@ def pool_leaderboard(spark: SparkSession, base_dir: str, history_dir: str | None
     return rk.pool_leaderboard(r.pool_analytical, r.tables.pools, hist.pool_rank)
 
 
+def pool_reach(spark: SparkSession, base_dir: str, sets_dir: str | None = None) -> DataFrame:
+    """Distinct candidates of each pool by the year in which the sitting began; year null is all
+    years, year 0 those of sittings that are not stored.
+
+    ``sets_dir`` holds candidate sets that earlier runs have stored; only they are read
+    then, and no marks.  Without it they are first made from the archive.
+    """
+    sets = CandidateSets(spark, sets_dir or scratch_path(spark, f"candidate-sets-{uuid.uuid4().hex}"))
+    if sets_dir is None:
+        sets.add(refreshed(spark, base_dir).pool_analytical)
+    began = F.year(F.timestamp_seconds("start_time")).alias("year")
+    years = load_tables(spark, base_dir).sittings.select(F.col("id").alias("sitting_id"), began)
+    yearly = united(sets.read().join(years, "sitting_id", "left").withColumn("year", F.coalesce("year", F.lit(0))), "pool_id", "year")
+    every = sizes(yearly, "pool_id").withColumn("year", F.lit(None).cast("int"))
+    return sizes(yearly, "pool_id", "year").unionByName(every).select("pool_id", "year", "candidates")
+
+
 def sitting_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     return rk.sitting_top10(refreshed(spark, base_dir).pool_analytical)
 

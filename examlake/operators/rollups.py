@@ -48,14 +48,18 @@ def mark_counts(marks: DataFrame) -> DataFrame:
     return marks.groupBy(*POOL_KEY).agg(*_mark_counts(F.lit(True)))
 
 
+def summed_counts(counts: DataFrame) -> DataFrame:
+    """One row per candidate, sitting and pool from counts and changes to them."""
+    return counts.groupBy(*POOL_KEY).agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
 def changed_counts(stored: DataFrame, incoming: DataFrame, replaced: DataFrame) -> DataFrame:
     """Stored counts after ``incoming`` marks took the place of the ``replaced`` ones.
 
     Only the changed marks are counted; the archive is not read again.
     """
     gone = mark_counts(replaced).select(*POOL_KEY, *[(-F.col(c)).alias(c) for c in COUNTS])
-    return (stored.select(*POOL_KEY, *COUNTS).unionByName(mark_counts(incoming)).unionByName(gone)
-            .groupBy(*POOL_KEY).agg(*[F.sum(c).alias(c) for c in COUNTS]))
+    return summed_counts(stored.select(*POOL_KEY, *COUNTS).unionByName(mark_counts(incoming)).unionByName(gone))
 
 
 def rollup_of_counts(counts: DataFrame) -> DataFrame:

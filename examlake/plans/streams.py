@@ -42,5 +42,5 @@ def stream_rollups_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     work = out_dir or scratch_path(spark, f"rollup-stream-{uuid.uuid4().hex}")
     state = stream_rollups.RollupState(os.path.join(work, "state"), t.user_sessions, t.pools, t.sittings, as_of)
     state.bootstrap(t.results)
-    stream_rollups.stream_rollups(spark, base_dir, state, os.path.join(work, "checkpoint"))
+    stream_rollups.stream_rollups(spark, base_dir, state, os.path.join(work, "checkpoint"), files_per_trigger=64)
     return state.table("pool_analytical")

@@ -2,17 +2,17 @@
 
 Answer rows arrive as files.  Each micro-batch (``foreachBatch``):
 
-1. adds the rows to those that wait, and takes out the rows of sittings that are
-   not live - one open session holds back its whole sitting, exactly like the
-   scheduled archive run;
-2. merges them into the archive of the sittings they touch: the arriving row wins,
-   so a late row overwrites the archived one and is never dropped;
-3. adds to the stored counts of these sittings what the changed marks change.
-
-Nothing is overwritten.  Each batch writes new folders, then publishes a numbered
-version: a small table that says in which folder each sitting's rows are.  Until
-that last step readers and restarts see the state before the batch, so a crash at any
-point loses no row, and a batch that is sent again after it was published is skipped.
+1. keeps the rows of live sittings waiting - one open session holds back its whole
+   sitting, exactly like the scheduled archive run;
+2. adds the other rows, and waiting rows whose sitting has ended, to the archive: the
+   arriving row wins, so a late row replaces the archived one and is never dropped;
+3. adds to the counts of marks what the changed marks change.
+
+Nothing is overwritten.  A batch writes only its own rows, as a new part of each table,
+then publishes a numbered version: the list of the parts that count.  Readers merge the
+parts.  Until that last step readers and restarts see the state before the batch, so a
+crash at any point loses no row, and a batch that is sent again after it was published
+is skipped.
 """
 
 from __future__ import annotations
@@ -22,20 +22,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.functions.joins import broadcast_if_small
 from examlake.operators.maintenance import MARK_COLUMNS, MARK_KEY, latest_per_key, live_sittings
-from examlake.operators.rollups import changed_counts, mark_counts, rollup_of_counts, sitting_rollup
+from examlake.operators.rollups import changed_counts, mark_counts, rollup_of_counts, sitting_rollup, summed_counts
 from examlake.session import checkpoint_dir
 from examlake.sources.published import new_folder, publish, published
 from examlake.sources.tables import SCHEMAS, empty_table, stream_table
 
 TABLES = {"pending": "answers", "results": "results", "pool_counts": "pool_counts"}
-PLACES = "name STRING, sitting_id BIGINT, part STRING"
+# How the rows of several parts become one table.
+MERGED = {"pending": latest_per_key, "results": lambda rows: latest_per_key(rows, priority="part"),
+          "pool_counts": summed_counts}
+PARTS = "name STRING, part STRING"
+MOST_PARTS = 100         # a table with more parts is written anew as one
 
 
 class RollupState:
-    """The waiting rows, the archive and the counts of its marks, each by sitting.
+    """The waiting rows, the archive and the counts of its marks.
 
-    ``folder/versions/<number>_<batch>`` lists the parts of ``folder/data/<table>``
+    ``folder/versions/<number>_<batch>`` lists the parts of ``folder/parts/<table>``
     that make up a version.
     """
 
@@ -48,35 +53,37 @@ class RollupState:
         names = published(self.spark, f"{self.folder}/versions")
         return tuple(map(int, names[-1].split("_"))) if names else (-1, -1)
 
-    def _places(self) -> DataFrame:
+    def _parts(self) -> dict[str, list[str]]:
+        """The parts of each table in the present version."""
         names = published(self.spark, f"{self.folder}/versions")
-        if not names:
-            return self.spark.createDataFrame([], PLACES)
-        return self.spark.read.schema(PLACES).parquet(f"{self.folder}/versions/{names[-1]}")
+        listed = self.spark.read.schema(PARTS).parquet(f"{self.folder}/versions/{names[-1]}").collect() if names else []
+        return {name: [row.part for row in listed if row.name == name] for name in TABLES}
 
-    def stored(self, name: str) -> DataFrame:
-        """Rows of 'pending', 'results' or 'pool_counts'; only the present folders are read."""
-        places = self._places().where(F.col("name") == name).select("part", "sitting_id")
-        parts = [row.part for row in places.select("part").distinct().collect()]      # one per batch at most
+    def _rows(self, name: str) -> DataFrame:
+        """The rows of all parts of a table; ``part`` is higher in newer ones."""
+        parts, base = self._parts()[name], f"{self.folder}/parts/{name}"
         if not parts:
-            return empty_table(self.spark, TABLES[name])
-        base = f"{self.folder}/data/{name}"
-        rows = (self.spark.read.schema(f"{SCHEMAS[TABLES[name]]}, part STRING").option("basePath", base)
+            return empty_table(self.spark, TABLES[name]).withColumn("part", F.lit(""))
+        return (self.spark.read.schema(f"{SCHEMAS[TABLES[name]]}, part STRING").option("basePath", base)
                 .parquet(*[f"{base}/part={part}" for part in parts]))
-        return rows.join(places, ["part", "sitting_id"], "left_semi").select(*empty_table(self.spark, TABLES[name]).columns)
 
-    def _write(self, tables: dict[str, DataFrame], touched: DataFrame, batch: int) -> None:
-        """Write the new rows of the touched sittings, and all waiting rows, then publish."""
-        part, places = uuid.uuid4().hex, self._places()
-        kept = places.where("name <> 'pending'").join(touched, "sitting_id", "left_anti").select("name", "sitting_id", "part")
+    def stored(self, name: str) -> DataFrame:
+        """'pending', 'results' or 'pool_counts' as they stand."""
+        return MERGED[name](self._rows(name))
+
+    def _write(self, tables: dict[str, DataFrame], batch: int, anew: tuple = ()) -> None:
+        """Add a part to each table, then publish; the tables in ``anew`` lose their older parts."""
+        number, parts = self.version()[0] + 1, self._parts()
+        part = f"v{number:08d}-{uuid.uuid4().hex}"
         for name, rows in tables.items():
-            # Small sittings share a file per task, a large one is split over several.
-            rows.hint("rebalance", "sitting_id").write.partitionBy("sitting_id").parquet(f"{self.folder}/data/{name}/part={part}")
-            held = rows.select("sitting_id").distinct()
-            kept = kept.unionByName(held.select(F.lit(name).alias("name"), "sitting_id", F.lit(part).alias("part")))
+            if name not in anew and len(parts[name]) >= MOST_PARTS:
+                rows, anew = MERGED[name](self._rows(name).unionByName(rows.withColumn("part", F.lit(part)))), (*anew, name)
+            # In this order a reader of a few sittings skips most pages of a file.
+            rows.sortWithinPartitions("sitting_id").write.parquet(f"{self.folder}/parts/{name}/part={part}")
+            parts[name] = [part] if name in anew else [*parts[name], part]
         made = new_folder(self.folder)
-        kept.coalesce(1).write.parquet(made)
-        number = self.version()[0] + 1
+        listed = [(name, part) for name, held in parts.items() for part in held]
+        self.spark.createDataFrame(listed, PARTS).coalesce(1).write.parquet(made)
         if not publish(self.spark, made, f"{self.folder}/versions/{number:08d}_{batch}"):
             raise RuntimeError("another job has changed this state at the same time")
 
@@ -86,7 +93,7 @@ class RollupState:
             return
         checkpoint_dir(self.spark)
         archive = latest_per_key(results.select(*MARK_COLUMNS)).checkpoint()
-        self._write({"results": archive, "pool_counts": mark_counts(archive)}, archive.select("sitting_id").distinct(), -1)
+        self._write({"results": archive, "pool_counts": mark_counts(archive)}, -1)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """Take in one micro-batch; one that is in the state already is skipped."""
@@ -97,20 +104,29 @@ class RollupState:
         """Archive the waiting rows of sittings that have ended by ``as_of``, without new rows."""
         self.as_of = as_of
         live = live_sittings(self.user_sessions, as_of)
-        if not self.stored("pending").join(live, "sitting_id", "left_anti").isEmpty():
+        if not self._rows("pending").join(live, "sitting_id", "left_anti").isEmpty():
             self._advance(empty_table(self.spark, "answers").select(*MARK_COLUMNS), self.version()[1])
 
+    def _replaced(self, ready: DataFrame) -> DataFrame:
+        """The archived marks whose place the ``ready`` ones take."""
+        low, high = ready.agg(F.min("sitting_id"), F.max("sitting_id")).first()
+        archive = self._rows("results").where(F.col("sitting_id").between(F.lit(low), F.lit(high))).alias("old")
+        keys = broadcast_if_small(ready.select(*MARK_KEY), 500_000).alias("new")
+        same = [F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}")) for column in MARK_KEY]
+        return MERGED["results"](archive.join(keys, same, "left_semi"))
+
     def _advance(self, arriving: DataFrame, batch: int) -> None:
         checkpoint_dir(self.spark)
-        waiting = latest_per_key(self.stored("pending").unionByName(arriving)).checkpoint()
         live = live_sittings(self.user_sessions, self.as_of)
-        ready, hold = (waiting.join(live, "sitting_id", how).select(*MARK_COLUMNS) for how in ("left_anti", "left_semi"))
-        touched, keys = ready.select("sitting_id").distinct(), ready.select(*MARK_KEY)
-        before = self.stored("results").join(touched, "sitting_id", "left_semi").select(*MARK_COLUMNS)
-        counts = self.stored("pool_counts").join(touched, "sitting_id", "left_semi")
-        self._write({"results": before.join(keys, MARK_KEY, "left_anti").select(*MARK_COLUMNS).unionByName(ready),
-                     "pool_counts": changed_counts(counts, ready, before.join(keys, MARK_KEY, "left_semi")),
-                     "pending": hold}, touched, batch)
+        waiting = self._rows("pending").select(*MARK_COLUMNS)
+        ended = waiting.join(live, "sitting_id", "left_anti").select(*MARK_COLUMNS)
+        ready = latest_per_key(arriving.join(live, "sitting_id", "left_anti").select(*MARK_COLUMNS).unionByName(ended)).checkpoint()
+        hold, anew = arriving, ()
+        if not ended.isEmpty():
+            hold, anew = waiting.unionByName(arriving), ("pending",)
+        changes = changed_counts(empty_table(self.spark, "pool_counts"), ready, self._replaced(ready))
+        self._write({"results": ready, "pool_counts": changes,
+                     "pending": hold.join(live, "sitting_id", "left_semi").select(*MARK_COLUMNS)}, batch, anew)
 
     def table(self, name: str) -> DataFrame:
         """'pending', 'results', 'pool_counts', or a rollup: 'pool_analytical', 'sitting_analytical'.

@@ -127,3 +127,15 @@ def test_waiting_rows_survive_a_crash_and_are_archived_when_their_sitting_ends(s
     assert small_state.table("pending").count() == 2
     small_state.settle(200)
     assert small_state.table("pending").count() == 0 and correct(small_state) == {(1, 2, 1), (2, 2, 2)}
+
+
+def test_many_sittings_share_files_and_many_parts_become_one(spark, small_state, monkeypatch):
+    monkeypatch.setattr(stream_rollups, "MOST_PARTS", 3)
+    for batch in range(4):                  # every batch brings new marks for the same questions of 40 sittings
+        rows = [mark("ann", 1, 1 + batch % 2, sitting=sitting, pool="math") for sitting in range(100, 140)]
+        small_state.process(store(spark, rows), batch)
+        counts = small_state.table("pool_counts").where("sitting_id >= 100").groupBy().sum("pool_total_question", "pool_total_correct")
+        assert counts.first() == (40, 0 if batch % 2 else 40) and small_state.table("results").count() == 41
+    parts = [(folder, files) for folder, _, files in os.walk(f"{small_state.folder}/parts/results") if files]
+    assert len(parts) == 5 and all(sum(name.endswith(".parquet") for name in files) <= 4 for _, files in parts)
+    assert len(small_state._parts()["results"]) < 5

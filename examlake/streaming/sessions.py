@@ -1,12 +1,13 @@
 """Sessions opened from a stream of start requests.
 
-Requests are checked against the tables with a stream-static join, then
-grouped by candidate with ``applyInPandasWithState``.  The state of a
-candidate is the sorted list of request times of their eligible requests,
-so the session is recomputed exactly whatever order the requests arrive
-in: the earliest request opens a session of the test's length, every later
+Requests are checked against the tables with a stream-static join.  The state keeps
+the times of the eligible requests, so a session is recomputed exactly whatever order
+they arrive in: the earliest request opens a session of the test's length, every later
 request up to expiry is a restart, and requests after expiry are refused.
-The list is bounded by one candidate's own requests.
+
+Candidates are spread over ``SHARES`` groups for ``applyInPandasWithState``.  A call into
+Python costs far more than one candidate's few requests, so each call takes all candidates
+of a group at once.
 
 Once the event time has passed the sitting's end by ``lateness``, no request can
 count any more: the state goes, and requests that still arrive are dropped as late,
@@ -23,43 +24,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from examlake.functions.text import strip_space
+from examlake.operators.scoring import CANDIDATE
 from examlake.operators.sessions import check_eligibility
 from examlake.sources.tables import empty_table
 
+SHARES = 1024            # a running stream keeps its number
 SESSION_SCHEMA = ("sitting_id LONG, email STRING, start LONG, expire LONG, time_taken LONG, restart INT, "
                   "refused INT")
-STATE_SCHEMA = "attempts ARRAY<LONG>, clocks ARRAY<LONG>, duration LONG"
+REQUEST = ["attempt_id", "sitting_id", "email", "clock", "duration", "end_time"]
+STATE_SCHEMA = ", ".join(f"{column} ARRAY<{'STRING' if column == 'email' else 'LONG'}>" for column in REQUEST)
+
 
+def _sessions_of(requests: pd.DataFrame) -> pd.DataFrame:
+    """One session for each candidate with requests."""
+    expire = requests.groupby(CANDIDATE)["clock"].transform("min") + requests["duration"]
+    within = requests["clock"] <= expire
+    found = requests.assign(expire=expire, within=within, refused=~within).groupby(CANDIDATE, as_index=False).agg(
+        start=("clock", "min"), expire=("expire", "first"), time_taken=("duration", "first"),
+        restart=("within", "sum"), refused=("refused", "sum"))
+    return found.assign(restart=found["restart"] - 1)
 
-def _session_of(clocks: list[int], duration: int) -> tuple[int, int, int, int]:
-    start = clocks[0]
-    expire = start + duration
-    within = sum(1 for c in clocks if c <= expire)
-    return start, expire, within - 1, len(clocks) - within
+
+def _keep(requests: pd.DataFrame, state: GroupState) -> None:
+    """Remember the requests of sittings that may still get some, until the first of these ends."""
+    over = (requests["end_time"] + 1) * 1000
+    open_ones = over > state.getCurrentWatermarkMs()
+    if open_ones.any():
+        state.update(tuple(requests.loc[open_ones, column].tolist() for column in REQUEST))
+        state.setTimeoutTimestamp(int(over[open_ones].min()))
+    elif state.exists:
+        state.remove()
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known = pd.DataFrame(dict(zip(REQUEST, state.get)) if state.exists else {column: [] for column in REQUEST})
     if state.hasTimedOut:
-        state.remove()
+        _keep(known, state)
         return
-    sitting_id, email = key
-    seen: dict[int, int] = {}       # clock of each request, redelivered ones once
-    duration = closes = None
-    if state.exists:
-        attempts, clocks, duration = state.get
-        seen = dict(zip(attempts, clocks))
-    for pdf in batches:
-        if len(pdf):
-            closes = int(pdf["end_time"].iloc[0])
-        seen.update((int(a), int(c)) for a, c in zip(pdf["attempt_id"], pdf["clock"]))
-        if duration is None and len(pdf):
-            duration = int(pdf["duration"].iloc[0])
-    state.update((list(seen), list(seen.values()), duration))
-    state.setTimeoutTimestamp(max(closes * 1000, state.getCurrentWatermarkMs()) + 1)
-    clocks = sorted(seen.values())
-    start, expire, restarts, refused = _session_of(clocks, duration)
-    yield pd.DataFrame([{"sitting_id": sitting_id, "email": email, "start": start, "expire": expire,
-                         "time_taken": duration, "restart": restarts, "refused": refused}])
+    arrived = pd.concat([batch[REQUEST] for batch in batches])
+    requests = pd.concat([known, arrived], ignore_index=True) if len(known) else arrived.reset_index(drop=True)
+    by = requests.groupby(CANDIDATE)
+    requests = (requests.assign(duration=by["duration"].transform("first"), end_time=by["end_time"].transform("last"))
+                .drop_duplicates([*CANDIDATE, "attempt_id"], keep="last"))      # redelivered ones count once
+    _keep(requests, state)
+    yield _sessions_of(requests.merge(arrived[CANDIDATE].drop_duplicates(), on=CANDIDATE))
 
 
 def session_updates(attempts: DataFrame, tests: DataFrame, sittings: DataFrame, rosters: DataFrame,
@@ -75,6 +83,7 @@ def session_updates(attempts: DataFrame, tests: DataFrame, sittings: DataFrame,
     ends = sittings.select(F.col("id").alias("sitting_id"), "end_time")
     eligible = (checked.where("outcome = 'start'").join(ends, "sitting_id")
                 .select("attempt_id", "sitting_id", "email", "clock", "duration", "requested_at", "end_time"))
-    return eligible.groupBy("sitting_id", "email").applyInPandasWithState(
+    shared = eligible.withColumn("share", F.pmod(F.xxhash64(*CANDIDATE), F.lit(SHARES)))
+    return shared.groupBy("share").applyInPandasWithState(
         _update, outputStructType=SESSION_SCHEMA, stateStructType=STATE_SCHEMA, outputMode="update",
         timeoutConf=GroupStateTimeout.EventTimeTimeout)

@@ -67,6 +67,32 @@ def test_ended_sittings_leave_no_state_and_open_no_second_session(spark, tmp_pat
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_many_candidates_share_a_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_sessions, "SHARES", 3)
+    people = [f"p{i}@b.co" for i in range(40)]
+    tests = spark.createDataFrame([("t", "T", 0, 600, None, None)], schema_of("tests"))
+    sittings = spark.createDataFrame([(1, "", "open", "t", "", 0, 86_400, "", "", None, None)], schema_of("sittings"))
+    rosters = spark.createDataFrame([(1, who, None, None) for who in people], schema_of("rosters"))
+    pools = spark.createDataFrame([(1, "t", "p", 5, None, None)], schema_of("test_pools"))
+    # The second file repeats a request, brings an earlier one, and one after expiry, each for every other candidate.
+    first = [(i, who, 1000 + i) for i, who in enumerate(people)]
+    second = [row for i, who in enumerate(people) if i % 2 for row in ((i, who, 1000 + i), (100 + i, who, 900 + i), (200 + i, who, 1501 + i))]
+    for rows in (first, second):
+        (spark.createDataFrame(rows, "a long, e string, c long")
+         .selectExpr("a attempt_id", "e email", "1L sitting_id", "'t' test_id", "timestamp_seconds(c) requested_at",
+                     "timestamp_seconds(c) received_at").coalesce(1).write.mode("append").parquet(str(tmp_path / "log")))
+    stream = spark.readStream.schema(schema_of("start_attempts")).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "log"))
+    found = {}
+    query = (stream_sessions.session_updates(stream, tests, sittings, rosters, pools).writeStream.outputMode("update")
+             .foreachBatch(lambda df, epoch: found.setdefault(epoch, []).extend(
+                 (r.email, r.start, r.expire, r.restart, r.refused) for r in df.collect()))
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(found[0]) == sorted((who, 1000 + i, 1600 + i, 0, 0) for i, who in enumerate(people))
+    assert sorted(found[1]) == sorted((who, 900 + i, 1500 + i, 1, 1) for i, who in enumerate(people) if i % 2)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+
+
 def same_rows(got, want):
     return got.select(*want.columns).exceptAll(want).isEmpty() and want.exceptAll(got.select(*want.columns)).isEmpty()
 

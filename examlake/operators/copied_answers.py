@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.operators.question_marks import CANDIDATE, every_mark
@@ -24,14 +24,24 @@ from examlake.session import checkpoint_dir
 
 
 def _papers(answers: DataFrame, results: DataFrame) -> DataFrame:
-    """Per candidate: questions answered, choices ('question:option') and the wrong ones, rarest first."""
-    marks = (every_mark(answers, results).where("marked_id > 0")
-             .select(*CANDIDATE, "ques_id", F.concat_ws(":", "ques_id", "marked_id").alias("choice"), "right"))
-    mistakes = marks.where(~F.col("right")).groupBy("sitting_id", "choice").agg(F.count(F.lit(1)).alias("made"))
-    wrong = F.when(~F.col("right"), F.struct("made", "choice"))
-    return (marks.join(mistakes, ["sitting_id", "choice"], "left").groupBy(*CANDIDATE)
-            .agg(F.collect_set("ques_id").alias("questions"), F.collect_set("choice").alias("choices"),
-                 F.sort_array(F.collect_set(wrong)).getField("choice").alias("wrong")))
+    """Per candidate: questions answered, choices ('question:option') and the wrong ones."""
+    choice = F.concat_ws(":", "ques_id", "marked_id")
+    return (every_mark(answers, results).where("marked_id > 0").groupBy(*CANDIDATE)
+            .agg(F.collect_set("ques_id").alias("questions"), F.collect_set(choice).alias("choices"),
+                 F.collect_set(F.when(~F.col("right"), choice)).alias("wrong")))
+
+
+def _places(papers: DataFrame) -> DataFrame:
+    """Per candidate the places of the wrong choices among all of the sitting, the rarest first.
+
+    A number takes far less room than the choice in the keys, which repeat the list many times.
+    """
+    made = papers.select(*CANDIDATE, F.explode("wrong").alias("choice"))
+    rarest = Window.partitionBy("sitting_id").orderBy("made", "choice")
+    order = (made.groupBy("sitting_id", "choice").agg(F.count(F.lit(1)).alias("made"))
+             .select("sitting_id", "choice", F.row_number().over(rarest).alias("place")))
+    return (made.join(order, ["sitting_id", "choice"]).groupBy(*CANDIDATE)
+            .agg(F.sort_array(F.collect_list("place")).alias("places")))
 
 
 def copied_answers(answers: DataFrame, results: DataFrame, min_wrong: int = 3, min_share: float = 0.8) -> DataFrame:
@@ -46,12 +56,12 @@ def copied_answers(answers: DataFrame, results: DataFrame, min_wrong: int = 3, m
         raise ValueError("min_wrong must be at least 2")
     checkpoint_dir(answers.sparkSession)
     papers = _papers(answers, results).where(F.size("wrong") >= min_wrong).checkpoint()
-    keys = papers.select(*CANDIDATE, "wrong", F.inline(F.expr(
-        f"""flatten(transform(slice(wrong, 1, size(wrong) - {min_wrong - 1}),
-                              (x, i) -> transform(slice(wrong, i + 2, size(wrong) - i - {min_wrong - 1}),
+    keys = _places(papers).select(*CANDIDATE, "places", F.inline(F.expr(
+        f"""flatten(transform(slice(places, 1, size(places) - {min_wrong - 1}),
+                              (x, i) -> transform(slice(places, i + 2, size(places) - i - {min_wrong - 1}),
                                                   y -> struct(x AS first, y AS second))))""")))
     a, b = keys.alias("a"), keys.alias("b")
-    shared = F.array_intersect("a.wrong", "b.wrong")
+    shared = F.array_intersect("a.places", "b.places")
     pairs = (a.join(b, (F.col("a.sitting_id") == F.col("b.sitting_id")) & (F.col("a.first") == F.col("b.first"))
                     & (F.col("a.second") == F.col("b.second")) & (F.col("a.email") < F.col("b.email"))
                     & (F.size(shared) >= min_wrong) & (F.slice(shared, 1, 2) == F.array("a.first", "a.second")))

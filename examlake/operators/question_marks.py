@@ -13,11 +13,13 @@ MARK = [*CANDIDATE, "pool_id", "ques_index"]
 
 def every_mark(answers: DataFrame, results: DataFrame, *more: str) -> DataFrame:
     """One row per dealt question from both stores: the live row if there is
-    one, then the latest update, then the highest ids.  ``more`` columns are kept."""
+    one, then the latest update, then the highest ids.  ``more`` columns are kept.
+
+    A candidate's marks lie together, so grouping them by candidate moves no rows again."""
     chosen = ["_live", "updated_at", "ques_id", "marked_id", "answer_id", *more]
     both = (answers.select(*MARK, *chosen[1:], F.lit(1).alias("_live"))
             .unionByName(results.select(*MARK, *chosen[1:], F.lit(0).alias("_live"))))
-    return (both.groupBy(*MARK).agg(F.max(F.struct(*chosen)).alias("m"))
+    return (both.repartition(*CANDIDATE).groupBy(*MARK).agg(F.max(F.struct(*chosen)).alias("m"))
             .select(*MARK, "m.ques_id", "m.marked_id", "m.answer_id", *[f"m.{column}" for column in more],
                     F.coalesce(F.col("m.marked_id") == F.col("m.answer_id"), F.lit(False)).alias("right")))
 

@@ -40,3 +40,10 @@ def test_marks_of_one_test_leave_other_pools_unread(spark, sf001, tmp_path):
     assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty() and not found.isEmpty()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
+
+
+def test_marks_are_grouped_by_candidate_without_moving_again(spark):
+    marks = store(spark, [mark("ann", 1, 1), mark("bob", 1, 2)])
+    grouped = question_marks.every_mark(marks, marks).groupBy("sitting_id", "email").count()
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and {r["count"] for r in grouped.collect()} == {1}

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from examlake.operators.fair_scores import fair_scores
+from examlake.operators import fair_scores as fair_scores_module
+from examlake.operators.fair_scores import fair_scores, fit_difficulties, papers_of, solved
+from examlake.operators.question_marks import every_mark
 from tests.test_marks import mark, store
 
 
@@ -46,3 +48,22 @@ def test_fair_scores_equal_the_dense_solution(spark):
 
 def test_no_marks_give_no_scores(spark):
     assert fair_scores(store(spark, []), store(spark, [])).count() == 0
+
+
+def test_papers_stay_in_place_while_abilities_are_solved(spark, capsys):
+    """Made-up marks; each step of the fit solves all papers once, so moving them would repeat with every step."""
+    marks = store(spark, [mark(f"c{i}", j, 1 + (i * j) % 2, ques=1 + (i + j) % 7) for i in range(6) for j in range(1, 5)])
+    papers = papers_of(every_mark(marks, store(spark, []))).checkpoint()
+    solved(papers, fit_difficulties(papers), per_question=True).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan and "Sort" not in plan
+
+
+def test_many_difficulties_are_joined_with_the_same_result(spark, monkeypatch):
+    """Made-up marks of two sittings."""
+    marks = store(spark, [mark(f"c{i}", j, 1 + (i * j) % 2, ques=1 + (i + j) % 7, sitting=1 + i % 2) for i in range(6) for j in range(1, 5)])
+    want = sorted(map(tuple, fair_scores(marks, marks).collect()))
+    monkeypatch.setattr(fair_scores_module, "FEW", 3)
+    got = sorted(map(tuple, fair_scores(marks, marks).collect()))
+    assert [row[:4] for row in got] == [row[:4] for row in want]
+    assert [row[4] for row in got] == pytest.approx([row[4] for row in want], abs=1e-6)

@@ -31,13 +31,13 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from examlake.llm.common import SPACE_RUN, read, saved, text_of
-from examlake.llm.sentencepiece_codec import text_chunks
+from examlake.llm.common import read, saved, text_of
 from examlake.llm.word_ids import WordIds, gather
 from examlake.session import scratch_path
 
@@ -189,11 +189,16 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 PLAIN = re.compile("[\x00-\u012f\u0131-\u017f]*")
 JOINED = 1000                    # pieces encoded as one text
 SPECIAL = "<|"                   # begins the names of special tokens
-NOT_SPACE = re.compile("[\x1c-\x1f]")    # space to Python, but not to the model
+ENCODED = 4_000_000              # bytes of text encoded at a time
 
 
-def words_of(text: str) -> list[str]:
-    return re.split(SPACE_RUN, text) if NOT_SPACE.search(text) else text.split()
+def runs_of(texts: pa.Array, most: int = ENCODED) -> Iterator[tuple[int, pa.Array]]:
+    """(first row, texts) of runs of rows that hold at most ``most`` bytes, or one text."""
+    ends, at = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+        yield at, texts.slice(at, to - at)
+        at = to
 
 
 class WordTokenizer:
@@ -205,8 +210,12 @@ class WordTokenizer:
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"     # one task, one core
-        from tokenizers import Tokenizer
-        self.library = Tokenizer.from_str(model)
+        from tokenizers import Tokenizer, pre_tokenizers
+        self.library, self.letters = Tokenizer.from_str(model), Tokenizer.from_str(model)
+        # For pieces of plain small letters, which the model's own preparation would leave as they are.
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.library.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)       # tokens that end a piece
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -215,25 +224,30 @@ class WordTokenizer:
 
     @staticmethod
     def _cut(word: str) -> list[str]:
-        if not PLAIN.fullmatch(word) or SPECIAL in word:
+        if not (word.isascii() or PLAIN.fullmatch(word)) or SPECIAL in word:
             return [word]
         return [word.lower()] if word.isalpha() else PIECE.findall(word.lower())
 
     def _encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Letters are encoded many pieces at a time: each ends with a token of its own."""
-        joined = [i for i, piece in enumerate(pieces) if piece.isalpha() and PLAIN.fullmatch(piece)]
-        single = [i for i, piece in enumerate(pieces) if not (piece.isalpha() and PLAIN.fullmatch(piece))]
-        texts = [" ".join([pieces[i] for i in joined[at:at + JOINED]]) for at in range(0, len(joined), JOINED)]
-        found = [e.ids for e in self.library.encode_batch_fast(texts + [pieces[i] for i in single], add_special_tokens=False)]
+        letters = np.array([piece.isalpha() and (piece.isascii() or PLAIN.fullmatch(piece) is not None) for piece in pieces], bool)
+        joined, single = np.flatnonzero(letters), np.flatnonzero(~letters)
+        small = [pieces[i] for i in joined.tolist()]
+        texts = [" ".join(small[at:at + JOINED]) for at in range(0, len(small), JOINED)]
+        found = [e.ids for e in self.letters.encode_batch_fast(texts, add_special_tokens=False)
+                 + self.library.encode_batch_fast([pieces[i] for i in single.tolist()], add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(found), np.int64)
         alone = np.fromiter(map(len, found[len(texts):]), np.int64, len(single))
         ends = np.flatnonzero(self.ends[ids[:len(ids) - alone.sum()]]) + 1
-        sizes, order = np.concatenate([np.diff(ends, prepend=0), alone]), np.argsort(joined + single)
+        sizes, order = np.concatenate([np.diff(ends, prepend=0), alone]), np.argsort(np.concatenate([joined, single]))
         return gather(ids, (np.cumsum(sizes) - sizes)[order], sizes[order]), sizes[order]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the ids per text."""
-        return self.words.of([words_of(text) for text in texts])
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()        # so that a word is looked up once, however often it occurs
+        numbers = self.words.numbers_of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        return self.words.ids_of(numbers[coded.indices.to_numpy()], words.value_lengths().to_numpy())
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -253,7 +267,7 @@ def write_token_files(docs: DataFrame, model_path: str, folder: str, end_id: int
         if key not in _tokenizers:
             _tokenizers[key] = WordTokenizer(shared.value)
         for batch in batches:
-            for first, texts in text_chunks(batch.column(1)):
+            for first, texts in runs_of(batch.column(1)):
                 if writer is None:
                     files, path = _folder(uri)
                     files.create_dir(path)

@@ -34,9 +34,8 @@ class WordIds:
         self.ids, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
         self.held = 0
 
-    def of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each given as its words, and the ids per text."""
-        words = list(chain.from_iterable(texts))
+    def numbers_of(self, words: list[str]) -> np.ndarray:
+        """The number of each word, valid until the next call."""
         if self.held > self.kept:
             self.forget()
         numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
@@ -50,6 +49,14 @@ class WordIds:
             self.ids, self.sizes = np.concatenate([self.ids, ids.astype(np.int32)]), np.concatenate([self.sizes, sizes])
             self.held += sum(map(len, new)) + len(ids)
             numbers[unknown] = np.fromiter(map(self.numbers.__getitem__, unseen), np.int64, len(unseen))
+        return numbers
+
+    def ids_of(self, numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and the ids per text, given the numbers of all words and the words per text."""
         sizes = self.sizes[numbers]
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0] + [len(text) for text in texts])]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
         return gather(self.ids, self.starts[numbers], sizes), np.diff(ends)
+
+    def of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each given as its words, and the ids per text."""
+        return self.ids_of(self.numbers_of(list(chain.from_iterable(texts))), np.fromiter(map(len, texts), np.int64, len(texts)))

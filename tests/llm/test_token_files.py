@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -44,6 +45,15 @@ def test_files_hold_what_the_library_gives(spark, tmp_path, monkeypatch):
     assert [tuple(r) for r in read_token_files(files, str(tmp_path / "out")).orderBy("start").collect()] == want
 
 
+def test_a_word_is_looked_up_once_however_often_it_occurs(monkeypatch):
+    with open(standard_tokenizer(), encoding="utf-8") as file:
+        tokenizer = token_files.WordTokenizer(file.read())
+    asked, look_up = [], tokenizer.words.numbers_of
+    monkeypatch.setattr(tokenizer.words, "numbers_of", lambda words: asked.extend(words) or look_up(words))
+    ids, lengths = tokenizer.encode(pa.array(["to be or not to be", "", "be"]))
+    assert sorted(asked) == ["", "be", "not", "or", "to"] and lengths.tolist() == [6, 0, 1] and ids[1] == ids[5] == ids[6]
+
+
 def test_odd_ids_and_empty_table(spark, tmp_path):
     rows = [(None, "b c", None, None, 0), (3, "x", None, None, 0), (3, "x", None, None, 0), (3, None, None, None, 0)]
     for name, table, ids in (("a", rows, [None, 3, 3, 3]), ("b", [], [])):

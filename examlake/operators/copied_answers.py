copied_answers: leave out mistakes that nobody else of the sitting made

Symptom: Finding copied answers moves far more data between tasks than it reads; most of it is the keys under which candidates are compared.
Evidence: Over 5.2 million marks the keys were 6.5 million rows, shuffled once and read twice. Many were built from wrong answers that only one candidate of the sitting gave, so they could never match.
Fix: Such answers get no place in the order of mistakes, so they become no keys, and candidates with too few shared mistakes drop out before the keys are made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 899 -> 618 s, shuffle 8.03 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4584 -> 3085 s, shuffle 61.73 -> 36.25 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.81 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 872 -> 336 MB; with hot keys, at 1 GB of input CPU 1015 -> 711 s, shuffle 12.83 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -4,6 +4,7 @@ Comparing every candidate of a sitting with every other would not end in a large
 one.  Two candidates are compared only if they share a pair of wrong answers:
 
 1. A candidate's wrong answers are put in one order, the rarest of the sitting first.
+   Those that nobody else of the sitting gave cannot be shared and are left out.
 2. Each candidate gets a key for every two of them, leaving out those at the end that
    cannot be the first two of ``min_wrong`` shared ones.  Mistakes that nearly everyone
    makes therefore rarely become keys.
@@ -34,11 +35,12 @@ def _papers(answers: DataFrame, results: DataFrame) -> DataFrame:
 def _places(papers: DataFrame) -> DataFrame:
     """Per candidate the places of the wrong choices among all of the sitting, the rarest first.
 
-    A number takes far less room than the choice in the keys, which repeat the list many times.
+    A choice that only one candidate made has no place.  A number takes far less room than
+    the choice in the keys, which repeat the list many times.
     """
     made = papers.select(*CANDIDATE, F.explode("wrong").alias("choice"))
     rarest = Window.partitionBy("sitting_id").orderBy("made", "choice")
-    order = (made.groupBy("sitting_id", "choice").agg(F.count(F.lit(1)).alias("made"))
+    order = (made.groupBy("sitting_id", "choice").agg(F.count(F.lit(1)).alias("made")).where("made > 1")
              .select("sitting_id", "choice", F.row_number().over(rarest).alias("place")))
     return (made.join(order, ["sitting_id", "choice"]).groupBy(*CANDIDATE)
             .agg(F.sort_array(F.collect_list("place")).alias("places")))
@@ -56,7 +58,7 @@ def copied_answers(answers: DataFrame, results: DataFrame, min_wrong: int = 3, m
         raise ValueError("min_wrong must be at least 2")
     checkpoint_dir(answers.sparkSession)
     papers = _papers(answers, results).where(F.size("wrong") >= min_wrong).checkpoint()
-    keys = _places(papers).select(*CANDIDATE, "places", F.inline(F.expr(
+    keys = _places(papers).where(F.size("places") >= min_wrong).select(*CANDIDATE, "places", F.inline(F.expr(
         f"""flatten(transform(slice(places, 1, size(places) - {min_wrong - 1}),
                               (x, i) -> transform(slice(places, i + 2, size(places) - i - {min_wrong - 1}),
                                                   y -> struct(x AS first, y AS second))))""")))

@@ -25,3 +25,14 @@ def test_copied_answers_of_a_small_sitting(spark):
     two = copied.copied_answers(store(spark, marks), store(spark, []), min_wrong=2, min_share=1.0)
     assert {tuple(r)[:3] for r in two.collect()} == {(1, "a", "e"), (1, "b", "e"), (1, "c", "e"), (3, "g", "h")}
     assert copied.copied_answers(store(spark, []), store(spark, [])).isEmpty()
+
+
+def test_only_shared_mistakes_have_places(spark):
+    """Made-up papers: a mistake that nobody else of the sitting made cannot be shared."""
+    papers = {"a": [2, 2, 2, 3], "b": [2, 2, 2, 4], "c": [3, 3, 2, 5]}
+    marks = [mark(who, i, option) for who, paper in papers.items() for i, option in enumerate(paper, 1)]
+    marks += [mark("d", i, 3, sitting=2) for i in (1, 2, 3, 4)]          # alone in its sitting
+    places = copied._places(copied._papers(store(spark, marks), store(spark, [])))
+    assert {r.email: r.places for r in places.collect()} == {"a": [1, 2, 3], "b": [1, 2, 3], "c": [3]}
+    assert {tuple(r) for r in copied.copied_answers(store(spark, marks), store(spark, []), min_share=0.7).collect()} == {
+        (1, "a", "b", 4, 3, 3)}

copied_answers: move each choice of a paper once when pairs are judged

Symptom: Judging the pairs found moves the whole papers of all candidates between tasks, and this was the second largest shuffle after the marks.
Evidence: A paper held its questions, all its choices and again the wrong ones: 70 MB for 123,493 papers, read for both sides of the pairs.
Fix: A paper now holds its right and its wrong choices. All choices and the questions answered follow from these, and are worked out for the pairs only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 899 -> 618 s, shuffle 8.03 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4584 -> 3085 s, shuffle 61.73 -> 36.25 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.81 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 872 -> 336 MB; with hot keys, at 1 GB of input CPU 1015 -> 711 s, shuffle 12.83 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -25,10 +25,10 @@ from examlake.session import checkpoint_dir
 
 
 def _papers(answers: DataFrame, results: DataFrame) -> DataFrame:
-    """Per candidate: questions answered, choices ('question:option') and the wrong ones."""
+    """Per candidate the right and the wrong choices, each as 'question:option'."""
     choice = F.concat_ws(":", "ques_id", "marked_id")
     return (every_mark(answers, results).where("marked_id > 0").groupBy(*CANDIDATE)
-            .agg(F.collect_set("ques_id").alias("questions"), F.collect_set(choice).alias("choices"),
+            .agg(F.collect_set(F.when(F.col("right"), choice)).alias("right"),
                  F.collect_set(F.when(~F.col("right"), choice)).alias("wrong")))
 
 
@@ -69,17 +69,20 @@ def copied_answers(answers: DataFrame, results: DataFrame, min_wrong: int = 3, m
                     & (F.size(shared) >= min_wrong) & (F.slice(shared, 1, 2) == F.array("a.first", "a.second")))
              .select("a.sitting_id", F.col("a.email").alias("email_a"), F.col("b.email").alias("email_b")))
     for side in ("a", "b"):
-        paper = papers.select("sitting_id", F.col("email").alias(f"email_{side}"),
-                              F.struct("questions", "choices", "wrong").alias(side))
+        paper = papers.select("sitting_id", F.col("email").alias(f"email_{side}"), F.struct("right", "wrong").alias(side))
         pairs = pairs.join(paper, ["sitting_id", f"email_{side}"])
 
-    def alike(column: str):
-        """Questions with a choice in common."""
-        common = F.array_intersect(f"a.{column}", f"b.{column}")
-        return F.size(F.array_distinct(F.transform(common, lambda c: F.substring_index(c, ":", 1)))).cast("long")
+    def questions(choices):
+        return F.array_distinct(F.transform(choices, lambda c: F.substring_index(c, ":", 1)))
+
+    def answered(choices):
+        """The questions of the choices; a choice without a question has no colon."""
+        return questions(F.filter(choices, lambda c: c.contains(":")))
+    a, b = (F.array_union(f"{side}.right", f"{side}.wrong") for side in ("a", "b"))
     return (pairs.select("sitting_id", "email_a", "email_b",
-                         F.size(F.array_intersect("a.questions", "b.questions")).cast("long").alias("both_answered"),
-                         alike("choices").alias("same_answers"), alike("wrong").alias("same_wrong"))
+                         F.size(F.array_intersect(answered(a), answered(b))).cast("long").alias("both_answered"),
+                         F.size(questions(F.array_intersect(a, b))).cast("long").alias("same_answers"),
+                         F.size(questions(F.array_intersect("a.wrong", "b.wrong"))).cast("long").alias("same_wrong"))
             .where((F.col("same_wrong") >= min_wrong)
                    & (F.col("same_answers") >= F.lit(Decimal(str(min_share))) * F.col("both_answered"))))
 

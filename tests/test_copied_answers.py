@@ -36,3 +36,14 @@ def test_only_shared_mistakes_have_places(spark):
     assert {r.email: r.places for r in places.collect()} == {"a": [1, 2, 3], "b": [1, 2, 3], "c": [3]}
     assert {tuple(r) for r in copied.copied_answers(store(spark, marks), store(spark, []), min_share=0.7).collect()} == {
         (1, "a", "b", 4, 3, 3)}
+
+
+def test_papers_hold_each_choice_once(spark):
+    """Made-up papers, one mark of each without a question: it counts as alike, not as a question answered."""
+    marks = [mark(who, i, option) for who in "ab" for i, option in enumerate([2, 2, 2, 1], 1)]
+    marks += [(who, 1, "p", None, 7, 1, 5, *mark(who, 5, 7)[7:]) for who in "ab"]
+    papers = copied._papers(store(spark, marks), store(spark, [])).where("email = 'a'").first().asDict()
+    assert {name: sorted(papers[name]) for name in papers if name not in copied.CANDIDATE} == {
+        "right": ["4:1"], "wrong": ["1:2", "2:2", "3:2", "7"]}
+    found = copied.copied_answers(store(spark, marks), store(spark, []))
+    assert [tuple(r) for r in found.collect()] == [(1, "a", "b", 4, 5, 4)]

op8_vector_dedup: search a shard once, with its cosines from one matrix product

Symptom: Finding near-duplicate vectors takes several thousand CPU seconds per GB, nearly all of them in Python.
Evidence: Of 117 task seconds in the search stage nearly half went on looking up each vector's neighbours in a loop. The rest visited about 85 % of a shard's points and fetched the two vectors of each visit, and a shard compared with itself was searched twice with the same outcome.
Fix: The neighbours of all vectors are looked up together, the cosines of two shards come from one matrix product, and a shard meets itself in one search. The graph decides as before which points are visited.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 542 -> 347 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 12298 -> 3185 s, shuffle 23.37 -> 23.37 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 66 -> 22 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 0.6 GB of input CPU 3616 -> 1434 s, shuffle 5.05 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -86,30 +86,35 @@ def range_search(queries: np.ndarray, points: np.ndarray, neighbours: list[np.nd
     """Cosines (queries by points) of all points visited; -2 elsewhere.
 
     ``neighbours`` has the rows in points that each point links to; links are
-    followed both ways.
+    followed both ways.  Most points of a shard are visited, so one matrix product
+    gives their cosines for far less than computing them visit by visit.
     """
     graph = np.zeros((len(points), len(points)), bool)
     graph[np.repeat(np.arange(len(points)), [len(n) for n in neighbours]), np.concatenate(neighbours)] = True
     graph = np.packbits(graph | graph.T, axis=1)
-    medoid = int((points @ points.mean(axis=0)).argmax())
-    seen = np.full((len(queries), len(points)), -2.0)
-    seen[:, medoid] = queries @ points[medoid]
-    opened = np.zeros(seen.shape, bool)
+    cosines = queries @ points.T
+    visited, opened = np.zeros(cosines.shape, bool), np.zeros(cosines.shape, bool)
+    visited[:, (points @ points.mean(axis=0)).argmax()] = True
     beam = min(BEAM, len(points))
     while True:
+        seen = np.where(visited, cosines, -2)
         best = np.partition(seen, -beam, axis=1)[:, -beam, None]
-        todo = (seen >= np.minimum(best, least)) & (seen > -2) & ~opened
+        todo = (seen >= np.minimum(best, least)) & visited & ~opened
         query, point = np.nonzero(todo)
         if not len(query):
             return seen
         opened |= todo
         first = np.flatnonzero(np.diff(query, prepend=-1))
-        new = np.zeros(seen.shape, bool)
-        new[query[first]] = np.unpackbits(np.bitwise_or.reduceat(graph[point], first, axis=0), axis=1, count=len(points))
-        query, point = np.nonzero(new & (seen == -2))
-        for at in range(0, len(query), 1 << 16):
-            q, p = query[at:at + (1 << 16)], point[at:at + (1 << 16)]
-            seen[q, p] = np.einsum("ij,ij->i", queries[q], points[p])
+        reached = np.unpackbits(np.bitwise_or.reduceat(graph[point], first, axis=0), axis=1, count=len(points))
+        visited[query[first]] |= reached.astype(bool)
+
+
+def places_in(nodes: np.ndarray, lists: list[np.ndarray]) -> list[np.ndarray]:
+    """For each list the places in the sorted ``nodes`` of its members that are among them."""
+    members, ends = np.concatenate(lists), np.cumsum([len(members) for members in lists])[:-1]
+    places = np.minimum(np.searchsorted(nodes, members), len(nodes) - 1)
+    among = nodes[places] == members
+    return [place[known] for place, known in zip(np.split(places, ends), np.split(among, ends))]
 
 
 def _cells(vectors: DataFrame, overlap: int) -> DataFrame:
@@ -170,10 +175,10 @@ def _search(vectors: DataFrame, least: float, overlap: int) -> tuple[DataFrame,
         def found(asked: int, points: int) -> np.ndarray:
             if not overlap:
                 return vectors[asked] @ vectors[points].T >= least
-            lists = [np.asarray(near) for near in sides[points]["near"]]
-            lists = [np.searchsorted(nodes[points], near[np.isin(near, nodes[points])]) for near in lists]
-            return range_search(vectors[asked], vectors[points], lists, least) >= least
-        linked = found(0, -1) | found(-1, 0).T
+            neighbours = places_in(nodes[points], list(sides[points]["near"]))
+            return range_search(vectors[asked], vectors[points], neighbours, least) >= least
+        linked = found(0, -1)
+        linked = linked | (linked if low == high else found(-1, 0)).T
         if low == high:
             np.fill_diagonal(linked, False)
         a, b = np.nonzero(linked)

@@ -1,7 +1,7 @@
 import numpy as np
 
 from examlake.llm import vector_dedup
-from examlake.llm.vector_dedup import audited_recall, near_vectors, pruned_neighbours, range_search
+from examlake.llm.vector_dedup import audited_recall, near_vectors, places_in, pruned_neighbours, range_search
 from tests.llm.test_simhash import brute_components
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -70,6 +70,36 @@ def test_search_follows_a_long_way():
     assert range_search(points[-1:], points, chain, 0.9999)[0, -1] > 0.9999
 
 
+def test_search_shows_only_visited_points():
+    points = pairs_beside_groups([50])
+    alone = [np.array([], np.int64)] * len(points)
+    alone[0] = np.arange(1, 50)                                # only the large group is linked
+    found = range_search(points[:60], points, alone, 0.93)
+    visited = found > -2
+    assert 50 <= visited.sum(axis=1).max() < len(points)
+    assert np.allclose(found[visited], (points[:60] @ points.T)[visited])
+
+
+def test_a_shard_is_searched_once_and_its_links_count_for_both_ends(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+    search = vector_dedup.range_search
+
+    def counted(*arguments):
+        calls.add(1)
+        return search(*arguments)
+    monkeypatch.setattr(vector_dedup, "range_search", counted)
+    points = np.random.default_rng(5).normal(size=(60, 8))
+    rows = [(i, p.tolist(), 0) for i, p in enumerate(np.float32(np.vstack([points, points * 1.5])))]
+    found = near_vectors(spark.createDataFrame(rows, SCHEMA), least=0.9999).collect()
+    assert all(r.n_links == 1 and r.component_id == r.vec_id % 60 for r in found)
+    assert calls.value == 1
+
+
+def test_places_of_listed_nodes():
+    found = places_in(np.array([2, 5, 9]), [np.array([9, 1, 2]), np.array([], np.int64), np.array([10, 5])])
+    assert [places.tolist() for places in found] == [[2, 0], [], [1]]
+
+
 def test_audit_sees_lost_pairs_beside_a_large_group(spark):
     points = pairs_beside_groups([200])
     links = (points @ points.T >= 0.93).sum(axis=1) - 1

op8_vector_dedup: choose the neighbours of many vectors at the same time

Symptom: Building the neighbour graph had become the dearest step of finding near-duplicate vectors.
Evidence: It took 53 task seconds over 51,282 vectors, 2 of them in the JVM. Python pruned the candidates of each vector on its own, in dozens of small array operations per vector.
Fix: 128 vectors of a shard choose their next neighbour together, and only the points still open are compared further. The rule is the same, and so are the neighbours.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 542 -> 347 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 12298 -> 3185 s, shuffle 23.37 -> 23.37 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 66 -> 22 s, peak JVM execution memory of a task 245 -> 245 MB; with hot keys, at 0.6 GB of input CPU 3616 -> 1434 s, shuffle 5.05 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -41,6 +41,7 @@ from examlake.llm.components import components, spanning_links
 
 SHARD = 800
 DEGREE = 32
+TOGETHER = 128                   # vectors that choose their neighbours at the same time
 SLACK = 1.2                      # how much closer a neighbour must be to hide another
 BEAM = 16                        # a greedy search ends when so many of its best finds are opened
 OVERLAP = 3                      # nearest cells that a vector joins at first
@@ -63,23 +64,43 @@ def pruned_neighbours(points: np.ndarray) -> list[np.ndarray]:
     a vector either links to it or has a neighbour closer to it: every point can be
     reached from every other, also out of a large group of near copies.
     """
+    if len(points) < 2:
+        return [np.array([], np.int64) for _ in points]
     far = np.sqrt(np.maximum(0, 2 - 2 * points @ points.T))
     np.fill_diagonal(far, np.inf)
-    kept = []
-    for row, order in enumerate(np.argsort(far, axis=1, kind="stable")[:, :-1]):
-        near, chosen = order[:2 * DEGREE], []
-        while len(near) and len(chosen) < DEGREE:
-            chosen.append(near[0])
-            near = near[1:][SLACK * far[near[0], near[1:]] > far[row, near[1:]]]
-        if chosen:
-            open_to = far[chosen].min(axis=0) >= far[row]
-            open_to[chosen] = False
-            rest = order[open_to[order]]
-            while len(rest):
-                chosen.append(rest[0])
-                rest = rest[1:][far[rest[0], rest[1:]] >= far[row, rest[1:]]]
-        kept.append(np.array(chosen, np.int64))
-    return kept
+    return [near for at in range(0, len(points), TOGETHER) for near in _neighbours(far[at:at + TOGETHER], far)]
+
+
+def _neighbours(own: np.ndarray, far: np.ndarray) -> list[np.ndarray]:
+    """The neighbours of some vectors, which choose their next one at the same time.
+
+    ``own`` has the distances from these vectors to all points, ``far`` those between all points.
+    """
+    rows = np.arange(len(own))
+    near = np.argsort(own, axis=1, kind="stable")[:, :min(2 * DEGREE, len(far) - 1)]
+    length, left = np.take_along_axis(own, near, axis=1), np.ones(near.shape, bool)
+    linked, choices = np.zeros(own.shape, bool), []
+    while left.any() and len(choices) < DEGREE:
+        place = left.argmax(axis=1)                  # where none is left, the first neighbour again
+        chosen = near[rows, place]
+        left &= SLACK * far[chosen[:, None], near] > length
+        left[rows, place] = False
+        linked[rows, chosen] = True
+        choices.append(chosen)
+    # Pairs of a vector and a point that lies no farther from it than from its neighbours.
+    row, point = np.nonzero((far[choices[0]] >= own) & ~linked)
+    for chosen in choices[1:]:
+        still = far[chosen[row], point] >= own[row, point]
+        row, point = row[still], point[still]
+    nearest_first = np.lexsort((own[row, point], row))
+    row, point = row[nearest_first], point[nearest_first]
+    while len(row):
+        first = np.diff(row, prepend=-1) > 0
+        linked[row[first], point[first]] = True
+        chosen[row[first]] = point[first]
+        still = ~first & (far[chosen[row], point] >= own[row, point])
+        row, point = row[still], point[still]
+    return [np.flatnonzero(others) for others in linked]
 
 
 def range_search(queries: np.ndarray, points: np.ndarray, neighbours: list[np.ndarray], least: float) -> np.ndarray:

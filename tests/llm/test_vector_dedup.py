@@ -56,6 +56,35 @@ def pairs_beside_groups(groups):
     return unit(np.vstack([*copies, pairs, pairs + rng.normal(size=pairs.shape) * 0.15]))
 
 
+def neighbours_one_by_one(points):
+    """What pruned_neighbours promises, worked out for one vector and one choice at a time."""
+    far = np.sqrt(np.maximum(0, 2 - 2 * points @ points.T))
+    np.fill_diagonal(far, np.inf)
+    for row in range(len(points)):
+        others = [p for p in np.argsort(far[row], kind="stable").tolist() if p != row]
+        near, chosen = others[:2 * vector_dedup.DEGREE], []
+        for p in near:
+            if len(chosen) < vector_dedup.DEGREE and all(vector_dedup.SLACK * far[c, p] > far[row, p] for c in chosen):
+                chosen.append(p)
+        for p in others:
+            if p not in chosen and all(far[c, p] >= far[row, p] for c in chosen):
+                chosen.append(p)
+        yield sorted(chosen)
+
+
+def test_neighbours_of_all_vectors_are_chosen_together(monkeypatch):
+    sorts = []
+    monkeypatch.setattr(np, "argsort", lambda *a, sort=np.argsort, **k: sorts.append(1) or sort(*a, **k))
+    groups = pairs_beside_groups([60])
+    shards = [groups, groups[:1], groups[:2], np.eye(70), groups[:50].repeat(3, 0), groups[:1].repeat(80, 0)]
+    for points in shards:
+        sorts.clear()
+        found = pruned_neighbours(points)
+        assert len(sorts) <= len(points) / vector_dedup.TOGETHER + 1
+        assert [near.tolist() for near in found] == list(neighbours_one_by_one(points))
+    assert pruned_neighbours(groups[:1])[0].dtype == np.int64
+
+
 def test_search_leaves_large_groups_of_near_copies():
     for groups in ([200], [200, 150]):
         points = pairs_beside_groups(groups)
